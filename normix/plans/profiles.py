@@ -54,3 +54,24 @@ def column_profile(measurements: DataFrame) -> DataFrame:
 def run_column_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     (m,) = load(spark, tables_dir, "measurements")
     return column_profile(m)
+
+
+# Reference SQL (DuckDB) for the series profile.
+COLUMN_PROFILE_SQL = """
+WITH per_id AS (
+  SELECT measurement_id, any_value(series_id) AS series_id, any_value(value) AS value, count(*) AS copies
+  FROM measurements GROUP BY measurement_id
+)
+SELECT series_id,
+       CAST(sum(copies) AS BIGINT) AS n_delivered,
+       count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT isfinite(value)) AS n_not_finite,
+       count(*) FILTER (WHERE isfinite(value)) AS n_values,
+       avg(value) FILTER (WHERE isfinite(value)) AS mean,
+       stddev_pop(value) FILTER (WHERE isfinite(value)) AS std_pop,
+       min(value) FILTER (WHERE isfinite(value)) AS min,
+       max(value) FILTER (WHERE isfinite(value)) AS max,
+       CASE WHEN count(*) FILTER (WHERE isfinite(value)) > 0
+            THEN count(DISTINCT CASE WHEN value = 0 THEN 0.0 ELSE value END) FILTER (WHERE isfinite(value)) END AS n_distinct
+FROM per_id GROUP BY series_id
+"""

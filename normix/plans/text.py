@@ -138,3 +138,46 @@ def run_classify_text_folders(spark: SparkSession, tables_dir: str, out_dir: str
     return write_table(
         labelled.select("file_name", "line_no", "dataset", F.col("value").alias("x"), "label"), f"{folder}/labelled"
     )
+
+
+# Reference SQL (DuckDB) for the line parse: trim U+0000..U+0020, then classify.
+PARSED_LINES_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT dataset, file_name, line_no,
+         regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t
+  FROM value_lines
+),
+c AS (
+  SELECT *, regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AS lit,
+         t IN ('NaN', 'Infinity', '+Infinity', '-Infinity') AS word
+  FROM l
+),
+p AS (
+  SELECT dataset, file_name, line_no,
+         CASE WHEN lit OR word THEN TRY_CAST(t AS DOUBLE) END AS x,
+         CASE WHEN length(t) = 0 THEN 'blank'
+              WHEN lit AND isfinite(TRY_CAST(t AS DOUBLE)) THEN 'ok'
+              WHEN lit OR word THEN 'non_finite'
+              ELSE 'malformed' END AS status
+  FROM c
+)
+"""
+
+READ_VALUES_SQL = PARSED_LINES_SQL + """
+SELECT dataset, file_name, line_no, x, status FROM p
+"""
+
+PROFILE_TEXT_FOLDERS_SQL = PARSED_LINES_SQL + """
+SELECT dataset, count(DISTINCT file_name) AS n_files, count(*) AS n_lines,
+       count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE status = 'blank') AS n_blank,
+       count(*) FILTER (WHERE status = 'malformed') AS n_malformed,
+       count(*) FILTER (WHERE status = 'non_finite') AS n_non_finite,
+       CASE WHEN count(*) FILTER (WHERE status = 'ok') > 0
+            THEN count(DISTINCT CASE WHEN x = 0 THEN 0.0 ELSE x END) FILTER (WHERE status = 'ok') END AS n_distinct,
+       avg(x) FILTER (WHERE status = 'ok') AS mean,
+       stddev_pop(x) FILTER (WHERE status = 'ok') AS std_pop,
+       count(*) FILTER (WHERE status = 'ok') = count(*)
+         AND count(DISTINCT CASE WHEN x = 0 THEN 0.0 ELSE x END) FILTER (WHERE status = 'ok') >= 4 AS fit_ready
+FROM p GROUP BY dataset
+"""

@@ -70,3 +70,46 @@ def run_validate_param_sets(spark: SparkSession, tables_dir: str, out_dir: str |
     checked = write_table(validate_param_sets(sp, pm), f"{folder}/checked")
     write_table(checked.where(F.col("status") != STATUS_OK), f"{folder}/rejects")
     return checked
+
+
+# Reference SQL (DuckDB) for the feed split.
+VALIDATE_MEASUREMENTS_SQL = """
+WITH numbered AS (
+  SELECT measurement_id, series_id, value,
+         row_number() OVER (PARTITION BY measurement_id ORDER BY received_at, measured_at) AS occurrence
+  FROM measurements
+),
+judged AS (
+  SELECT n.*, CASE WHEN occurrence > 1 THEN 'duplicate'
+                   WHEN s.series_id IS NULL THEN 'unknown_series'
+                   WHEN value IS NULL THEN 'null_value'
+                   WHEN NOT isfinite(value) THEN 'not_finite' END AS reason
+  FROM numbered n LEFT JOIN (SELECT DISTINCT series_id FROM series) s USING (series_id)
+)
+SELECT measurement_id, CAST(occurrence AS INTEGER) AS occurrence, series_id,
+       CASE WHEN reason IS NULL THEN value END AS value, reason
+FROM judged
+"""
+
+# Reference SQL (DuckDB) for the parameter-set checks.
+VALIDATE_PARAM_SETS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT 'start' AS source, series_id, CAST(iteration AS BIGINT) AS set_id, component, mean, std, weight FROM start_params
+  UNION ALL
+  SELECT DISTINCT 'published' AS source, series_id, CAST(model_id AS BIGINT) AS set_id, component, mean, std, weight FROM published_models
+),
+agg AS (
+  SELECT source, series_id, set_id, count(*) AS n, count(DISTINCT component) AS k, min(component) AS cmin,
+         max(component) AS cmax, sum(weight) AS weight_sum,
+         bool_or(std IS NULL OR NOT isfinite(std) OR std <= 0) AS bad_std,
+         bool_or(weight IS NULL OR NOT isfinite(weight) OR weight <= 0) AS bad_w
+  FROM rows GROUP BY ALL
+)
+SELECT source, series_id, set_id, CAST(k AS INTEGER) AS k, weight_sum,
+       CASE WHEN n > k THEN 'conflict'
+            WHEN cmin <> 0 OR cmax <> k - 1 THEN 'gap'
+            WHEN bad_std THEN 'bad_std'
+            WHEN bad_w THEN 'bad_weight'
+            ELSE 'ok' END AS status
+FROM agg
+"""
