@@ -54,6 +54,12 @@ MAX_GROUPS = BROADCAST_MAX_ROWS
 INLINE_MAX_VALUES = 200_000
 # Cached rows per task for the passes (16 bytes each).
 ROWS_PER_PARTITION = 2_000_000
+# A one-pass variance that keeps less than this fraction of the squared mean
+# shift has lost most of its digits to cancellation; its group gets a second
+# pass that sums the spread around the new mean directly.
+REFINE_BELOW = 1e-6
+
+PARAM_PREFIXES = ("pm", "pr", "pc", "pq")
 
 REASON_COLLAPSED = "collapsed_component"
 REASON_NO_ROWS = "no_rows"
@@ -88,26 +94,28 @@ def _long_array(values: np.ndarray) -> str:
 
 
 def pass_sql(source: str, slots: int) -> str:
-    """SQL of one pass over ``source``, which yields ``gid``, ``x``, ``pm{j}, pr{j}, pc{j}``.
+    """SQL of one pass over ``source``, which yields ``gid``, ``x``, ``pm{j}, pr{j}, pc{j}, pq{j}``.
 
     ``pm`` is the mean, ``pr`` the reciprocal std and ``pc`` the constant
-    ``ln w - ln s - ln(2 pi)/2`` of component ``j``; NULL for absent components.
+    ``ln w - ln s - ln(2 pi)/2`` of component ``j``; NULL for absent
+    components. ``pq`` is the centre of the spread sums ``B`` and ``C``: the
+    current mean, or the new mean in a corrective pass.
     """
-    terms = [f"pc{j} - 0.5 * (d{j} * pr{j}) * (d{j} * pr{j}) AS l{j}" for j in range(slots)]
+    terms = [f"pc{j} - 0.5 * ((x - pm{j}) * pr{j}) * ((x - pm{j}) * pr{j}) AS l{j}" for j in range(slots)]
     top = "l0" if slots == 1 else "greatest(" + ", ".join(f"l{j}" for j in range(slots)) + ")"
     tot = " + ".join(f"coalesce(exp(l{j} - top), 0D)" for j in range(slots))
     aggs = ["count(1) AS n", "sum(top + ln(tot)) AS L"]
     for j in range(slots):
         g = f"(exp(l{j} - top) / tot)"
         aggs += [f"sum({g}) AS A{j}", f"sum({g} * d{j}) AS B{j}", f"sum({g} * d{j} * d{j}) AS C{j}"]
-    diffs = ", ".join(f"x - pm{j} AS d{j}" for j in range(slots))
-    params = ", ".join(f"pr{j}, pc{j}" for j in range(slots))
+    diffs = ", ".join(f"x - pq{j} AS d{j}" for j in range(slots))
+    params = ", ".join(f"pm{j}, pr{j}, pc{j}" for j in range(slots))
     return (
         f"SELECT gid, {', '.join(aggs)} FROM ("
         f" SELECT *, {tot} AS tot FROM ("
         f"  SELECT *, {top} AS top FROM ("
         f"   SELECT gid, d.*, {', '.join(terms)} FROM ("
-        f"    SELECT gid, {diffs}, {params} FROM ({source}) s"
+        f"    SELECT gid, x, {diffs}, {params} FROM ({source}) s"
         f"   ) d) a) b) c GROUP BY gid"
     )
 
@@ -123,17 +131,18 @@ class PassRunner:
         self.spark, self.view, self.lo, self.hi, self.n_groups = spark, view, lo, hi, n_groups
         self.one_to_one = bool(np.all(lo == hi))
 
-    def run(self, gid: np.ndarray, means: np.ndarray, stds: np.ndarray, weights: np.ndarray) -> PassSums:
+    def run(self, gid: np.ndarray, means: np.ndarray, stds: np.ndarray, weights: np.ndarray, centres=None) -> PassSums:
         G, slots = means.shape
+        q = means if centres is None else centres
         with np.errstate(divide="ignore", invalid="ignore"):
             r = 1.0 / stds
             c = np.log(weights) - np.log(stds) - HALF_LN_2PI
-        bad = ~(np.isfinite(means) & np.isfinite(r) & np.isfinite(c))
-        means, r, c = (np.where(bad, np.nan, v) for v in (means, r, c))
-        if self.n_groups * slots * 3 <= INLINE_MAX_VALUES:
-            source = self._inline_source(gid, means, r, c)
+        bad = ~(np.isfinite(means) & np.isfinite(r) & np.isfinite(c) & np.isfinite(q))
+        means, r, c, q = (np.where(bad, np.nan, v) for v in (means, r, c, q))
+        if self.n_groups * slots * 4 <= INLINE_MAX_VALUES:
+            source = self._inline_source(gid, means, r, c, q)
         else:
-            source = self._table_source(gid, means, r, c)
+            source = self._table_source(gid, means, r, c, q)
         out = self.spark.sql(pass_sql(source, slots)).collect()
         pos = {int(g): i for i, g in enumerate(gid)}
         n = np.zeros(G, dtype=np.int64)
@@ -149,12 +158,12 @@ class PassRunner:
                     arr[i, j] = np.nan if v is None else v
         return PassSums(n, L, A, B, C)
 
-    def _inline_source(self, gid, means, r, c) -> str:
+    def _inline_source(self, gid, means, r, c, q) -> str:
         slots = means.shape[1]
-        full = {p: np.full((self.n_groups, slots), np.nan) for p in ("pm", "pr", "pc")}
-        full["pm"][gid], full["pr"][gid], full["pc"][gid] = means, r, c
+        full = {p: np.full((self.n_groups, slots), np.nan) for p in PARAM_PREFIXES}
+        full["pm"][gid], full["pr"][gid], full["pc"][gid], full["pq"][gid] = means, r, c, q
         params = ", ".join(
-            f"element_at({_lit_array(full[p][:, j])}, CAST(gid AS INT) + 1) AS {p}{j}" for j in range(slots) for p in ("pm", "pr", "pc")
+            f"element_at({_lit_array(full[p][:, j])}, CAST(gid AS INT) + 1) AS {p}{j}" for j in range(slots) for p in PARAM_PREFIXES
         )
         if self.one_to_one:
             fan = f"SELECT gkey AS gid, x FROM {self.view}"
@@ -166,24 +175,24 @@ class PassRunner:
         active = ", ".join(f"{int(g)}L" for g in gid)
         return f"SELECT gid, x, {params} FROM ({fan}) f WHERE gid IN ({active})"
 
-    def _table_source(self, gid, means, r, c) -> str:
+    def _table_source(self, gid, means, r, c, q) -> str:
         slots = means.shape[1]
         gkey = np.repeat(np.arange(len(self.lo)), self.hi - self.lo + 1)
         rows = []
         for i, g in enumerate(gid):
             row = [int(gkey[g]), int(g)]
             for j in range(slots):
-                row += [None if not np.isfinite(v[i, j]) else float(v[i, j]) for v in (means, r, c)]
+                row += [None if not np.isfinite(v[i, j]) else float(v[i, j]) for v in (means, r, c, q)]
             rows.append(tuple(row))
         fields = [T.StructField("pkey", T.LongType(), False), T.StructField("gid", T.LongType(), False)]
         for j in range(slots):
-            fields += [T.StructField(f"{p}{j}", T.DoubleType(), True) for p in ("pm", "pr", "pc")]
+            fields += [T.StructField(f"{p}{j}", T.DoubleType(), True) for p in PARAM_PREFIXES]
         pview = f"{self.view}_params"
         params = self.spark.createDataFrame(rows, T.StructType(fields))
         if len(rows) <= BROADCAST_MAX_ROWS:
             params = F.broadcast(params)
         params.createOrReplaceTempView(pview)
-        cols = ", ".join(f"p.{p}{j}" for j in range(slots) for p in ("pm", "pr", "pc"))
+        cols = ", ".join(f"p.{p}{j}" for j in range(slots) for p in PARAM_PREFIXES)
         return f"SELECT p.gid, t.x, {cols} FROM {self.view} t JOIN {pview} p ON t.gkey = p.pkey"
 
 
@@ -439,7 +448,15 @@ def _distributed_loop(spark, runner: PassRunner, st: Starts, gids: np.ndarray, s
                 out_rows.append((int(i), int(t[i]), j, float(means[i, j]), float(stds[i, j]), float(weights[i, j]), float(L[i]), int(nr), bool(c)))
         go = ~stop & ~empty
         gi = idx[go]
-        new_m, new_s, new_w = m_step(means[gi], PassSums(sums.n[go], sums.L[go], sums.A[go], sums.B[go], sums.C[go]))
+        part = PassSums(sums.n[go], sums.L[go], sums.A[go], sums.B[go], sums.C[go])
+        new_m, new_s, new_w = m_step(means[gi], part)
+        refine = _needs_refining(part, present[gi])
+        if refine.any():
+            ri = gi[refine]
+            exact = runner.run(ri, means[ri], stds[ri], weights[ri], centres=new_m[refine])
+            with np.errstate(divide="ignore", invalid="ignore"):
+                var = np.where(part.A[refine] > 0, exact.C / part.A[refine], np.nan)
+            new_s[refine] = np.sqrt(np.maximum(var, 0.0))
         ok = (new_w > 0) & (new_s > 0) & np.isfinite(new_m) & np.isfinite(new_s) & np.isfinite(new_w)
         collapsed = ~np.all(ok | ~present[gi], axis=1)
         rejects += [(int(i), REASON_COLLAPSED, int(t[i]) + 1) for i in gi[collapsed]]
@@ -453,6 +470,15 @@ def _distributed_loop(spark, runner: PassRunner, st: Starts, gids: np.ndarray, s
         idx = keep
 
 
+def _needs_refining(sums: PassSums, present: np.ndarray) -> np.ndarray:
+    """Groups with a component whose one-pass variance lost its digits."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        shift = sums.B / sums.A
+        var = sums.C / sums.A - shift * shift
+        weak = (sums.A > 0) & (var <= REFINE_BELOW * shift * shift)
+    return np.any(weak & present, axis=1)
+
+
 def _key_tuple(st: Starts, i: int) -> tuple:
     return tuple(_py(v) for v in st.keys.iloc[i].tolist())
 

@@ -46,16 +46,14 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def pass_sums(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray):
-    """The sums of one pass for one group: ``L``, ``A_j``, ``B_j``, ``C_j``."""
-    d = x[:, None] - m[None, :]
-    z = d / s[None, :]
+def e_step(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray):
+    """Log-likelihood and responsibilities of one group under ``(m, s, w)``."""
+    z = (x[:, None] - m[None, :]) / s[None, :]
     lt = (np.log(w) - np.log(s) - HALF_LN_2PI)[None, :] - 0.5 * z * z
     top = lt.max(axis=1)
     e = np.exp(lt - top[:, None])
     tot = e.sum(axis=1)
-    g = e / tot[:, None]
-    return float(np.sum(top + np.log(tot))), g.sum(axis=0), (g * d).sum(axis=0), (g * d * d).sum(axis=0)
+    return float(np.sum(top + np.log(tot))), e / tot[:, None]
 
 
 def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int, trace: bool):
@@ -65,7 +63,8 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
     t = int(t0)
     k = len(m)
     while True:
-        L, A, B, C = pass_sums(x, m, s, w)
+        L, g = e_step(x, m, s, w)
+        A = g.sum(axis=0)
         if trace:
             for j in range(k):
                 yield (KIND_TRACE, t, j, m[j], s[j], w[j], L, n, None, None)
@@ -75,10 +74,9 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
                 yield (KIND_FIT, t, j, m[j], s[j], w[j], L, n, bool(conv), None)
             return
         with np.errstate(divide="ignore", invalid="ignore"):
-            shift = np.where(A > 0, B / A, np.nan)
-            var = np.where(A > 0, C / A - shift * shift, np.nan)
+            new_m = np.where(A > 0, (g * x[:, None]).sum(axis=0) / A, np.nan)
+            var = np.where(A > 0, (g * (x[:, None] - new_m[None, :]) ** 2).sum(axis=0) / A, np.nan)
             new_s = np.sqrt(np.maximum(var, 0.0))
-            new_m = m + shift
             new_w = A / n
         ok = (new_w > 0) & (new_s > 0) & np.isfinite(new_m) & np.isfinite(new_s) & np.isfinite(new_w)
         if not ok.all():

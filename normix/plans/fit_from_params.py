@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normix.functions.mixture import is_finite, mean_col, with_log_scores
+from normix.functions.mixture import is_finite, with_log_scores
 from normix.operators.em import LOCAL_MAX_ROWS, MAX_ITER, FitOutput, fit_groups
 from normix.operators.models import component_slots, widen
 from normix.operators.paramsets import valid_sets
@@ -153,48 +153,53 @@ def refit_from_published(measurements, series, published_models, **kw) -> tuple[
 
 
 def em_step(measurements: DataFrame, start_params: DataFrame) -> DataFrame:
-    """One EM iteration per series from its explicit start, as one aggregate.
+    """One EM iteration per series from its explicit start.
 
     Returns, per series and component, the updated weight, mean and std (NULL
     mean and std where a component takes no responsibility), the start's
     log-likelihood and the row count. Invalid starts and series with a NaN or
-    infinite value give no rows.
+    infinite value give no rows. Two aggregates: the first gives the weights,
+    the new means and the likelihood; the second the spread around the new
+    means, so the std is exact even when a component sits on one value.
     """
     sets = initial_sets(start_params)
     slots = component_slots(sets)
     good_rows, _ = valid_sets(sets, ["series_id", "t0"])
-    wide = widen(good_rows, ["series_id"], slots)
+    wide = broadcast_if_small(widen(good_rows, ["series_id"], slots))
     values = non_null_values(measurements, columns=("series_id", "value"))
     fin = is_finite(F.col("value"))
     clean = values.groupBy("series_id").agg(F.count(F.when(~fin, True)).alias("n_bad")).where("n_bad = 0").select("series_id")
-    rows = values.join(clean, "series_id").join(broadcast_if_small(wide), "series_id")
-    scored, sc = with_log_scores(rows, "value", slots)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(sc.log_density).alias("L"), F.first("k").alias("k")]
-    for j in range(slots):
-        g = F.exp(F.col(sc.terms[j]) - F.col(sc.top)) / F.col(sc.total)
-        d = F.col("value") - F.col(mean_col(j))
-        aggs += [
-            F.sum(g).alias(f"A{j}"),
-            F.sum(g * d).alias(f"B{j}"),
-            F.sum(g * d * d).alias(f"C{j}"),
-            F.first(mean_col(j)).alias(f"m{j}"),
-        ]
-    sums = scored.groupBy("series_id").agg(*aggs)
-    comps = []
-    for j in range(slots):
-        a, b, c = F.col(f"A{j}"), F.col(f"B{j}"), F.col(f"C{j}")
-        shift = b / a
-        comps.append(
-            F.struct(
-                F.lit(j).alias("component"),
-                F.when(a > 0, F.col(f"m{j}") + shift).alias("mean"),
-                F.when(a > 0, F.sqrt(F.greatest(c / a - shift * shift, F.lit(0.0)))).alias("std"),
-                (a / F.col("n")).alias("weight"),
-            )
+    rows = durable(values.join(clean, "series_id").select("series_id", "value"))
+    try:
+        scored, sc = with_log_scores(rows.join(wide, "series_id"), "value", slots)
+        g = [F.exp(F.col(sc.terms[j]) - F.col(sc.top)) / F.col(sc.total) for j in range(slots)]
+        first = [F.count(F.lit(1)).alias("n"), F.sum(sc.log_density).alias("L"), F.first("k").alias("k")]
+        for j in range(slots):
+            first += [F.sum(g[j]).alias(f"A{j}"), F.sum(g[j] * F.col("value")).alias(f"S{j}")]
+        sums = scored.groupBy("series_id").agg(*first)
+        new_means = sums.select(
+            "series_id", *[F.when(F.col(f"A{j}") > 0, F.col(f"S{j}") / F.col(f"A{j}")).alias(f"nm{j}") for j in range(slots)]
         )
-    return (
-        sums.select("series_id", "n", "L", "k", F.explode(F.slice(F.array(*comps), 1, F.col("k"))).alias("c"))
-        .select(
+        rescored, sc2 = with_log_scores(rows.join(wide, "series_id").join(broadcast_if_small(new_means), "series_id"), "value", slots)
+        second = []
+        for j in range(slots):
+            gj = F.exp(F.col(sc2.terms[j]) - F.col(sc2.top)) / F.col(sc2.total)
+            dev = F.col("value") - F.col(f"nm{j}")
+            second.append(F.sum(gj * dev * dev).alias(f"C{j}"))
+        spread = rescored.groupBy("series_id").agg(*second)
+        both = sums.join(new_means, "series_id").join(spread, "series_id")
+        comps = []
+        for j in range(slots):
+            a = F.col(f"A{j}")
+            comps.append(
+                F.struct(
+                    F.lit(j).alias("component"),
+                    F.col(f"nm{j}").alias("mean"),
+                    F.when(a > 0, F.sqrt(F.greatest(F.col(f"C{j}") / a, F.lit(0.0)))).alias("std"),
+                    (a / F.col("n")).alias("weight"),
+                )
+            )
+        out = both.select("series_id", "n", "L", F.explode(F.slice(F.array(*comps), 1, F.col("k"))).alias("c")).select(
             "series_id",
             F.col("c.component").cast("int").alias("component"),
             "c.mean",
@@ -203,7 +208,14 @@ def em_step(measurements: DataFrame, start_params: DataFrame) -> DataFrame:
             F.col("L").alias("log_likelihood_start"),
             F.col("n").alias("n_rows"),
         )
-    )
+        return write_checkpointed(out)
+    finally:
+        rows.unpersist()
+
+
+def write_checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a small result before its inputs are released."""
+    return df.checkpoint(eager=True)
 
 
 def fit_trace(measurements, series, start_params, trace_path: str, **kw) -> DataFrame:
@@ -300,3 +312,45 @@ def run_refit_from_published(spark: SparkSession, tables_dir: str, out_dir: str
         "series_id", F.col("version").cast("int").alias("version"), "component", "mean", "std", "weight", "n_iter", "log_likelihood", "converged"
     )
 
+
+
+# Reference SQL (DuckDB) for one EM iteration from the explicit starts; the
+# new std is taken in a second pass around the new mean.
+EM_STEP_SQL = """
+WITH m AS (SELECT DISTINCT measurement_id, series_id, value FROM measurements WHERE value IS NOT NULL),
+bad AS (SELECT DISTINCT series_id FROM m WHERE NOT isfinite(value)),
+sp AS (SELECT DISTINCT series_id, component, mean, std, weight FROM start_params WHERE iteration = 0),
+sets AS (
+  SELECT series_id, count(*) AS n, count(DISTINCT component) AS k, min(component) AS cmin, max(component) AS cmax,
+         bool_or(std IS NULL OR NOT isfinite(std) OR std <= 0) AS bs,
+         bool_or(weight IS NULL OR NOT isfinite(weight) OR weight <= 0) AS bw
+  FROM sp GROUP BY series_id
+),
+ok AS (SELECT series_id FROM sets WHERE n = k AND cmin = 0 AND cmax = k - 1 AND NOT bs AND NOT bw),
+d AS (
+  SELECT m.series_id, m.measurement_id, m.value AS x FROM m JOIN ok USING (series_id)
+  WHERE m.series_id NOT IN (SELECT series_id FROM bad)
+),
+lt AS (
+  SELECT d.*, sp.component,
+         ln(sp.weight) - ln(sp.std) - 0.5 * ln(2 * pi()) - 0.5 * pow((d.x - sp.mean) / sp.std, 2) AS l
+  FROM d JOIN sp USING (series_id)
+),
+t AS (SELECT measurement_id, max(l) AS top FROM lt GROUP BY ALL),
+g AS (
+  SELECT lt.*, exp(l - top) / sum(exp(l - top)) OVER (PARTITION BY measurement_id) AS g,
+         top + ln(sum(exp(l - top)) OVER (PARTITION BY measurement_id)) AS logd
+  FROM lt JOIN t USING (measurement_id)
+),
+rowll AS (SELECT series_id, measurement_id, any_value(logd) AS logd FROM g GROUP BY ALL),
+ll AS (SELECT series_id, sum(logd) AS L, count(*) AS n FROM rowll GROUP BY ALL),
+s1 AS (SELECT series_id, component, sum(g) AS a, sum(g * x) AS b FROM g GROUP BY ALL),
+nm AS (SELECT series_id, component, a, CASE WHEN a > 0 THEN b / a END AS mean FROM s1),
+s2 AS (
+  SELECT g.series_id, g.component, sum(g.g * pow(g.x - nm.mean, 2)) AS c
+  FROM g JOIN nm USING (series_id, component) GROUP BY ALL
+)
+SELECT series_id, CAST(component AS INTEGER) AS component, nm.mean,
+       CASE WHEN a > 0 THEN sqrt(c / a) END AS std, a / n AS weight, L AS log_likelihood_start, n AS n_rows
+FROM nm JOIN s2 USING (series_id, component) JOIN ll USING (series_id)
+"""

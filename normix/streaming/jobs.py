@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from normix.functions.mixture import is_finite
 from normix.operators.models import attach_model_in_force, component_slots, published_versions
 from normix.operators.scoring import score_rows
+from normix.plans.scoring import IN_FORCE_COMPONENTS_SQL
 from normix.session import output_dir
 
 MEASUREMENT_SCHEMA = T.StructType(
@@ -287,3 +288,38 @@ def run_stream_score_current_model(spark: SparkSession, tables_dir: str, out_dir
     folder = output_dir(spark, "stream_score_current_model", out_dir)
     score_current_model_stream(spark, feed, models, f"{folder}/scored", f"{folder}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/scored")
+
+
+# Reference SQL (DuckDB) for the final results of the streams over a drained
+# feed: the same tables a batch job computes over all delivered rows.
+SCORE_STREAM_SQL = IN_FORCE_COMPONENTS_SQL + """
+SELECT measurement_id, any_value(series_id) AS series_id, any_value(model_id) AS model_id,
+       CAST(min(component) FILTER (WHERE l = top) AS INTEGER) AS label,
+       any_value(top) + ln(any_value(tot)) AS log_density,
+       list(exp(l - top) / tot ORDER BY component) AS responsibilities
+FROM lts GROUP BY measurement_id
+"""
+
+STREAM_SERIES_PROFILE_SQL = """
+WITH m AS (SELECT DISTINCT measurement_id, series_id, value, measured_at FROM measurements)
+SELECT series_id,
+       count(*) FILTER (WHERE isfinite(value)) AS n_values,
+       avg(value) FILTER (WHERE isfinite(value)) AS mean,
+       stddev_pop(value) FILTER (WHERE isfinite(value)) AS std_pop,
+       count(*) FILTER (WHERE value IS NULL OR NOT isfinite(value)) AS n_rejected,
+       max(measured_at) AS last_measured_at
+FROM m GROUP BY series_id
+"""
+
+STREAM_DRIFT_HOURLY_SQL = IN_FORCE_COMPONENTS_SQL + """,
+per_row AS (
+  SELECT measurement_id, any_value(series_id) AS series_id, any_value(measured_at) AS measured_at,
+         any_value(top) + ln(any_value(tot)) AS logd,
+         epoch_us(any_value(received_at)) - epoch_us(any_value(measured_at)) > 86400000000 AS late
+  FROM lts GROUP BY measurement_id
+)
+SELECT series_id, to_timestamp(floor(epoch_us(measured_at) / 3600000000) * 3600) AS window_start,
+       count(*) FILTER (WHERE NOT late) AS n_rows, count(*) FILTER (WHERE late) AS n_late,
+       avg(logd) FILTER (WHERE NOT late) AS mean_log_density
+FROM per_row GROUP BY ALL
+"""
