@@ -255,15 +255,15 @@ def collect_starts(starts: DataFrame, group_cols: Sequence[str], data_cols: Sequ
     pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
     keys = pdf[list(group_cols)].copy()
     G = len(pdf)
+    # Sorted by the data columns, so each data key's groups are one run of ids
+    # and the key codes (numbered in order of appearance) never decrease.
     if G:
-        codes, _ = pd.factorize(pdf[list(data_cols)].astype(object).apply(tuple, axis=1))
-        codes = np.asarray(codes, dtype=np.int64)
+        codes = pdf.groupby(list(data_cols), sort=False, dropna=False).ngroup().to_numpy(dtype=np.int64)
     else:
         codes = np.zeros(0, dtype=np.int64)
     n_keys = int(codes.max()) + 1 if G else 0
-    ids = np.arange(G)
-    lo = np.array([ids[codes == c].min() for c in range(n_keys)], dtype=np.int64)
-    hi = np.array([ids[codes == c].max() for c in range(n_keys)], dtype=np.int64)
+    lo = np.searchsorted(codes, np.arange(n_keys), side="left").astype(np.int64)
+    hi = (np.searchsorted(codes, np.arange(n_keys), side="right") - 1).astype(np.int64)
 
     def grid(name_fn):
         return np.column_stack(
@@ -289,7 +289,8 @@ def collect_starts(starts: DataFrame, group_cols: Sequence[str], data_cols: Sequ
 def keyed_data(data: DataFrame, st: Starts, data_cols: Sequence[str], value: str) -> DataFrame:
     """Data rows tagged with their integer data key (a broadcast join on a small map)."""
     spark = data.sparkSession
-    keymap = [tuple(_py(v) for v in st.keys.iloc[int(g)][list(data_cols)].tolist()) + (int(c),) for c, g in enumerate(st.lo)]
+    first = st.keys.iloc[st.lo][list(data_cols)].astype(object)
+    keymap = [tuple(_py(v) for v in row) + (c,) for c, row in enumerate(first.itertuples(index=False, name=None))]
     schema = T.StructType([data.schema[c] for c in data_cols] + [T.StructField("gkey", T.LongType(), False)])
     km = spark.createDataFrame(keymap, schema)
     if len(keymap) <= BROADCAST_MAX_ROWS:
@@ -396,7 +397,7 @@ def fit_groups(
                 (int(i), k, int(st.t0[i]), float(st.tol[i]), float(st.prev_ll[i]), st.means[i, :k], st.stds[i, :k], st.weights[i, :k])
             )
         fitter = make_group_fitter(by_key, max_iter, trace is not None)
-        local_in = tagged.where(F.col("gkey").isin([int(k) for k in local_keys]))
+        local_in = tagged.join(_key_table(spark, local_keys), "gkey", "left_semi")
         local_result = durable(local_in.groupBy("gkey").applyInPandas(fitter, RESULT_SCHEMA))
         if trace:
             (
@@ -409,7 +410,8 @@ def fit_groups(
 
     if len(dist_keys):
         dist_gids = np.flatnonzero(np.isin(st.gkey, dist_keys))
-        cached = spread_and_cache(tagged.where(F.col("gkey").isin([int(k) for k in dist_keys])), int(key_rows[dist_keys].sum()))
+        dist_in = tagged.join(_key_table(spark, dist_keys), "gkey", "left_semi")
+        cached = spread_and_cache(dist_in, int(key_rows[dist_keys].sum()))
         view = f"normix_em_{uuid.uuid4().hex[:12]}"
         cached.createOrReplaceTempView(view)
         try:
@@ -424,6 +426,11 @@ def fit_groups(
     return FitOutput(components, rej)
 
 
+def _key_table(spark: SparkSession, keys: np.ndarray) -> DataFrame:
+    """A one-column table of data keys, broadcast for a semi join (at most ``MAX_GROUPS`` rows)."""
+    return F.broadcast(spark.createDataFrame([(int(k),) for k in keys], "gkey long"))
+
+
 def _distributed_loop(spark, runner: PassRunner, st: Starts, gids: np.ndarray, slots: int, max_iter: int,
                       writer, out_rows: list, rejects: list) -> None:
     G = len(st.k)
