@@ -47,13 +47,22 @@ RESULT_SCHEMA = T.StructType(
 
 
 def e_step(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray):
-    """Log-likelihood and responsibilities of one group under ``(m, s, w)``."""
-    z = (x[:, None] - m[None, :]) / s[None, :]
-    lt = (np.log(w) - np.log(s) - HALF_LN_2PI)[None, :] - 0.5 * z * z
-    top = lt.max(axis=1)
-    e = np.exp(lt - top[:, None])
-    tot = e.sum(axis=1)
-    return float(np.sum(top + np.log(tot))), e / tot[:, None]
+    """Log-likelihood and responsibilities (shape ``(k, n)``) of one group under ``(m, s, w)``.
+
+    Components run along the first axis so that every reduction over rows
+    reads contiguous memory; the work is done in place in one ``(k, n)`` array.
+    """
+    g = x[None, :] - m[:, None]
+    g /= s[:, None]
+    np.square(g, out=g)
+    g *= -0.5
+    g += (np.log(w) - np.log(s) - HALF_LN_2PI)[:, None]
+    top = g.max(axis=0)
+    g -= top[None, :]
+    np.exp(g, out=g)
+    tot = g.sum(axis=0)
+    g /= tot[None, :]
+    return float(np.sum(top) + np.sum(np.log(tot))), g
 
 
 def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int, trace: bool):
@@ -64,7 +73,7 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
     k = len(m)
     while True:
         L, g = e_step(x, m, s, w)
-        A = g.sum(axis=0)
+        A = g.sum(axis=1)
         if trace:
             for j in range(k):
                 yield (KIND_TRACE, t, j, m[j], s[j], w[j], L, n, None, None)
@@ -74,8 +83,10 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
                 yield (KIND_FIT, t, j, m[j], s[j], w[j], L, n, bool(conv), None)
             return
         with np.errstate(divide="ignore", invalid="ignore"):
-            new_m = np.where(A > 0, (g * x[:, None]).sum(axis=0) / A, np.nan)
-            var = np.where(A > 0, (g * (x[:, None] - new_m[None, :]) ** 2).sum(axis=0) / A, np.nan)
+            new_m = np.where(A > 0, (g @ x) / A, np.nan)
+            d = x[None, :] - new_m[:, None]
+            np.square(d, out=d)
+            var = np.where(A > 0, np.einsum("kn,kn->k", g, d) / A, np.nan)
             new_s = np.sqrt(np.maximum(var, 0.0))
             new_w = A / n
         ok = (new_w > 0) & (new_s > 0) & np.isfinite(new_m) & np.isfinite(new_s) & np.isfinite(new_w)
