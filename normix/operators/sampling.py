@@ -9,7 +9,7 @@ most ``k`` rows per group, so a hot group never ships its rows to one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def sample_rows(rows: DataFrame, group_cols: Sequence[str], id_col: str, k_col:
 def seeded_starts(
     values: DataFrame,
     group_cols: Sequence[str],
-    order: Column,
+    order: Column | Mapping[int, Column],
     k_col: str,
     k_max: int,
     value: str = "value",
@@ -56,8 +56,12 @@ def seeded_starts(
     std is the population std of the group's values and each weight is
     ``1/k``.
 
+    ``order`` may map several seeds to their order keys: then one aggregate
+    over the distinct values keeps the smallest key of every seed, and each
+    group gets one start per seed, keyed by an extra int ``seed`` column.
+
     Returns ``(starts, rejects)``: ``starts`` in the wide layout with ``k``,
-    and ``rejects`` with a ``reason`` per group that cannot start.
+    and ``rejects`` with a ``reason`` per group (and seed) that cannot start.
     """
     gcols = list(group_cols)
     x = F.col(value)
@@ -67,14 +71,22 @@ def seeded_starts(
         F.count(F.when(~fin, True)).alias("_n_bad"),
         F.stddev_pop(F.when(fin, x)).alias("_std"),
     )
-    distinct_vals = (
+    orders = dict(order) if isinstance(order, Mapping) else {None: order}
+    hashes = [F.min(o).alias(f"_h{i}") for i, o in enumerate(orders.values())]
+    per_value = (
         values.where(fin)
-        .withColumn("_h", order)
         .groupBy(*gcols, F.when(x == 0, F.lit(0.0)).otherwise(x).alias("_x"))
-        .agg(F.min("_h").alias("_h"), F.first(k_col).alias(k_col))
+        .agg(*hashes, F.first(k_col).alias(k_col))
     )
-    n_distinct = distinct_vals.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n_distinct"))
-    firsts = first_k(distinct_vals, gcols, F.col("_h"), k_col, k_max, rank="_rank")
+    n_distinct = per_value.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n_distinct"))
+    if isinstance(order, Mapping):
+        start_cols = gcols + ["seed"]
+        pairs = F.array(*[F.struct(F.lit(s).cast("int").alias("seed"), F.col(f"_h{i}").alias("_h")) for i, s in enumerate(orders)])
+        distinct_vals = per_value.select(*gcols, "_x", k_col, F.inline(pairs))
+    else:
+        start_cols = gcols
+        distinct_vals = per_value.withColumnRenamed("_h0", "_h")
+    firsts = first_k(distinct_vals, start_cols, F.col("_h"), k_col, k_max, rank="_rank")
     judged = profile.join(n_distinct, gcols, "left").withColumn(
         "reason",
         F.when(F.col("_n_bad") > 0, F.lit(REASON_NOT_FINITE))
@@ -82,15 +94,18 @@ def seeded_starts(
         .when(F.col("_std") == 0, F.lit(REASON_ZERO_STD)),
     )
     rejects = judged.where(F.col("reason").isNotNull()).select(*gcols, "reason")
+    if isinstance(order, Mapping):
+        seed_list = F.array(*[F.lit(s).cast("int") for s in orders])
+        rejects = rejects.select(*gcols, F.explode(seed_list).alias("seed"), "reason")
     good = judged.where(F.col("reason").isNull()).select(*gcols, "_std")
     comps = firsts.join(good, gcols).select(
-        *gcols,
+        *start_cols,
         (F.col("_rank") - 1).cast("int").alias("component"),
         F.col("_x").alias("mean"),
         F.col("_std").alias("std"),
         (F.lit(1.0) / F.col(k_col)).alias("weight"),
     )
-    return widen(comps, gcols, k_max), rejects
+    return widen(comps, start_cols, k_max), rejects
 
 
 def series_k(series: DataFrame, default_k: int = 4, default_tol: float = 0.1) -> DataFrame:

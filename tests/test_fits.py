@@ -168,6 +168,25 @@ def test_fit_series_matches_brute_force(spark, sf001, path):
     _assert_matches(out.components.toPandas(), _brute_force_series(sf001))
 
 
+@pytest.mark.parametrize("path", PATHS)
+def test_best_of_starts_matches_brute_force(spark, sf001, path):
+    m = spark.read.parquet(os.path.join(sf001, "measurements.parquet"))
+    s = spark.read.parquet(os.path.join(sf001, "series.parquet"))
+    got = FT.fit_best_of_starts(m, s, n_starts=3, local_max_rows=PATHS[path]).toPandas()
+    per_seed = [_brute_force_series(sf001, seed=seed) for seed in range(3)]
+    fitted = {sid for fits in per_seed for sid in fits}
+    assert set(got.series_id) == fitted
+    chosen = {}
+    for sid in fitted:
+        top = max(fits[sid]["log_likelihood"] for fits in per_seed if sid in fits)
+        # Starts that reach the same optimum tie up to rounding; any of them may win.
+        near = {seed for seed, fits in enumerate(per_seed) if sid in fits and fits[sid]["log_likelihood"] >= top - 1e-9 * abs(top)}
+        seeds = set(got[got.series_id == sid].seed)
+        assert len(seeds) == 1 and seeds <= near, (sid, seeds, near)
+        chosen[sid] = per_seed[seeds.pop()][sid]
+    _assert_matches(got.drop(columns="seed"), chosen)
+
+
 def test_fit_series_odd_rows_match_brute_force(spark, odd):
     m = spark.read.parquet(os.path.join(odd, "measurements.parquet"))
     s = spark.read.parquet(os.path.join(odd, "series.parquet"))
