@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normix.functions.mixture import is_finite
@@ -14,22 +14,44 @@ REASON_DUPLICATE = "duplicate"
 REASON_UNKNOWN_SERIES = "unknown_series"
 REASON_NULL = "null_value"
 REASON_NOT_FINITE = "not_finite"
+# Copies of one id generated by one task at most.
+COPY_CHUNK_ROWS = 1_000_000
 
 
-def validate_measurements(measurements: DataFrame, series: DataFrame) -> DataFrame:
+def validate_measurements(measurements: DataFrame, series: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
     """Every delivered row with its occurrence number and quarantine reason.
 
     Reasons, first match wins: a repeated delivery of an id, a series that is
     not registered, a NULL value, a NaN or infinite value. Clean rows have a
-    NULL reason and keep their value. Numbering the copies of an id is a
-    window over ``measurement_id`` (the same hash shuffle as deduplication);
-    the series check is a broadcast semi-join against the series table.
+    NULL reason and keep their value.
+
+    The copies of an id are identical rows, so numbering them needs only their
+    count: one aggregate per ``measurement_id`` (combined map-side, so even an
+    id delivered millions of times ships one partial row per task) gives the
+    count, and each id's rows ``1..count`` are generated again. An id with more
+    than ``chunk_rows`` copies is generated in chunks spread over the tasks, so
+    no task emits a hot id's copies alone. The series check is a broadcast
+    semi-join against the series table.
     """
     known = broadcast_if_small(series.select(F.col("series_id").alias("_known")).distinct())
-    copies = Window.partitionBy("measurement_id").orderBy("received_at", "measured_at")
-    rows = measurements.select("measurement_id", "series_id", "value", "received_at", "measured_at").withColumn(
-        "occurrence", F.row_number().over(copies).cast("int")
+    counted = measurements.groupBy("measurement_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("series_id").alias("series_id"), F.first("value").alias("value")
     )
+    few = counted.where(F.col("_copies") <= chunk_rows).withColumn(
+        "occurrence", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
+    )
+    chunk = F.col("_chunk") * F.lit(chunk_rows)
+    many = (
+        counted.where(F.col("_copies") > chunk_rows)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / chunk_rows).cast("int"))))
+        .repartition("measurement_id", "_chunk")
+        .withColumn(
+            "occurrence",
+            F.explode(F.sequence((chunk + 1).cast("int"), F.least(F.col("_copies"), chunk + chunk_rows).cast("int"))),
+        )
+        .drop("_chunk")
+    )
+    rows = few.unionByName(many).withColumn("occurrence", F.col("occurrence").cast("int"))
     rows = rows.join(known, F.col("series_id") == F.col("_known"), "left")
     x = F.col("value")
     reason = (
