@@ -46,6 +46,7 @@ def seeded_starts(
     k_col: str,
     k_max: int,
     value: str = "value",
+    allow_fewer: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Starting mixtures from the first ``k`` distinct values in ``order``.
 
@@ -60,6 +61,9 @@ def seeded_starts(
     over the distinct values keeps the smallest key of every seed, and each
     group gets one start per seed, keyed by an extra int ``seed`` column.
 
+    With ``allow_fewer`` a group with fewer than ``k`` distinct values starts
+    with one component per distinct value instead of being rejected.
+
     Returns ``(starts, rejects)``: ``starts`` in the wide layout with ``k``,
     and ``rejects`` with a ``reason`` per group (and seed) that cannot start.
     """
@@ -90,20 +94,20 @@ def seeded_starts(
     judged = profile.join(n_distinct, gcols, "left").withColumn(
         "reason",
         F.when(F.col("_n_bad") > 0, F.lit(REASON_NOT_FINITE))
-        .when(F.coalesce(F.col("_n_distinct"), F.lit(0)) < F.col(k_col), F.lit(REASON_FEW_DISTINCT))
+        .when(F.coalesce(F.col("_n_distinct"), F.lit(0)) < (F.lit(1) if allow_fewer else F.col(k_col)), F.lit(REASON_FEW_DISTINCT))
         .when(F.col("_std") == 0, F.lit(REASON_ZERO_STD)),
     )
     rejects = judged.where(F.col("reason").isNotNull()).select(*gcols, "reason")
     if isinstance(order, Mapping):
         seed_list = F.array(*[F.lit(s).cast("int") for s in orders])
         rejects = rejects.select(*gcols, F.explode(seed_list).alias("seed"), "reason")
-    good = judged.where(F.col("reason").isNull()).select(*gcols, "_std")
+    good = judged.where(F.col("reason").isNull()).select(*gcols, "_std", F.least(F.col(k_col), F.col("_n_distinct")).alias("_k"))
     comps = firsts.join(good, gcols).select(
         *start_cols,
         (F.col("_rank") - 1).cast("int").alias("component"),
         F.col("_x").alias("mean"),
         F.col("_std").alias("std"),
-        (F.lit(1.0) / F.col(k_col)).alias("weight"),
+        (F.lit(1.0) / F.col("_k")).alias("weight"),
     )
     return widen(comps, start_cols, k_max), rejects
 
