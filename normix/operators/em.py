@@ -241,16 +241,17 @@ def collect_starts(starts: DataFrame, group_cols: Sequence[str], data_cols: Sequ
     ``prev_log_likelihood``. ``data_cols`` (a subset of the group columns)
     say which data rows a group fits.
     """
-    n = starts.count()
-    if n > MAX_GROUPS:
-        raise ValueError(f"{n} groups exceed the driver-side model bound of {MAX_GROUPS}")
     cols = list(group_cols) + ["k", "t0", "tol"]
     for j in range(slots):
         cols += [mean_col(j), std_col(j), weight_col(j)]
     has_prev = "prev_log_likelihood" in starts.columns
     if has_prev:
         cols.append("prev_log_likelihood")
-    pdf = starts.select(*cols).toPandas()
+    # One evaluation of the start plan, cut one row past the bound so an
+    # oversized start table is detected without collecting it.
+    pdf = starts.select(*cols).limit(MAX_GROUPS + 1).toPandas()
+    if len(pdf) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups exceed the driver-side model bound")
     order = list(data_cols) + [c for c in group_cols if c not in data_cols]
     pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
     keys = pdf[list(group_cols)].copy()
