@@ -314,7 +314,7 @@ def run_refit_from_published(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 
-# Reference SQL (DuckDB) for one EM iteration from the explicit starts; the
+# Expected-result SQL (DuckDB) for one EM iteration from the explicit starts; the
 # new std is taken in a second pass around the new mean.
 EM_STEP_SQL = """
 WITH m AS (SELECT DISTINCT measurement_id, series_id, value FROM measurements WHERE value IS NOT NULL),

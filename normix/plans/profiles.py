@@ -56,7 +56,7 @@ def run_column_profile(spark: SparkSession, tables_dir: str, out_dir: str | None
     return column_profile(m)
 
 
-# Reference SQL (DuckDB) for the series profile.
+# Expected-result SQL (DuckDB) for the series profile.
 COLUMN_PROFILE_SQL = """
 WITH per_id AS (
   SELECT measurement_id, any_value(series_id) AS series_id, any_value(value) AS value, count(*) AS copies

@@ -140,7 +140,7 @@ def run_classify_text_folders(spark: SparkSession, tables_dir: str, out_dir: str
     )
 
 
-# Reference SQL (DuckDB) for the line parse: trim U+0000..U+0020, then classify.
+# Expected-result SQL (DuckDB) for the line parse: trim U+0000..U+0020, then classify.
 PARSED_LINES_SQL = r"""
 WITH l AS (
   SELECT DISTINCT dataset, file_name, line_no,

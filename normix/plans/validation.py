@@ -94,7 +94,7 @@ def run_validate_param_sets(spark: SparkSession, tables_dir: str, out_dir: str |
     return checked
 
 
-# Reference SQL (DuckDB) for the feed split.
+# Expected-result SQL (DuckDB) for the feed split.
 VALIDATE_MEASUREMENTS_SQL = """
 WITH numbered AS (
   SELECT measurement_id, series_id, value,
@@ -113,7 +113,7 @@ SELECT measurement_id, CAST(occurrence AS INTEGER) AS occurrence, series_id,
 FROM judged
 """
 
-# Reference SQL (DuckDB) for the parameter-set checks.
+# Expected-result SQL (DuckDB) for the parameter-set checks.
 VALIDATE_PARAM_SETS_SQL = """
 WITH rows AS (
   SELECT DISTINCT 'start' AS source, series_id, CAST(iteration AS BIGINT) AS set_id, component, mean, std, weight FROM start_params

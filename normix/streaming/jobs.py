@@ -290,7 +290,7 @@ def run_stream_score_current_model(spark: SparkSession, tables_dir: str, out_dir
     return spark.read.parquet(f"{folder}/scored")
 
 
-# Reference SQL (DuckDB) for the final results of the streams over a drained
+# Expected-result SQL (DuckDB) for the final results of the streams over a drained
 # feed: the same tables a batch job computes over all delivered rows.
 SCORE_STREAM_SQL = IN_FORCE_COMPONENTS_SQL + """
 SELECT measurement_id, any_value(series_id) AS series_id, any_value(model_id) AS model_id,
