@@ -369,7 +369,7 @@ def fit_groups(
     With ``trace`` set, every state ``(P_t, L(P_t))`` is appended there; the
     distributed passes write each state before the next pass starts.
     """
-    from normix.operators.em_local import KIND_FIT, KIND_REJECT, KIND_TRACE, RESULT_SCHEMA, make_group_fitter
+    from normix.operators.em_local import KIND_FIT, KIND_REJECT, KIND_TRACE, RESULT_SCHEMA, make_group_fitter, start_schema
 
     spark = data.sparkSession
     st = collect_starts(starts, group_cols, data_cols, slots)
@@ -391,15 +391,25 @@ def fit_groups(
 
     local_result = None
     if len(local_keys):
-        by_key: dict = {}
-        for i in np.flatnonzero(np.isin(st.gkey, local_keys)):
-            k = int(st.k[i])
-            by_key.setdefault(int(st.gkey[i]), []).append(
-                (int(i), k, int(st.t0[i]), float(st.tol[i]), float(st.prev_ll[i]), st.means[i, :k], st.stds[i, :k], st.weights[i, :k])
-            )
-        fitter = make_group_fitter(by_key, max_iter, trace is not None)
+        gids = np.flatnonzero(np.isin(st.gkey, local_keys))
+        spdf = pd.DataFrame(
+            {
+                "gkey": st.gkey[gids].astype(np.int64),
+                "gid": gids.astype(np.int64),
+                "k": st.k[gids].astype(np.int32),
+                "t0": st.t0[gids].astype(np.int32),
+                "tol": st.tol[gids].astype(float),
+                "prev": st.prev_ll[gids].astype(float),
+            }
+        )
+        for j in range(slots):
+            spdf[f"m{j}"], spdf[f"s{j}"], spdf[f"w{j}"] = st.means[gids, j], st.stds[gids, j], st.weights[gids, j]
+        starts_df = spark.createDataFrame(spdf, start_schema(slots))
+        fitter = make_group_fitter(slots, max_iter, trace is not None)
         local_in = tagged.join(_key_table(spark, local_keys), "gkey", "left_semi")
-        local_result = durable(local_in.groupBy("gkey").applyInPandas(fitter, RESULT_SCHEMA))
+        local_result = durable(
+            local_in.groupBy("gkey").cogroup(starts_df.groupBy("gkey")).applyInPandas(fitter, RESULT_SCHEMA)
+        )
         if trace:
             (
                 local_result.where(F.col("kind") == KIND_TRACE)

@@ -96,21 +96,41 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
         m, s, w, prev, t = new_m, new_s, new_w, L, t + 1
 
 
-def make_group_fitter(starts_by_key: dict, max_iter: int, trace: bool):
-    """A grouped-map function fitting every start that reads one data key.
+def start_schema(slots: int) -> T.StructType:
+    """Schema of the per-group start table co-grouped with the data by ``gkey``."""
+    fields = [
+        T.StructField("gkey", T.LongType(), False),
+        T.StructField("gid", T.LongType(), False),
+        T.StructField("k", T.IntegerType(), False),
+        T.StructField("t0", T.IntegerType(), False),
+        T.StructField("tol", T.DoubleType(), False),
+        T.StructField("prev", T.DoubleType(), True),
+    ]
+    for j in range(slots):
+        fields += [T.StructField(f"{p}{j}", T.DoubleType(), True) for p in ("m", "s", "w")]
+    return T.StructType(fields)
+
+
+def make_group_fitter(slots: int, max_iter: int, trace: bool):
+    """A co-grouped map function: one data key's rows and the starts that read them.
 
-    ``starts_by_key`` maps a data key to a list of
-    ``(gid, k, t0, tol, prev, means, stds, weights)``.
+    Each task receives only the starts of the keys it fits, so the start table
+    never travels whole to every worker.
     """
+    cols = [f.name for f in RESULT_SCHEMA.fields]
 
-    def fit_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        gkey = int(pdf["gkey"].iloc[0])
+    def fit_key(pdf: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or starts.empty:
+            return pd.DataFrame([], columns=cols)
         x = pdf["x"].to_numpy(dtype=float)
+        grids = {p: starts[[f"{p}{j}" for j in range(slots)]].to_numpy(dtype=float) for p in ("m", "s", "w")}
         out = []
-        for gid, k, t0, tol, prev, means, stds, weights in starts_by_key.get(gkey, []):
-            for rec in fit_one(x, means[:k], stds[:k], weights[:k], t0, tol, prev, max_iter, trace):
-                out.append((gid,) + rec)
-        cols = [f.name for f in RESULT_SCHEMA.fields]
+        for i, (gid, k, t0, tol, prev) in enumerate(starts[["gid", "k", "t0", "tol", "prev"]].itertuples(index=False, name=None)):
+            k = int(k)
+            prev = float("nan") if prev is None or pd.isna(prev) else float(prev)
+            m, s, w = grids["m"][i, :k], grids["s"][i, :k], grids["w"][i, :k]
+            for rec in fit_one(x, m, s, w, int(t0), float(tol), prev, max_iter, trace):
+                out.append((int(gid),) + rec)
         return pd.DataFrame(out, columns=cols)
 
     return fit_key
