@@ -505,7 +505,8 @@ def _groups_frame(spark, st: Starts, group_schema) -> DataFrame:
     schema = T.StructType(
         [T.StructField("gid", T.LongType(), False), T.StructField("_tol", T.DoubleType())] + list(group_schema.fields)
     )
-    rows = [(int(i), float(st.tol[i])) + _key_tuple(st, i) for i in range(len(st.k))]
+    keys = st.keys.astype(object).itertuples(index=False, name=None)
+    rows = [(i, float(tol)) + tuple(_py(v) for v in key) for i, (tol, key) in enumerate(zip(st.tol, keys))]
     return spark.createDataFrame(rows, schema)
 
 
