@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from normix.llm.training import bounded
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -69,7 +71,6 @@ def labelled_shares(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     labelled more than once takes the larger label.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
-    part = min(1.0, max_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", text_counts("text").alias("counts"))
+    chosen = F.broadcast(bounded(known, max_rows))
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", text_counts("text").alias("counts"))
     return rows.select("doc_id", "label", *(c.alias(k) for k, c in shares("counts").items())).toPandas().sort_values("doc_id", ignore_index=True)
