@@ -83,8 +83,10 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
                 yield (KIND_FIT, t, j, m[j], s[j], w[j], L, n, bool(conv), None)
             return
         with np.errstate(divide="ignore", invalid="ignore"):
-            new_m = np.where(A > 0, (g @ x) / A, np.nan)
-            d = x[None, :] - new_m[:, None]
+            # Centred on the current mean, so that a component on one repeated value lands exactly on it.
+            d = x[None, :] - m[:, None]
+            new_m = np.where(A > 0, m + np.einsum("kn,kn->k", g, d) / A, np.nan)
+            np.subtract(x[None, :], new_m[:, None], out=d)
             np.square(d, out=d)
             var = np.where(A > 0, np.einsum("kn,kn->k", g, d) / A, np.nan)
             new_s = np.sqrt(np.maximum(var, 0.0))

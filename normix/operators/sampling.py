@@ -90,7 +90,7 @@ def seeded_starts(
     else:
         start_cols = gcols
         distinct_vals = per_value.withColumnRenamed("_h0", "_h")
-    firsts = first_k(distinct_vals, start_cols, F.col("_h"), k_col, k_max, rank="_rank")
+    firsts = first_k(distinct_vals, start_cols, F.struct("_h", "_x"), k_col, k_max, rank="_rank")
     judged = profile.join(n_distinct, gcols, "left").withColumn(
         "reason",
         F.when(F.col("_n_bad") > 0, F.lit(REASON_NOT_FINITE))

@@ -17,7 +17,7 @@ from normix.operators.em import LOCAL_MAX_ROWS, MAX_ITER, FitOutput, fit_groups
 from normix.operators.models import component_slots, widen
 from normix.operators.paramsets import valid_sets
 from normix.operators.sampling import REASON_FEW_DISTINCT, REASON_NOT_FINITE
-from normix.session import broadcast_if_small, durable, output_dir, write_table
+from normix.session import broadcast_if_small, durable, output_dir, read_if_written, write_table
 from normix.sources.tables import load, non_null_values
 
 DEFAULT_TOL = 0.1
@@ -227,12 +227,8 @@ def fit_trace(measurements, series, start_params, trace_path: str, **kw) -> Data
     """
     spark = measurements.sparkSession
     sets = initial_sets(start_params)
-    try:
-        done = spark.read.parquet(trace_path)
-        has_trace = len(done.take(1)) > 0
-    except Exception:
-        has_trace = False
-    if has_trace:
+    done = read_if_written(spark, trace_path)
+    if done is not None and not done.isEmpty():
         last = done.groupBy("series_id").agg(F.max("iteration").alias("t0"))
         latest = done.join(last.withColumnRenamed("t0", "iteration"), ["series_id", "iteration"])
         before = done.select("series_id", (F.col("iteration") + 1).alias("iteration"), F.col("log_likelihood").alias("prev_log_likelihood")).distinct()
@@ -284,34 +280,36 @@ def run_em_step(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return em_step(m, p)
 
 
+def append_versions(models: DataFrame, path: str) -> DataFrame:
+    """Append to the model table at ``path`` the versions of ``models`` that it lacks; return the table.
+
+    Running an append again adds nothing, and no earlier version is touched.
+    """
+    stored = read_if_written(models.sparkSession, path)
+    if stored is not None:
+        models = models.join(stored.select("series_id", "version").distinct(), ["series_id", "version"], "left_anti")
+    return write_table(models, path, mode="append")
+
+
 def run_refit_from_published(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refit from the latest published versions and append them as the next versions.
 
-    The new versions are written partitioned by ``version`` with dynamic
-    partition overwrite, so a rerun replaces its own output instead of
-    adding a version twice; rejected series keep their current version.
+    The model table has the columns of ``published_models`` too, so scoring jobs
+    can read it: a new version is in force from the latest measurement it was
+    fitted on. Rejected series keep their current version.
     """
     m, s, pm = load(spark, tables_dir, "measurements", "series", "published_models")
     out, current = refit_from_published(m, s, pm)
-    result = out.components.join(current, "series_id").select(
-        "series_id",
-        (F.col("current_version") + 1).cast("int").alias("version"),
-        "component",
-        "mean",
-        "std",
-        "weight",
-        "n_iter",
-        "log_likelihood",
-        "converged",
+    until = m.groupBy("series_id").agg(F.max("measured_at").alias("valid_from"))
+    version = (F.col("current_version") + 1).cast("int").alias("version")
+    models = out.components.join(current.select("series_id", version), "series_id").join(until, "series_id").select(
+        F.xxhash64("series_id", "version").alias("model_id"), "valid_from",
+        "series_id", "version", "component", "mean", "std", "weight", "n_iter", "log_likelihood", "converged",
     )
     folder = output_dir(spark, "refit_from_published", out_dir)
     write_table(out.rejects, f"{folder}/rejects", mode="overwrite")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    result.write.mode("overwrite").partitionBy("version").parquet(f"{folder}/model_versions")
-    return spark.read.parquet(f"{folder}/model_versions").select(
-        "series_id", F.col("version").cast("int").alias("version"), "component", "mean", "std", "weight", "n_iter", "log_likelihood", "converged"
-    )
-
+    stored = append_versions(models, f"{folder}/model_versions")
+    return stored.join(current.select("series_id", version), ["series_id", "version"], "left_semi").drop("model_id", "valid_from")
 
 
 # Expected-result SQL (DuckDB) for one EM iteration from the explicit starts; the

@@ -16,7 +16,7 @@ from normix.functions.mixture import floor3
 from normix.functions.parsing import STATUS_BLANK, STATUS_MALFORMED, STATUS_NON_FINITE, STATUS_OK
 from normix.operators.em import FitOutput
 from normix.plans.fitting import fit_seeded, label_under_fit
-from normix.session import output_dir, write_table
+from normix.session import broadcast_if_small, output_dir, write_table
 from normix.sources.tables import load
 from normix.sources.text import parse_lines
 
@@ -26,19 +26,14 @@ MIN_DISTINCT_READY = 4
 REASON_BAD_LINE = "bad_line"
 
 
-def distinct_lines(value_lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``; repeated rows are identical copies."""
-    return value_lines.dropDuplicates(["file_name", "line_no"])
-
-
 def read_values(value_lines: DataFrame) -> DataFrame:
-    """One row per line with its parsed value and status."""
-    return parse_lines(distinct_lines(value_lines))
+    """Each line (``file_name`` and ``line_no`` are unique) with its parsed value and status."""
+    return parse_lines(value_lines)
 
 
 def profile_text_folders(value_lines: DataFrame) -> DataFrame:
     """Per folder: files, lines, lines per status, and a profile of the valid values."""
-    parsed = parse_lines(distinct_lines(value_lines))
+    parsed = parse_lines(value_lines)
     st = F.col("status")
     ok_x = F.when(st == STATUS_OK, F.col("x"))
     prof = parsed.groupBy("dataset").agg(
@@ -73,13 +68,13 @@ def folder_fits(value_lines: DataFrame, **kw) -> tuple[FitOutput, DataFrame, Dat
     Returns the fit, the failed folders (with the first bad file and line)
     and the parsed lines of the fitted candidates.
     """
-    parsed = parse_lines(distinct_lines(value_lines))
+    parsed = parse_lines(value_lines)
     bad = parsed.where(F.col("status") != STATUS_OK)
     failed = bad.groupBy("dataset").agg(F.min(F.struct("file_name", "line_no")).alias("_first"), F.count(F.lit(1)).alias("n_bad"))
     failed = failed.select(
         "dataset", F.lit(REASON_BAD_LINE).alias("reason"), F.col("_first.file_name").alias("file_name"), F.col("_first.line_no").alias("line_no"), "n_bad"
-    )
-    good = parsed.join(failed.select("dataset"), "dataset", "left_anti")
+    ).checkpoint()  # a row per failed folder, read by the join and by the report
+    good = parsed.join(broadcast_if_small(failed.select("dataset")), "dataset", "left_anti")
     values = good.select(
         "dataset", "file_name", "line_no", F.col("x").alias("value"), F.lit(FOLDER_K).alias("k_req"), F.lit(FOLDER_TOL).alias("tol")
     )

@@ -38,7 +38,8 @@ def em_step(x, means, stds, weights):
     g = responsibilities(x, means, stds, weights)
     a = g.sum(axis=0)
     with np.errstate(divide="ignore", invalid="ignore"):
-        new_m = (g * x[:, None]).sum(axis=0) / a
+        means = np.asarray(means, float)
+        new_m = means + (g * (x[:, None] - means[None, :])).sum(axis=0) / a  # exact on one repeated value
         new_s = np.sqrt((g * (x[:, None] - new_m[None, :]) ** 2).sum(axis=0) / a)
     return new_m, new_s, a / len(x)
 

@@ -17,6 +17,7 @@ from normix.operators.em import fit_groups
 from normix.operators.models import widen
 from normix.plans import fit_from_params as FP
 from normix.plans import fitting as FT
+from normix.plans.columns import fit_column
 from normix.plans.scoring import classify_measurements, component_densities, responsibilities
 
 PATHS = {"in_task": 1_000_000, "distributed": 0}
@@ -295,3 +296,51 @@ def test_three_component_scores(spark):
 def test_floor_to_three_decimals(spark):
     vals = spark.createDataFrame([(0.9999,), (-1.2341,), (1.005,)], "v DOUBLE").select(floor3(F.col("v")).alias("f"))
     assert [r.f for r in vals.collect()] == [0.999, -1.235, 1.004]
+
+
+@pytest.mark.parametrize("path", PATHS)
+def test_collapse_onto_a_value_that_rounds_badly_is_rejected(spark, path):
+    data = [10000000.1] * 101 + [9999000.0, 9999500.0, 10000400.0, 10000900.0, 10001300.0, 10002000.0]
+    frame = spark.createDataFrame([(1, v) for v in data], "g INT, x DOUBLE")
+    start = spark.createDataFrame([(1, 0, 10000000.1, 500.0, 0.5), (1, 1, 10000400.0, 500.0, 0.5)], "g INT, component INT, mean DOUBLE, std DOUBLE, weight DOUBLE")
+    starts = widen(start, ["g"], 2).withColumn("t0", F.lit(0)).withColumn("tol", F.lit(0.1))
+    out = fit_groups(frame, starts, ["g"], ["g"], 2, local_max_rows=PATHS[path])
+    assert out.components.count() == 0
+    assert [r.reason for r in out.rejects.collect()] == ["collapsed_component"]
+
+
+def test_refits_keep_every_version_once(spark, scratch):
+    path = f"{scratch}/versions"
+    rows = lambda *sv: spark.createDataFrame([(s, v, 0, float(v)) for s, v in sv], "series_id BIGINT, version INT, component INT, mean DOUBLE")
+    FP.append_versions(rows((1, 2), (2, 3)), path)
+    for _ in range(2):  # the second time is a rerun
+        FP.append_versions(rows((1, 3), (2, 4)), path)
+    assert sorted((r.series_id, r.version) for r in spark.read.parquet(path).collect()) == [(1, 2), (1, 3), (2, 3), (2, 4)]
+
+
+def test_fit_column_takes_any_column_and_groups(spark):
+    rng = np.random.default_rng(5)
+    values = {"a": rng.normal(0, 1, 60), None: rng.normal(50, 2, 60), "few": [1.0]}
+    rows = [(i, g, float(v)) for g, vs in values.items() for i, v in enumerate(vs)]
+    frame = spark.createDataFrame([*rows, (0, "a", None)], "event_id INT, kind STRING, reading DOUBLE")
+    out = fit_column(frame, "reading", "event_id", ["kind"], k=2)
+    got = {(r.kind, r.component): r for r in out.components.collect()}
+    assert set(got) == {("a", 0), ("a", 1), (None, 0), (None, 1)}
+    for kind in ("a", None):
+        x = np.asarray(values[kind])
+        keys = [bf.md5_key(0, i) for i in range(len(x))]
+        want = bf.fit(x, bf.first_distinct(x, keys, 2), [x.std()] * 2, [0.5] * 2, 0.1)
+        assert [got[kind, j].mean for j in (0, 1)] == pytest.approx(list(want["means"]))
+    assert [(r.kind, r.reason) for r in out.rejects.collect()] == [("few", "too_few_distinct_values")]
+
+
+@pytest.mark.parametrize("bad", [{"k": 0}, {"tol": -1.0}, {"tol": float("nan")}])
+def test_fit_column_rejects_bad_settings(spark, bad):
+    with pytest.raises(ValueError):
+        fit_column(spark.range(3), "id", "id", **bad)
+
+
+def test_sample_thins_every_series_alike(spark):
+    m = _measurements(spark, [float(v) for v in range(4000)])
+    kept = FT.sample_fraction(m.unionByName(m), 0.25)
+    assert 850 < kept.count() < 1150 and kept.select("measurement_id").distinct().count() == kept.count()
