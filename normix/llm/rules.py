@@ -74,10 +74,17 @@ def _grow(rows: pd.DataFrame, poor: np.ndarray, candidates: list[Condition], lon
 
 def learn_rules(rows: pd.DataFrame, poor: np.ndarray, max_rules: int = 12, longest: int = 3, min_precision: float = 0.97) -> list[Rule]:
     """Rules that reject documents marked ``poor``, from the columns of ``rows``; every third row prunes and tests."""
+    if not len(rows) or poor.all() or not poor.any():
+        return []
+
+    def apart(name: str) -> float:
+        """How far apart the two kinds lie, in spreads: of equally good conditions, the clearest is taken."""
+        return abs(rows[name][poor].mean() - rows[name][~poor].mean()) / (rows[name][poor].std(ddof=0) + rows[name][~poor].std(ddof=0) + 1e-12)
+
     candidates = [
         Condition(name, above, float(t))
-        for name in rows.columns for t in np.unique(np.quantile(rows[name], np.linspace(0, 1, 65)[1:-1])) for above in (True, False)
-    ] if len(rows) else []
+        for name in sorted(rows.columns, key=apart, reverse=True) for t in np.unique(np.quantile(rows[name], np.linspace(0, 1, 65)[1:-1])) for above in (True, False)
+    ]
     left, rules, tests = np.ones(len(rows), bool), [], np.arange(len(rows)) % 3 == 2
     while len(rules) < max_rules and (left & ~tests & poor).any():
         rule = _grow(rows[left & ~tests], poor[left & ~tests], candidates, longest)

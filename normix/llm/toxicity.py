@@ -125,7 +125,7 @@ def count_hits(text: str | None, lexicon: FuzzyLexicon) -> tuple[int, int, int]:
 def learn_terms(known: DataFrame) -> list[str]:
     """The terms of toxic documents in ``known`` (``text``, ``label``), at most ``MAX_TERMS``.
 
-    Copies of one document repeat its words with their neighbours, so a term must also be followed by several words.
+    Copies of one document repeat its words with their neighbours, so a term must also stand between different words.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     sizes = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -135,9 +135,11 @@ def learn_terms(known: DataFrame) -> list[str]:
     used = used.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
     ratio = F.col("toxic") / sizes[1] / ((F.col("other") + 0.5) / sizes[0])
     often = used.where((F.col("toxic") >= MIN_DOCUMENTS) & (ratio >= MIN_RATIO)).orderBy(F.desc("toxic"), "word").limit(20 * MAX_TERMS)
-    pairs = known.where("label = 1").select(words.alias("w")).select(F.explode(F.arrays_zip(F.col("w").alias("word"), F.expr("slice(w, 2, size(w))").alias("after"))).alias("p"))
-    contexts = pairs.select("p.*").join(F.broadcast(often), "word").groupBy("word", "toxic").agg(F.countDistinct("after").alias("contexts"))
-    # A real term appears in about as many contexts as documents.
+    around = known.where("label = 1").select(F.concat(F.array(F.lit("")), words).alias("w"))
+    around = around.select(F.explode(F.arrays_zip(F.expr("slice(w, 2, size(w))").alias("word"), F.col("w").alias("before"), F.expr("slice(w, 3, size(w))").alias("after"))).alias("p"))
+    contexts = around.select("p.word", F.struct("p.before", "p.after").alias("context")).join(F.broadcast(often), "word")
+    contexts = contexts.groupBy("word", "toxic").agg(F.countDistinct("context").alias("contexts"))
+    # A real term appears in about as many contexts as documents, up to a number that settles it.
     varied = contexts.where((F.col("contexts") >= MIN_CONTEXTS) & (2 * F.col("contexts") >= F.least("toxic", F.lit(50))))
     return sorted(r.word for r in varied.orderBy(F.desc("toxic"), "word").limit(MAX_TERMS).collect())
 
