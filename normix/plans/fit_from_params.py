@@ -17,7 +17,7 @@ from normix.operators.em import LOCAL_MAX_ROWS, MAX_ITER, FitOutput, fit_groups
 from normix.operators.models import component_slots, widen
 from normix.operators.paramsets import valid_sets
 from normix.operators.sampling import REASON_FEW_DISTINCT, REASON_NOT_FINITE
-from normix.session import broadcast_if_small, durable, output_dir, read_if_written, write_table
+from normix.session import broadcast_if_small, durable, output_dir, read_if_written, stored, write_table
 from normix.sources.tables import load, non_null_values
 
 DEFAULT_TOL = 0.1
@@ -53,10 +53,10 @@ def fit_from_sets(
         good_rows = good_rows.join(sets.select("series_id", "t0", "prev_log_likelihood").distinct(), ["series_id", "t0"])
     wide = widen(good_rows, ["series_id", "t0"], slots, extra=extra)
     tol = _series_tol(series)
-    starts = wide.join(broadcast_if_small(tol), "series_id", "left").withColumn(
-        "tol", F.coalesce(F.col("tol"), F.lit(DEFAULT_TOL))
+    starts = stored(
+        wide.join(broadcast_if_small(tol), "series_id", "left").withColumn("tol", F.coalesce(F.col("tol"), F.lit(DEFAULT_TOL)))
     )
-    values = durable(non_null_values(measurements, columns=("series_id", "value")).join(starts.select("series_id", "k"), "series_id"))
+    values = durable(non_null_values(measurements, columns=("series_id", "value")).join(broadcast_if_small(starts.select("series_id", "k")), "series_id"))
     try:
         fin = is_finite(F.col("value"))
         profile = values.groupBy("series_id").agg(
@@ -69,10 +69,10 @@ def fit_from_sets(
             reason = F.when(F.col("n_bad") > 0, F.lit(REASON_NOT_FINITE))
         if require_k_distinct:
             reason = F.coalesce(reason, F.when(F.col("n_distinct") < F.col("k"), F.lit(REASON_FEW_DISTINCT)))
-        judged = profile.withColumn("reason", reason)
+        judged = stored(profile.withColumn("reason", reason))
         pre_rejects = judged.where(F.col("reason").isNotNull()).select("series_id", "reason")
         ok_series = judged.where(F.col("reason").isNull()).select("series_id")
-        data = values.where(fin).join(ok_series, "series_id").select("series_id", "value")
+        data = values.where(fin).join(broadcast_if_small(ok_series), "series_id").select("series_id", "value")
         out = fit_groups(
             data,
             starts.join(ok_series, "series_id"),
@@ -165,29 +165,27 @@ def em_step(measurements: DataFrame, start_params: DataFrame) -> DataFrame:
     sets = initial_sets(start_params)
     slots = component_slots(sets)
     good_rows, _ = valid_sets(sets, ["series_id", "t0"])
-    wide = broadcast_if_small(widen(good_rows, ["series_id"], slots))
-    values = non_null_values(measurements, columns=("series_id", "value"))
-    fin = is_finite(F.col("value"))
-    clean = values.groupBy("series_id").agg(F.count(F.when(~fin, True)).alias("n_bad")).where("n_bad = 0").select("series_id")
-    rows = durable(values.join(clean, "series_id").select("series_id", "value"))
+    wide = broadcast_if_small(stored(widen(good_rows, ["series_id"], slots)))
+    rows = durable(non_null_values(measurements, columns=("series_id", "value")).join(wide, "series_id"))
     try:
-        scored, sc = with_log_scores(rows.join(wide, "series_id"), "value", slots)
+        bad = rows.where(~is_finite(F.col("value"))).select("series_id").distinct()
+        clean = rows.join(broadcast_if_small(stored(bad)), "series_id", "left_anti")
+        scored, sc = with_log_scores(clean, "value", slots)
         g = [F.exp(F.col(sc.terms[j]) - F.col(sc.top)) / F.col(sc.total) for j in range(slots)]
         first = [F.count(F.lit(1)).alias("n"), F.sum(sc.log_density).alias("L"), F.first("k").alias("k")]
         for j in range(slots):
             first += [F.sum(g[j]).alias(f"A{j}"), F.sum(g[j] * F.col("value")).alias(f"S{j}")]
-        sums = scored.groupBy("series_id").agg(*first)
-        new_means = sums.select(
-            "series_id", *[F.when(F.col(f"A{j}") > 0, F.col(f"S{j}") / F.col(f"A{j}")).alias(f"nm{j}") for j in range(slots)]
-        )
-        rescored, sc2 = with_log_scores(rows.join(wide, "series_id").join(broadcast_if_small(new_means), "series_id"), "value", slots)
+        means = [F.when(F.col(f"A{j}") > 0, F.col(f"S{j}") / F.col(f"A{j}")).alias(f"nm{j}") for j in range(slots)]
+        sums = stored(scored.groupBy("series_id").agg(*first).select("*", *means))
+        new_means = broadcast_if_small(sums.select("series_id", *[f"nm{j}" for j in range(slots)]))
+        rescored, sc2 = with_log_scores(rows.join(new_means, "series_id"), "value", slots)
         second = []
         for j in range(slots):
             gj = F.exp(F.col(sc2.terms[j]) - F.col(sc2.top)) / F.col(sc2.total)
             dev = F.col("value") - F.col(f"nm{j}")
             second.append(F.sum(gj * dev * dev).alias(f"C{j}"))
         spread = rescored.groupBy("series_id").agg(*second)
-        both = sums.join(new_means, "series_id").join(spread, "series_id")
+        both = sums.join(spread, "series_id")
         comps = []
         for j in range(slots):
             a = F.col(f"A{j}")
@@ -208,16 +206,11 @@ def em_step(measurements: DataFrame, start_params: DataFrame) -> DataFrame:
             F.col("L").alias("log_likelihood_start"),
             F.col("n").alias("n_rows"),
         )
-        return write_checkpointed(out)
+        return stored(out)
     finally:
         rows.unpersist()
 
 
-def write_checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a small result before its inputs are released."""
-    return df.checkpoint(eager=True)
-
-
 def fit_trace(measurements, series, start_params, trace_path: str, **kw) -> DataFrame:
     """Fit from the explicit starts, recording ``(P_t, L(P_t))`` for every iteration.
 
@@ -285,9 +278,9 @@ def append_versions(models: DataFrame, path: str) -> DataFrame:
 
     Running an append again adds nothing, and no earlier version is touched.
     """
-    stored = read_if_written(models.sparkSession, path)
-    if stored is not None:
-        models = models.join(stored.select("series_id", "version").distinct(), ["series_id", "version"], "left_anti")
+    earlier = read_if_written(models.sparkSession, path)
+    if earlier is not None:
+        models = models.join(earlier.select("series_id", "version").distinct(), ["series_id", "version"], "left_anti")
     return write_table(models, path, mode="append")
 
 
@@ -308,8 +301,8 @@ def run_refit_from_published(spark: SparkSession, tables_dir: str, out_dir: str
     )
     folder = output_dir(spark, "refit_from_published", out_dir)
     write_table(out.rejects, f"{folder}/rejects", mode="overwrite")
-    stored = append_versions(models, f"{folder}/model_versions")
-    return stored.join(current.select("series_id", version), ["series_id", "version"], "left_semi").drop("model_id", "valid_from")
+    versions = append_versions(models, f"{folder}/model_versions")
+    return versions.join(current.select("series_id", version), ["series_id", "version"], "left_semi").drop("model_id", "valid_from")
 
 
 # Expected-result SQL (DuckDB) for one EM iteration from the explicit starts; the

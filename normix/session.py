@@ -53,11 +53,18 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True).persist()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder: for a small result of a large scan that is read more than once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it under ``max_rows``.
 
-    The count runs on a lookup-sized table and gives a proven size bound; a
-    larger side is left to the planner's shuffle join instead.
+    The count gives a proven size bound; a larger side is left to the planner's
+    shuffle join instead. Pass a table or a :func:`stored` result, since a plan
+    over large data would run once more for the count.
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
