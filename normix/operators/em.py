@@ -17,10 +17,12 @@ and ``s_j'^2 = C_j / A_j - (B_j / A_j)^2``, the spread around the *new* mean.
 Centring on the current mean keeps the one-pass variance accurate even for
 levels near 1e7 with a small spread, and log space keeps far outliers finite.
 
-Only the model lives on the driver (``groups x k x 3`` doubles); the data stays
-in the executors, cached once and spread evenly over tasks. The aggregate is
-partial then final, so a group holding a third of all rows costs one partial
-row per task, not a hot shuffle partition.
+Groups of few rows are fitted whole in one task each, from their rows to their
+result (:mod:`normix.operators.em_local`). The driver holds only the model of a
+batch of large groups; their data stays in the executors, cached once and
+spread evenly over tasks. The aggregate is partial then final, so a group
+holding a third of all rows costs one partial row per task, not a hot shuffle
+partition.
 
 Stop rule: pass ``t`` yields ``L(P_t)``. At the first ``t`` after the start
 with ``|L(P_t) - L(P_(t-1))| <= tol`` the fit reports ``P_t``, ``L(P_t)`` and
@@ -33,8 +35,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -43,12 +46,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from normix.functions.mixture import HALF_LN_2PI, mean_col, std_col, weight_col
-from normix.session import BROADCAST_MAX_ROWS, durable
+from normix.operators.em_local import KIND_FIT, KIND_REJECT, RESULT_FIELDS, make_group_fitter
+from normix.session import BROADCAST_MAX_ROWS, broadcast_if_small, stored
 
 MAX_ITER = 1000
-# Groups whose model the driver holds at once. Each costs k x 3 doubles, so this
-# bound keeps the driver-side model and the broadcast parameter table small.
-MAX_GROUPS = BROADCAST_MAX_ROWS
+# About as many large groups advance together; the driver holds k x 3 doubles of
+# each. More groups are fitted in further batches.
+GROUPS_PER_BATCH = 100_000
+# A group with more rows than this is spread over tasks; see fit_groups.
+LOCAL_MAX_ROWS = 1_000_000
 # Up to this many model values a pass carries the model as constants in the
 # plan; beyond it, as a broadcast parameter table joined on the data key.
 INLINE_MAX_VALUES = 200_000
@@ -210,7 +216,7 @@ def m_step(means: np.ndarray, sums: PassSums) -> tuple[np.ndarray, np.ndarray, n
 
 @dataclass
 class Starts:
-    """Driver-side start of every group, in group-id order (grouped by data key)."""
+    """Driver-side start of a batch of groups, in group-id order (grouped by data key)."""
 
     keys: pd.DataFrame  # the group key columns, one row per group
     gkey: np.ndarray  # data key each group reads
@@ -223,6 +229,7 @@ class Starts:
     stds: np.ndarray
     weights: np.ndarray
     prev_ll: np.ndarray  # log-likelihood before the start (NaN: none, so no stop test at t0)
+    n_rows: int  # data rows of all groups
 
 
 def _py(v):
@@ -234,24 +241,8 @@ def _py(v):
 
 
 def collect_starts(starts: DataFrame, group_cols: Sequence[str], data_cols: Sequence[str], slots: int) -> Starts:
-    """Bring the (lookup-sized) start table to the driver.
-
-    ``starts`` holds one row per group: the group columns, ``k``, ``t0``,
-    ``tol`` and wide parameters ``m{j}, s{j}, w{j}``; optionally
-    ``prev_log_likelihood``. ``data_cols`` (a subset of the group columns)
-    say which data rows a group fits.
-    """
-    cols = list(group_cols) + ["k", "t0", "tol"]
-    for j in range(slots):
-        cols += [mean_col(j), std_col(j), weight_col(j)]
-    has_prev = "prev_log_likelihood" in starts.columns
-    if has_prev:
-        cols.append("prev_log_likelihood")
-    # One evaluation of the start plan, cut one row past the bound so an
-    # oversized start table is detected without collecting it.
-    pdf = starts.select(*cols).limit(MAX_GROUPS + 1).toPandas()
-    if len(pdf) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups exceed the driver-side model bound")
+    """Bring the starts of one batch of groups (as prepared by :func:`fit_groups`) to the driver."""
+    pdf = starts.toPandas()
     order = list(data_cols) + [c for c in group_cols if c not in data_cols]
     pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
     keys = pdf[list(group_cols)].copy()
@@ -266,28 +257,26 @@ def collect_starts(starts: DataFrame, group_cols: Sequence[str], data_cols: Sequ
     lo = np.searchsorted(codes, np.arange(n_keys), side="left").astype(np.int64)
     hi = (np.searchsorted(codes, np.arange(n_keys), side="right") - 1).astype(np.int64)
 
-    def grid(name_fn):
-        return np.column_stack(
-            [pd.to_numeric(pdf[name_fn(j)], errors="coerce").astype(float).to_numpy() for j in range(slots)]
-        ).reshape(G, slots)
+    def grid(prefix: str) -> np.ndarray:
+        return pdf[[f"_{prefix}{j}" for j in range(slots)]].to_numpy(dtype=float).reshape(G, slots)
 
-    prev = pd.to_numeric(pdf["prev_log_likelihood"]).astype(float).to_numpy() if has_prev else np.full(G, np.nan)
     return Starts(
         keys=keys,
         gkey=codes,
         lo=lo,
         hi=hi,
-        k=pdf["k"].astype(int).to_numpy(),
-        t0=pdf["t0"].astype(int).to_numpy(),
-        tol=pdf["tol"].astype(float).to_numpy(),
-        means=grid(mean_col),
-        stds=grid(std_col),
-        weights=grid(weight_col),
-        prev_ll=prev,
+        k=pdf["_k"].astype(int).to_numpy(),
+        t0=pdf["_t0"].astype(int).to_numpy(),
+        tol=pdf["_tol"].astype(float).to_numpy(),
+        means=grid("m"),
+        stds=grid("s"),
+        weights=grid("w"),
+        prev_ll=pdf["_prev"].astype(float).to_numpy(),
+        n_rows=int(pdf["_rows"].to_numpy()[lo].sum()),
     )
 
 
-def keyed_data(data: DataFrame, st: Starts, data_cols: Sequence[str], value: str) -> DataFrame:
+def keyed_data(data: DataFrame, st: Starts, data_cols: Sequence[str]) -> DataFrame:
     """Data rows tagged with their integer data key (a broadcast join on a small map)."""
     spark = data.sparkSession
     first = st.keys.iloc[st.lo][list(data_cols)].astype(object)
@@ -296,7 +285,7 @@ def keyed_data(data: DataFrame, st: Starts, data_cols: Sequence[str], value: str
     km = spark.createDataFrame(keymap, schema)
     if len(keymap) <= BROADCAST_MAX_ROWS:
         km = F.broadcast(km)
-    return data.join(km, list(data_cols)).select("gkey", F.col(value).cast("double").alias("x"))
+    return data.join(km, list(data_cols)).select("gkey", "x")
 
 
 def spread_and_cache(tagged: DataFrame, n_rows: int) -> DataFrame:
@@ -340,7 +329,18 @@ class TraceWriter:
             self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append").parquet(self.path)
 
 
-LOCAL_MAX_ROWS = 1_000_000
+FIT_FIELDS = [
+    T.StructField("component", T.IntegerType()),
+    T.StructField("mean", T.DoubleType()),
+    T.StructField("std", T.DoubleType()),
+    T.StructField("weight", T.DoubleType()),
+    T.StructField("n_iter", T.IntegerType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("tol", T.DoubleType()),
+    T.StructField("log_likelihood", T.DoubleType()),
+    T.StructField("converged", T.BooleanType()),
+]
+REJECT_FIELDS = [T.StructField("reason", T.StringType()), T.StructField("iteration", T.IntegerType())]
 
 
 def fit_groups(
@@ -358,113 +358,98 @@ def fit_groups(
     """Fit every group's mixture from its start; see the module notes.
 
     ``data`` has the ``data_cols`` and a finite ``value`` column. ``starts``
-    has one row per group (see :func:`collect_starts`); ``t0`` is the
-    iteration index of the start (0 for a fresh fit, t for a saved state).
-
-    Row counts per data key are aggregated first. Keys with at most
-    ``local_max_rows`` rows are fitted inside one task each (see
-    :mod:`normix.operators.em_local`); larger ones by distributed passes.
-    ``local_max_rows=0`` sends every group through the distributed passes.
-
-    With ``trace`` set, every state ``(P_t, L(P_t))`` is appended there; the
-    distributed passes write each state before the next pass starts.
+    has one row per group: the group columns, ``k``, ``tol``, wide parameters,
+    ``t0`` (0 for a fresh fit, t for a state saved after t iterations) and
+    optionally ``prev_log_likelihood``. ``data_cols``, a subset of the group
+    columns, say which rows a group fits.
+
+    Data keys with at most ``local_max_rows`` rows are fitted inside one task
+    each, larger ones by distributed passes, in batches of
+    ``GROUPS_PER_BATCH``. With ``trace`` set, every state ``(P_t, L(P_t))`` is
+    appended there before the next pass starts, so all groups take the passes.
     """
-    from normix.operators.em_local import KIND_FIT, KIND_REJECT, KIND_TRACE, RESULT_SCHEMA, make_group_fitter, start_schema
-
+    # Aliased keys stay distinct from those of starts taken from the same rows.
+    data = data.select(*[F.col(c).alias(c) for c in data_cols], F.col(value).cast("double").alias("x"))
+    prev = F.col("prev_log_likelihood") if "prev_log_likelihood" in starts.columns else F.lit(None)
+    params = [F.col(name(j)).cast("double").alias(f"_{p}{j}") for j in range(slots) for p, name in (("m", mean_col), ("s", std_col), ("w", weight_col))]
+    sizes = data.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    sized = stored(
+        starts.select(*group_cols, F.col("k").alias("_k"), F.col("t0").alias("_t0"), F.col("tol").alias("_tol"), prev.cast("double").alias("_prev"), *params)
+        .join(sizes, list(data_cols), "left")
+    )
+    is_local = F.col("_rows") <= (0 if trace else local_max_rows)
+    n_large = sized.where(~is_local).count()
+
+    fits, rejects = [], [sized.where("_rows IS NULL").select(*group_cols, F.lit(REASON_NO_ROWS).alias("reason"), F.col("_t0").alias("iteration"))]
+    for fit, rejected in (
+        _fit_in_tasks(data, sized.where(is_local), group_cols, data_cols, slots, max_iter),
+        *_fit_in_passes(data, sized.where(~is_local), n_large, group_cols, data_cols, slots, max_iter, trace),
+    ):
+        fits.append(fit)
+        rejects.append(rejected)
+    return FitOutput(reduce(DataFrame.unionByName, fits), reduce(DataFrame.unionByName, rejects))
+
+
+def _fit_in_tasks(data, starts, group_cols, data_cols, slots, max_iter) -> tuple[DataFrame, DataFrame]:
+    """Fits and rejects of groups that are small enough for one task each."""
+    keys = starts.select(*data_cols).distinct()
+    rows = data.join(broadcast_if_small(keys), list(data_cols), "left_semi")
+    schema = T.StructType([starts.schema[c] for c in group_cols] + RESULT_FIELDS)
+    fitter = make_group_fitter(group_cols, slots, max_iter)
+    result = stored(rows.groupBy(*data_cols).cogroup(starts.groupBy(*data_cols)).applyInPandas(fitter, schema))
+    fits = result.where(F.col("kind") == KIND_FIT).withColumnRenamed("iteration", "n_iter")
+    rejects = result.where(F.col("kind") == KIND_REJECT)
+    return fits.select(*group_cols, *(f.name for f in FIT_FIELDS)), rejects.select(*group_cols, *(f.name for f in REJECT_FIELDS))
+
+
+def _fit_in_passes(data, starts, n_groups, group_cols, data_cols, slots, max_iter, trace) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Fits and rejects of large groups, batch by batch."""
     spark = data.sparkSession
-    st = collect_starts(starts, group_cols, data_cols, slots)
-    group_schema = T.StructType([starts.schema[c] for c in group_cols])
-    G = len(st.k)
-    groups = _groups_frame(spark, st, group_schema)
-    if G == 0:
-        return FitOutput(_assemble_components(groups, [], None), _assemble_rejects(groups, [], None))
-    tagged = keyed_data(data, st, data_cols, value)
-    sizes = {int(r["gkey"]): int(r["count"]) for r in tagged.groupBy("gkey").count().collect()}
-    key_rows = np.array([sizes.get(c, 0) for c in range(len(st.lo))], dtype=np.int64)
-    rejects: list[tuple] = []
-    out_rows: list[tuple] = []
-    gid_rows = key_rows[st.gkey]
-    for i in np.flatnonzero(gid_rows == 0):
-        rejects.append((int(i), REASON_NO_ROWS, int(st.t0[i])))
-    local_keys = np.flatnonzero((key_rows > 0) & (key_rows <= local_max_rows))
-    dist_keys = np.flatnonzero(key_rows > local_max_rows)
-
-    local_result = None
-    if len(local_keys):
-        gids = np.flatnonzero(np.isin(st.gkey, local_keys))
-        spdf = pd.DataFrame(
-            {
-                "gkey": st.gkey[gids].astype(np.int64),
-                "gid": gids.astype(np.int64),
-                "k": st.k[gids].astype(np.int32),
-                "t0": st.t0[gids].astype(np.int32),
-                "tol": st.tol[gids].astype(float),
-                "prev": st.prev_ll[gids].astype(float),
-            }
-        )
-        for j in range(slots):
-            spdf[f"m{j}"], spdf[f"s{j}"], spdf[f"w{j}"] = st.means[gids, j], st.stds[gids, j], st.weights[gids, j]
-        starts_df = spark.createDataFrame(spdf, start_schema(slots))
-        fitter = make_group_fitter(slots, max_iter, trace is not None)
-        local_in = tagged.join(_key_table(spark, local_keys), "gkey", "left_semi")
-        local_result = durable(
-            local_in.groupBy("gkey").cogroup(starts_df.groupBy("gkey")).applyInPandas(fitter, RESULT_SCHEMA)
-        )
-        if trace:
-            (
-                local_result.where(F.col("kind") == KIND_TRACE)
-                .join(F.broadcast(groups), "gid")
-                .select(*group_cols, *[f.name for f in TRACE_FIELDS])
-                .write.mode("append")
-                .parquet(trace)
-            )
-
-    if len(dist_keys):
-        dist_gids = np.flatnonzero(np.isin(st.gkey, dist_keys))
-        dist_in = tagged.join(_key_table(spark, dist_keys), "gkey", "left_semi")
-        cached = spread_and_cache(dist_in, int(key_rows[dist_keys].sum()))
+    key_fields = [starts.schema[c] for c in group_cols]
+    n_batches = math.ceil(n_groups / GROUPS_PER_BATCH)
+    for batch in range(n_batches):
+        in_batch = F.pmod(F.xxhash64(*data_cols), F.lit(n_batches)) == batch
+        st = collect_starts(starts.where(in_batch), group_cols, data_cols, slots)
+        if not len(st.k):
+            continue
+        cached = spread_and_cache(keyed_data(data, st, data_cols), st.n_rows)
         view = f"normix_em_{uuid.uuid4().hex[:12]}"
         cached.createOrReplaceTempView(view)
+        writer = TraceWriter(spark, trace, st, T.StructType(key_fields)) if trace else None
         try:
-            _distributed_loop(spark, PassRunner(spark, view, st.lo, st.hi, G), st, dist_gids, slots, max_iter,
-                              TraceWriter(spark, trace, st, group_schema) if trace else None, out_rows, rejects)
+            fits, rejects = _distributed_loop(PassRunner(spark, view, st.lo, st.hi, len(st.k)), st, slots, max_iter, writer)
         finally:
             spark.catalog.dropTempView(view)
             cached.unpersist()
-
-    components = _assemble_components(groups, out_rows, local_result.where(F.col("kind") == KIND_FIT) if local_result is not None else None)
-    rej = _assemble_rejects(groups, rejects, local_result.where(F.col("kind") == KIND_REJECT) if local_result is not None else None)
-    return FitOutput(components, rej)
-
-
-def _key_table(spark: SparkSession, keys: np.ndarray) -> DataFrame:
-    """A one-column table of data keys, broadcast for a semi join (at most ``MAX_GROUPS`` rows)."""
-    return F.broadcast(spark.createDataFrame([(int(k),) for k in keys], "gkey long"))
+        yield (
+            stored(spark.createDataFrame(fits, T.StructType(key_fields + FIT_FIELDS))),
+            stored(spark.createDataFrame(rejects, T.StructType(key_fields + REJECT_FIELDS))),
+        )
 
 
-def _distributed_loop(spark, runner: PassRunner, st: Starts, gids: np.ndarray, slots: int, max_iter: int,
-                      writer, out_rows: list, rejects: list) -> None:
+def _distributed_loop(runner: PassRunner, st: Starts, slots: int, max_iter: int, writer: TraceWriter | None) -> tuple[list, list]:
+    fits: list[tuple] = []
+    rejects: list[tuple] = []
     G = len(st.k)
     means, stds, weights = st.means.copy(), st.stds.copy(), st.weights.copy()
     t = st.t0.copy()
     prev = st.prev_ll.copy()
     present = np.arange(slots)[None, :] < st.k[:, None]
-    idx = np.asarray(gids, dtype=np.int64)
+    idx = np.arange(G, dtype=np.int64)
     while len(idx):
         sums = runner.run(idx, means[idx], stds[idx], weights[idx])
-        empty = sums.n == 0
-        rejects += [(int(i), REASON_NO_ROWS, int(t[i])) for i in idx[empty]]
         L = np.full(G, np.nan)
         L[idx] = sums.L
         if writer is not None:
-            writer.write(idx[~empty], t, means, stds, weights, L)
+            writer.write(idx, t, means, stds, weights, L)
         with np.errstate(invalid="ignore"):
             conv = ~np.isnan(prev[idx]) & (np.abs(sums.L - prev[idx]) <= st.tol[idx])
-        stop = (conv | (t[idx] >= max_iter)) & ~empty
-        for i, c, nr in zip(idx[stop], conv[stop], sums.n[stop]):
+        stop = conv | (t[idx] >= max_iter)
+        for i, c, n in zip(idx[stop], conv[stop], sums.n[stop]):
+            key = _key_tuple(st, int(i))
             for j in range(int(st.k[i])):
-                out_rows.append((int(i), int(t[i]), j, float(means[i, j]), float(stds[i, j]), float(weights[i, j]), float(L[i]), int(nr), bool(c)))
-        go = ~stop & ~empty
+                fits.append((*key, j, float(means[i, j]), float(stds[i, j]), float(weights[i, j]), int(t[i]), int(n), float(st.tol[i]), float(L[i]), bool(c)))
+        go = ~stop
         gi = idx[go]
         part = PassSums(sums.n[go], sums.L[go], sums.A[go], sums.B[go], sums.C[go])
         new_m, new_s, new_w = m_step(means[gi], part)
@@ -477,7 +462,7 @@ def _distributed_loop(spark, runner: PassRunner, st: Starts, gids: np.ndarray, s
             new_s[refine] = np.sqrt(np.maximum(var, 0.0))
         ok = (new_w > 0) & (new_s > 0) & np.isfinite(new_m) & np.isfinite(new_s) & np.isfinite(new_w)
         collapsed = ~np.all(ok | ~present[gi], axis=1)
-        rejects += [(int(i), REASON_COLLAPSED, int(t[i]) + 1) for i in gi[collapsed]]
+        rejects += [(*_key_tuple(st, int(i)), REASON_COLLAPSED, int(t[i]) + 1) for i in gi[collapsed]]
         kept = ~collapsed
         keep = gi[kept]
         means[keep] = np.where(present[keep], new_m[kept], np.nan)
@@ -486,6 +471,7 @@ def _distributed_loop(spark, runner: PassRunner, st: Starts, gids: np.ndarray, s
         prev[keep] = L[keep]
         t[keep] += 1
         idx = keep
+    return fits, rejects
 
 
 def _needs_refining(sums: PassSums, present: np.ndarray) -> np.ndarray:
@@ -499,59 +485,3 @@ def _needs_refining(sums: PassSums, present: np.ndarray) -> np.ndarray:
 
 def _key_tuple(st: Starts, i: int) -> tuple:
     return tuple(_py(v) for v in st.keys.iloc[i].tolist())
-
-
-def _groups_frame(spark, st: Starts, group_schema) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField("gid", T.LongType(), False), T.StructField("_tol", T.DoubleType())] + list(group_schema.fields)
-    )
-    keys = st.keys.astype(object).itertuples(index=False, name=None)
-    rows = [(i, float(tol)) + tuple(_py(v) for v in key) for i, (tol, key) in enumerate(zip(st.tol, keys))]
-    return spark.createDataFrame(rows, schema)
-
-
-_FIT_SCHEMA = T.StructType(
-    [
-        T.StructField("gid", T.LongType()),
-        T.StructField("iteration", T.IntegerType()),
-        T.StructField("component", T.IntegerType()),
-        T.StructField("mean", T.DoubleType()),
-        T.StructField("std", T.DoubleType()),
-        T.StructField("weight", T.DoubleType()),
-        T.StructField("log_likelihood", T.DoubleType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("converged", T.BooleanType()),
-    ]
-)
-
-
-def _assemble_components(groups: DataFrame, rows: list, local: DataFrame | None) -> DataFrame:
-    spark = groups.sparkSession
-    fits = spark.createDataFrame(rows, _FIT_SCHEMA)
-    if local is not None:
-        fits = fits.unionByName(local.select(*[f.name for f in _FIT_SCHEMA.fields]))
-    keys = [c for c in groups.columns if c not in ("gid", "_tol")]
-    return fits.join(F.broadcast(groups), "gid").select(
-        *keys,
-        "component",
-        "mean",
-        "std",
-        "weight",
-        F.col("iteration").alias("n_iter"),
-        "n_rows",
-        F.col("_tol").alias("tol"),
-        "log_likelihood",
-        "converged",
-    )
-
-
-def _assemble_rejects(groups: DataFrame, rows: list, local: DataFrame | None) -> DataFrame:
-    spark = groups.sparkSession
-    schema = T.StructType(
-        [T.StructField("gid", T.LongType()), T.StructField("reason", T.StringType()), T.StructField("iteration", T.IntegerType())]
-    )
-    rej = spark.createDataFrame(rows, schema)
-    if local is not None:
-        rej = rej.unionByName(local.select("gid", "reason", "iteration"))
-    keys = [c for c in groups.columns if c not in ("gid", "_tol")]
-    return rej.join(F.broadcast(groups), "gid").select(*keys, "reason", "iteration")

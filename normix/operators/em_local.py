@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,23 +28,20 @@ HALF_LN_2PI = 0.5 * math.log(2.0 * math.pi)
 
 KIND_FIT = "fit"
 KIND_REJECT = "reject"
-KIND_TRACE = "trace"
-
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("gid", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("iteration", T.IntegerType()),
-        T.StructField("component", T.IntegerType()),
-        T.StructField("mean", T.DoubleType()),
-        T.StructField("std", T.DoubleType()),
-        T.StructField("weight", T.DoubleType()),
-        T.StructField("log_likelihood", T.DoubleType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("converged", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+
+RESULT_FIELDS = [
+    T.StructField("kind", T.StringType()),
+    T.StructField("iteration", T.IntegerType()),
+    T.StructField("component", T.IntegerType()),
+    T.StructField("mean", T.DoubleType()),
+    T.StructField("std", T.DoubleType()),
+    T.StructField("weight", T.DoubleType()),
+    T.StructField("log_likelihood", T.DoubleType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("converged", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("tol", T.DoubleType()),
+]
 
 
 def e_step(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray):
@@ -65,8 +63,8 @@ def e_step(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray):
     return float(np.sum(top) + np.sum(np.log(tot))), g
 
 
-def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int, trace: bool):
-    """EM for one group; yields result tuples without ``gid``."""
+def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int):
+    """EM for one group; yields result tuples without the group columns and ``tol``."""
     m, s, w = (np.asarray(v, float).copy() for v in (m, s, w))
     n = len(x)
     t = int(t0)
@@ -74,9 +72,6 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
     while True:
         L, g = e_step(x, m, s, w)
         A = g.sum(axis=1)
-        if trace:
-            for j in range(k):
-                yield (KIND_TRACE, t, j, m[j], s[j], w[j], L, n, None, None)
         conv = not math.isnan(prev) and abs(L - prev) <= tol
         if conv or t >= max_iter:
             for j in range(k):
@@ -98,41 +93,27 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
         m, s, w, prev, t = new_m, new_s, new_w, L, t + 1
 
 
-def start_schema(slots: int) -> T.StructType:
-    """Schema of the per-group start table co-grouped with the data by ``gkey``."""
-    fields = [
-        T.StructField("gkey", T.LongType(), False),
-        T.StructField("gid", T.LongType(), False),
-        T.StructField("k", T.IntegerType(), False),
-        T.StructField("t0", T.IntegerType(), False),
-        T.StructField("tol", T.DoubleType(), False),
-        T.StructField("prev", T.DoubleType(), True),
-    ]
-    for j in range(slots):
-        fields += [T.StructField(f"{p}{j}", T.DoubleType(), True) for p in ("m", "s", "w")]
-    return T.StructType(fields)
-
-
-def make_group_fitter(slots: int, max_iter: int, trace: bool):
+def make_group_fitter(group_cols: Sequence[str], slots: int, max_iter: int):
     """A co-grouped map function: one data key's rows and the starts that read them.
 
     Each task receives only the starts of the keys it fits, so the start table
-    never travels whole to every worker.
+    never travels whole to a worker or to the driver. Results carry the group
+    columns, then ``RESULT_FIELDS``.
     """
-    cols = [f.name for f in RESULT_SCHEMA.fields]
+    cols = [*group_cols, *(f.name for f in RESULT_FIELDS)]
 
     def fit_key(pdf: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty or starts.empty:
-            return pd.DataFrame([], columns=cols)
-        x = pdf["x"].to_numpy(dtype=float)
-        grids = {p: starts[[f"{p}{j}" for j in range(slots)]].to_numpy(dtype=float) for p in ("m", "s", "w")}
         out = []
-        for i, (gid, k, t0, tol, prev) in enumerate(starts[["gid", "k", "t0", "tol", "prev"]].itertuples(index=False, name=None)):
-            k = int(k)
-            prev = float("nan") if prev is None or pd.isna(prev) else float(prev)
-            m, s, w = grids["m"][i, :k], grids["s"][i, :k], grids["w"][i, :k]
-            for rec in fit_one(x, m, s, w, int(t0), float(tol), prev, max_iter, trace):
-                out.append((int(gid),) + rec)
+        x = pdf["x"].to_numpy(dtype=float)
+        grids = {p: starts[[f"_{p}{j}" for j in range(slots)]].to_numpy(dtype=float) for p in ("m", "s", "w")}
+        settings = starts[["_k", "_t0", "_tol", "_prev"]].itertuples(index=False, name=None)
+        keys = starts[list(group_cols)].itertuples(index=False, name=None)
+        for i, (key, (k, t0, tol, prev)) in enumerate(zip(keys, settings)):
+            if len(x) == 0:
+                break
+            m, s, w = (grids[p][i, : int(k)] for p in ("m", "s", "w"))
+            prev = math.nan if pd.isna(prev) else float(prev)
+            out += [(*key, *rec, float(tol)) for rec in fit_one(x, m, s, w, int(t0), float(tol), prev, max_iter)]
         return pd.DataFrame(out, columns=cols)
 
     return fit_key

@@ -199,18 +199,14 @@ def test_distributed_passes_with_parameter_table_match_brute_force(spark, sf001,
     _assert_matches(out.components.toPandas(), _brute_force_series(sf001))
 
 
-def test_group_bound_stops_before_collecting_too_many_starts(spark, monkeypatch):
+def test_batches_of_large_groups_match_brute_force(spark, sf001, monkeypatch):
     from normix.operators import em
 
-    monkeypatch.setattr(em, "MAX_GROUPS", 1)
-    data = spark.createDataFrame([(g, float(v)) for g in (1, 2) for v in SIX], "g INT, x DOUBLE")
-    start = spark.createDataFrame(
-        [(g, j, m, SIX_STD, 0.5) for g in (1, 2) for j, m in enumerate((1.0, 12.0))],
-        "g INT, component INT, mean DOUBLE, std DOUBLE, weight DOUBLE",
-    )
-    starts = widen(start, ["g"], 2).withColumn("t0", F.lit(0)).withColumn("tol", F.lit(0.1))
-    with pytest.raises(ValueError, match="driver-side model bound"):
-        fit_groups(data, starts, ["g"], ["g"], 2)
+    monkeypatch.setattr(em, "GROUPS_PER_BATCH", 5)
+    m = spark.read.parquet(os.path.join(sf001, "measurements.parquet"))
+    s = spark.read.parquet(os.path.join(sf001, "series.parquet"))
+    out = FT.fit_series(m, s, local_max_rows=100)
+    _assert_matches(out.components.toPandas(), _brute_force_series(sf001))
 
 
 def test_fit_series_odd_rows_match_brute_force(spark, odd):
