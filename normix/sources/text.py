@@ -10,32 +10,37 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from normix.functions.parsing import classify_line
+from normix.session import broadcast_if_small, stored
 
 
 def read_value_files(spark: SparkSession, root: str, pattern: str = "*/*") -> DataFrame:
     """Read ``<root>/<pattern>`` text files into the line table.
 
-    Each file is read whole (one task per file, so a file must fit in a task)
-    to number its lines exactly; many files spread over many tasks. A final
-    LF ends the last line rather than starting an empty one. ``file_name`` is
-    the path below ``root`` and ``dataset`` the folder part of it.
+    Large files are read in splits by several tasks. A line's number is its
+    place in its split plus the lines of the file's earlier splits, taken from
+    a first scan that counts them. ``file_name`` is the path below ``root`` and
+    ``dataset`` the folder part of it. Only LF ends a line.
     """
     base = root.rstrip("/")
-    files = spark.read.text(f"{base}/{pattern}", wholetext=True).select(
-        F.col("_metadata.file_path").alias("_path"), F.col("value").alias("_text")
+    # Ids rise by one from line to line within a split.
+    lines = spark.read.text(f"{base}/{pattern}", lineSep="\n").select(
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
-    lines = F.split(F.col("_text"), "\n", -1)
-    trimmed = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    exploded = files.select("_path", F.posexplode(trimmed).alias("_pos", "line"))
+    splits = stored(lines.groupBy("_path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("_path", "_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
     rel = F.regexp_extract(F.col("_path"), r"^.*?" + re.escape(base.split("://")[-1]) + r"/(.*)$", 1)
-    return exploded.select(
+    return lines.join(broadcast_if_small(before), ["_path", "_split"]).select(
         F.regexp_extract(rel, r"^(.*)/[^/]*$", 1).alias("dataset"),
         rel.alias("file_name"),
-        (F.col("_pos") + 1).cast("long").alias("line_no"),
+        (F.col("_id") + F.col("_shift") + 1).alias("line_no"),
         "line",
     )
 

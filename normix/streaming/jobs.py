@@ -12,24 +12,25 @@ roughly ``received_at`` order. Every job:
 * runs with ``availableNow`` to drain what is there and stop, or with a
   processing-time trigger to keep running.
 
-Deduplication keeps one key per distinct id; on a large feed use the RocksDB
-state store (``spark.sql.streaming.stateStore.providerClass``) so that state
-spills to local disk and is checkpointed incrementally.
+Deduplication keeps one key per distinct id, in a RocksDB state store unless
+the session names another, so that state need not fit in memory.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from normix.functions.mixture import is_finite
 from normix.operators.models import attach_model_in_force, component_slots, published_versions
 from normix.operators.scoring import score_rows
 from normix.plans.scoring import IN_FORCE_COMPONENTS_SQL
-from normix.session import output_dir
+from normix.session import broadcast_if_small, output_dir, write_table
 
 MEASUREMENT_SCHEMA = T.StructType(
     [
@@ -42,20 +43,32 @@ MEASUREMENT_SCHEMA = T.StructType(
     ]
 )
 
-LATE_AFTER = "24 hours"
 LATE_SECONDS = 24 * 3600
-# Event-time slack of the hourly windows: rows within LATE_AFTER of their
-# measurement, plus an hour for feed order that is only roughly by arrival.
-WINDOW_WATERMARK = "25 hours"
+# How far behind the newest arrival seen so far a file may still bring rows. It
+# only decides when a window is called final; a row beyond it still counts.
+ORDER_SLACK_SECONDS = 24 * 3600
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def watched_path(path: str) -> str:
-    """A path a file stream source can watch: a folder or glob as is, and a
-    single file through a glob that matches only that file."""
-    local = path.split("://")[-1]
-    if os.path.isfile(local) and path[-1] not in "]*?":
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    """``path`` as a glob that matches only it: a file stream takes a single file, local or remote, in no other form."""
+    path = path.rstrip("/")
+    return path if path[-1] in "]}*?" else f"{path[:-1]}[{path[-1]}]"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's setting is as before afterwards."""
+    if STATE_STORE in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
 
 
 def measurement_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,15 +79,9 @@ def measurement_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(watched_path(path))
 
 
-def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict, mode: str = "append"):
-    return (
-        df.writeStream.format("parquet")
-        .outputMode(mode)
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+def _start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    with rocksdb_state(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def score_stream(feed: DataFrame, published_models: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ def score_stream(feed: DataFrame, published_models: DataFrame) -> DataFrame:
 def score_measurements_stream(spark, feed_path, published_models, sink, checkpoint, trigger=None):
     """Start the append-only scoring stream; returns the running query."""
     scored = score_stream(measurement_stream(spark, feed_path), published_models)
-    return _start(scored, sink, checkpoint, trigger or {"availableNow": True})
+    return _start(scored.writeStream.format("parquet").option("path", sink), spark, checkpoint, trigger)
 
 
 def profile_stream(feed: DataFrame) -> DataFrame:
@@ -125,13 +132,7 @@ def stream_series_profile(spark, feed_path, sink, checkpoint, trigger=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    return (
-        prof.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return _start(prof.writeStream.outputMode("complete").foreachBatch(write), spark, checkpoint, trigger)
 
 
 def _in_force_scored(rows: DataFrame, published_models: DataFrame):
@@ -147,70 +148,52 @@ def _lateness(rows: DataFrame) -> F.Column:
 def stream_drift_hourly(spark, feed_path, published_models, out, checkpoint, trigger=None):
     """Hourly windows of the mean log density under the model in force.
 
-    Two streams share the feed. On-time rows (at most a day after measurement)
-    feed a windowed aggregation with an event-time watermark on
-    ``measured_at``. Each micro-batch writes the windows it changed to its own
-    ``batch_id`` partition (overwritten if the batch is replayed); a window's
-    state, and the deduplication state of its rows, is dropped once the
-    watermark passes it, after which the window can no longer change. Rows
-    more than a day late are not scored; they are appended as they come to a
-    late-row table and counted per window when the result is read
-    (:func:`read_drift_hourly`).
+    Each micro-batch writes, per series and window, the counts and sums of its
+    own rows to its ``batch_id`` partition (overwritten if the batch is
+    replayed); :func:`read_drift_hourly` adds them up. So a row counts however
+    late its file comes. Rows received more than a day after their measurement
+    are counted but not scored.
     """
     feed = measurement_stream(spark, feed_path)
-    base = feed.where(F.col("value").isNotNull() & is_finite(F.col("value")))
-    trig = trigger or {"availableNow": True}
-
-    on_time = base.where(~_lateness(base)).withWatermark("measured_at", WINDOW_WATERMARK).dropDuplicates(
-        ["measurement_id", "measured_at"]
-    )
-    s = _in_force_scored(on_time.select("measurement_id", "series_id", "value", "measured_at"), published_models)
-    windows = s.df.groupBy("series_id", F.window("measured_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(s.log_density()).alias("sum_log_density")
-    ).select("series_id", F.col("w.start").alias("window_start"), "n_rows", "sum_log_density")
+    rows = feed.where(F.col("value").isNotNull() & is_finite(F.col("value"))).dropDuplicates(["measurement_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/on_time/batch_id={batch_id}")
-
-    q1 = (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{checkpoint}/on_time")
-        .trigger(**trig)
-        .start()
-    )
+        s = _in_force_scored(batch.withColumn("late", _lateness(batch)), published_models)
+        on_time = ~F.col("late")
+        windows = s.df.groupBy("series_id", F.window("measured_at", "1 hour").start.alias("window_start")).agg(
+            F.count(F.when(on_time, True)).alias("n_rows"),
+            F.count(F.when(F.col("late"), True)).alias("n_late"),
+            F.sum(F.when(on_time, s.log_density())).alias("sum_log_density"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        windows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    late = base.where(_lateness(base))
-    late_scored = _in_force_scored(late.select("measurement_id", "series_id", "value", "measured_at"), published_models)
-    late_rows = late_scored.df.select(
-        "measurement_id", "series_id", F.window("measured_at", "1 hour").start.alias("window_start")
-    )
-    q2 = _start(late_rows, f"{out}/late", f"{checkpoint}/late", trig)
-    return [q1, q2]
-
-
-def read_drift_hourly(spark: SparkSession, out: str) -> DataFrame:
-    """The hourly drift table: each window's latest state joined with its late-row count."""
-    written = spark.read.schema(
-        "series_id BIGINT, window_start TIMESTAMP, n_rows BIGINT, sum_log_density DOUBLE, batch_id BIGINT"
-    ).parquet(f"{out}/on_time")
-    newest = Window.partitionBy("series_id", "window_start").orderBy(F.col("batch_id").desc())
-    on_time = written.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
-    late = (
-        spark.read.schema("measurement_id BIGINT, series_id BIGINT, window_start TIMESTAMP")
-        .parquet(f"{out}/late")
-        .dropDuplicates(["measurement_id"])
-        .groupBy("series_id", "window_start")
-        .agg(F.count(F.lit(1)).alias("n_late"))
+    return _start(rows.writeStream.foreachBatch(write), spark, checkpoint, trigger)
+
+
+def read_drift_hourly(spark: SparkSession, out: str, order_slack_seconds: int = ORDER_SLACK_SECONDS) -> DataFrame:
+    """The hourly drift table so far, open windows included.
+
+    ``is_final`` marks windows whose score no on-time row can still change:
+    the newest arrival is more than a day, and the slack for files out of
+    order, past their end. Their late rows are still counted.
+    """
+    parts = spark.read.schema(
+        "series_id BIGINT, window_start TIMESTAMP, n_rows BIGINT, n_late BIGINT, sum_log_density DOUBLE, last_received_at TIMESTAMP"
+    ).parquet(out)
+    newest = parts.agg(F.max("last_received_at").alias("newest"))
+    windows = parts.groupBy("series_id", "window_start").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"), F.sum("sum_log_density").alias("total")
     )
-    joined = on_time.join(late, ["series_id", "window_start"], "full")
-    n = F.coalesce(F.col("n_rows"), F.lit(0))
-    return joined.select(
+    closed_after = 3600 + LATE_SECONDS + order_slack_seconds
+    age = F.unix_micros("newest") - F.unix_micros("window_start")
+    return windows.join(F.broadcast(newest)).select(  # newest is one row
         "series_id",
         "window_start",
-        n.alias("n_rows"),
-        F.coalesce(F.col("n_late"), F.lit(0)).alias("n_late"),
-        F.when(n > 0, F.col("sum_log_density") / n).alias("mean_log_density"),
+        "n_rows",
+        "n_late",
+        F.when(F.col("n_rows") > 0, F.col("total") / F.col("n_rows")).alias("mean_log_density"),
+        (age >= F.lit(closed_after * 1_000_000)).alias("is_final"),
     )
 
 
@@ -231,8 +214,6 @@ def score_current_model_stream(spark, feed_path, models_path, sink, checkpoint,
         current = models.join(newest, ["series_id", "version"])
         slots = component_slots(current)
         versions = published_versions(current, slots).drop("valid_from", "valid_to")
-        from normix.session import broadcast_if_small
-
         paired = batch.join(broadcast_if_small(versions), "series_id")
         s = score_rows(paired, slots)
         scored = s.df.select(
@@ -246,12 +227,7 @@ def score_current_model_stream(spark, feed_path, models_path, sink, checkpoint,
         )
         scored.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    return (
-        rows.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return _start(rows.writeStream.foreachBatch(write), spark, checkpoint, trigger)
 
 
 def _tables(tables_dir: str):
@@ -278,9 +254,8 @@ def run_stream_series_profile(spark: SparkSession, tables_dir: str, out_dir: str
 def run_stream_drift_hourly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     feed, models = _tables(tables_dir)
     folder = output_dir(spark, "stream_drift_hourly", out_dir)
-    for q in stream_drift_hourly(spark, feed, spark.read.parquet(models), f"{folder}/out", f"{folder}/_checkpoint"):
-        q.awaitTermination()
-    return read_drift_hourly(spark, f"{folder}/out")
+    stream_drift_hourly(spark, feed, spark.read.parquet(models), f"{folder}/parts", f"{folder}/_checkpoint").awaitTermination()
+    return write_table(read_drift_hourly(spark, f"{folder}/parts"), f"{folder}/hourly").drop("is_final")
 
 
 def run_stream_score_current_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,11 +7,13 @@ so re-deliveries that span the restart must still be dropped.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from normix.streaming import jobs as J
 
@@ -73,17 +75,18 @@ def test_profile_stream_restart(spark, scratch, tables_dir, request):
     assert_same_rows(result, tables_dir, J.STREAM_SERIES_PROFILE_SQL, ["series_id"], rel=1e-9, abs_=1e-12)
 
 
-def test_drift_stream_restart(spark, scratch, tables_dir, request):
+def test_drift_stream_counts_every_row_of_files_out_of_order(spark, scratch, tables_dir, request):
     base = os.path.join(scratch, f"drift-{request.node.callspec.id}")
     publish = _feed(tables_dir, f"{base}/feed")
     models = spark.read.parquet(os.path.join(tables_dir, "published_models.parquet"))
-
-    def start():
-        return J.stream_drift_hourly(spark, f"{base}/feed", models, f"{base}/out", f"{base}/cp")
-
-    _two_runs(start, publish)
-    result = J.read_drift_hourly(spark, f"{base}/out")
-    assert_same_rows(result, tables_dir, J.STREAM_DRIFT_HOURLY_SQL, ["series_id", "window_start"], rel=1e-9, abs_=1e-12)
+    for parts in ([N_FILES - 1, 1], [0, *range(2, N_FILES - 1)]):
+        publish(parts)
+        J.stream_drift_hourly(spark, f"{base}/feed", models, f"{base}/out", f"{base}/cp").awaitTermination()
+    result = J.read_drift_hourly(spark, f"{base}/out", order_slack_seconds=30 * 86400)
+    assert_same_rows(result.drop("is_final"), tables_dir, J.STREAM_DRIFT_HOURLY_SQL, ["series_id", "window_start"], rel=1e-9, abs_=1e-12)
+    newest = spark.read.parquet(f"{base}/out").agg(F.max("last_received_at")).first()[0]
+    marks = {(r.window_start + dt.timedelta(days=31, hours=1) <= newest, r.is_final) for r in result.collect()}
+    assert marks == {(True, True), (False, False)}
 
 
 def test_current_model_stream_uses_newest_version(spark, scratch, sf01):
