@@ -340,3 +340,34 @@ def test_sample_thins_every_series_alike(spark):
     m = _measurements(spark, [float(v) for v in range(4000)])
     kept = FT.sample_fraction(m.unionByName(m), 0.25)
     assert 850 < kept.count() < 1150 and kept.select("measurement_id").distinct().count() == kept.count()
+
+
+def _assert_fit(rows, values, ids, k):
+    x = np.asarray(values)
+    want = bf.fit(x, bf.first_distinct(x, [bf.md5_key(0, i) for i in ids], k), [x.std()] * k, [1.0 / k] * k, 0.1)
+    got = sorted(rows, key=lambda r: r.component)
+    assert [r.n_iter for r in got] == [want["n_iter"]] * k
+    np.testing.assert_allclose([r["mean"] for r in got], want["means"], rtol=1e-7)
+    np.testing.assert_allclose([r["std"] for r in got], want["stds"], rtol=1e-7)
+
+
+def test_all_values_are_one_fit_and_the_rest_is_quarantined(spark, scratch):
+    rng = np.random.default_rng(3)
+    values = [float(v) for v in np.concatenate([rng.normal(m, 2.0, 80) for m in (10, 30, 60, 90)])]
+    m = _measurements(spark, [*values, float("nan"), float("inf"), None])
+    m.unionByName(m.limit(5)).write.parquet(f"{scratch}/all/measurements.parquet")
+    report = FT.run_fit_all_values(spark, f"{scratch}/all", f"{scratch}/all-out").collect()
+    _assert_fit(report, values, range(1, len(values) + 1), 4)
+    bad = spark.read.parquet(f"{scratch}/all-out/quarantine").collect()
+    assert {(r.measurement_id, r.reason) for r in bad} == {(321, "not_finite"), (322, "not_finite")} and len(bad) == 2
+
+
+def test_monthly_fits_use_the_rows_of_their_month(spark):
+    rng = np.random.default_rng(4)
+    values = [float(v) for v in np.concatenate([rng.normal(m, 1.0, 50) for m in (5, 20, 105, 120)])]
+    later = F.when(F.col("measurement_id") > 100, F.expr("measured_at + INTERVAL 40 DAYS")).otherwise(F.col("measured_at"))
+    m = _measurements(spark, values).withColumn("measured_at", later)
+    rows = FT.fit_series_monthly(m, _series(spark, 2)).components.collect()
+    first, second = sorted({r.month for r in rows})
+    _assert_fit([r for r in rows if r.month == first], values[:100], range(1, 101), 2)
+    _assert_fit([r for r in rows if r.month == second], values[100:], range(101, 201), 2)
