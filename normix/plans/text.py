@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from normix.functions.mixture import floor3
 from normix.functions.parsing import STATUS_BLANK, STATUS_MALFORMED, STATUS_NON_FINITE, STATUS_OK
 from normix.operators.em import FitOutput
+from normix.operators.models import component_slots, widen
+from normix.operators.scoring import score_rows
 from normix.plans.fitting import fit_seeded, label_under_fit
-from normix.session import broadcast_if_small, output_dir, write_table
+from normix.session import broadcast_if_small, output_dir, stored, write_table
 from normix.sources.tables import load
 from normix.sources.text import parse_lines
 
@@ -62,6 +64,17 @@ def profile_text_folders(value_lines: DataFrame) -> DataFrame:
     )
 
 
+def failed_folders(parsed: DataFrame) -> DataFrame:
+    """Folders with a line that is not a finite number: the first such line, and how many there are."""
+    bad = parsed.where(F.col("status") != STATUS_OK)
+    failed = bad.groupBy("dataset").agg(F.min(F.struct("file_name", "line_no")).alias("_first"), F.count(F.lit(1)).alias("n_bad"))
+    return stored(
+        failed.select(
+            "dataset", F.lit(REASON_BAD_LINE).alias("reason"), F.col("_first.file_name").alias("file_name"), F.col("_first.line_no").alias("line_no"), "n_bad"
+        )
+    )
+
+
 def folder_fits(value_lines: DataFrame, **kw) -> tuple[FitOutput, DataFrame, DataFrame]:
     """Fit every folder whose lines are all valid.
 
@@ -69,11 +82,7 @@ def folder_fits(value_lines: DataFrame, **kw) -> tuple[FitOutput, DataFrame, Dat
     and the parsed lines of the fitted candidates.
     """
     parsed = parse_lines(value_lines)
-    bad = parsed.where(F.col("status") != STATUS_OK)
-    failed = bad.groupBy("dataset").agg(F.min(F.struct("file_name", "line_no")).alias("_first"), F.count(F.lit(1)).alias("n_bad"))
-    failed = failed.select(
-        "dataset", F.lit(REASON_BAD_LINE).alias("reason"), F.col("_first.file_name").alias("file_name"), F.col("_first.line_no").alias("line_no"), "n_bad"
-    ).checkpoint()  # a row per failed folder, read by the join and by the report
+    failed = failed_folders(parsed)
     good = parsed.join(broadcast_if_small(failed.select("dataset")), "dataset", "left_anti")
     values = good.select(
         "dataset", "file_name", "line_no", F.col("x").alias("value"), F.lit(FOLDER_K).alias("k_req"), F.lit(FOLDER_TOL).alias("tol")
@@ -98,6 +107,22 @@ def floored_report(components: DataFrame) -> DataFrame:
     )
 
 
+def score_text_folders(value_lines: DataFrame, folder_requests: DataFrame, folder_models: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Label every value of the requested folders under the published fit that each request names.
+
+    Returns the labelled lines, the folders that fail because of a line that is
+    not a finite number, and the requests whose fit is not published.
+    """
+    slots = component_slots(folder_models)
+    asked = stored(folder_requests.select("dataset", "model_id").join(widen(folder_models, ["model_id"], slots), "model_id", "left"))
+    parsed = parse_lines(value_lines.join(broadcast_if_small(asked.select("dataset")), "dataset", "left_semi"))
+    failed = failed_folders(parsed)
+    good = parsed.join(broadcast_if_small(failed.select("dataset")), "dataset", "left_anti")
+    s = score_rows(good.join(broadcast_if_small(asked.where("k IS NOT NULL")), "dataset"), slots, x="x")
+    labelled = s.df.select("file_name", "line_no", "dataset", "model_id", "x", s.label().alias("label"), s.log_density().alias("log_density"))
+    return labelled, failed, asked.where("k IS NULL").select("dataset", "model_id")
+
+
 def run_read_values(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every line; write the lines that are not ok to a quarantine table."""
     (lines,) = load(spark, tables_dir, "value_lines")
@@ -135,6 +160,15 @@ def run_classify_text_folders(spark: SparkSession, tables_dir: str, out_dir: str
     )
 
 
+def run_score_text_folders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the requested folders; write failed folders, requests without a fit and the labelled lines."""
+    folder = output_dir(spark, "score_text_folders", out_dir)
+    labelled, failed, missing = score_text_folders(*load(spark, tables_dir, "value_lines", "folder_requests", "folder_models"))
+    write_table(failed, f"{folder}/failed_folders")
+    write_table(missing, f"{folder}/missing_fits")
+    return write_table(labelled, f"{folder}/labelled")
+
+
 # Expected-result SQL (DuckDB) for the line parse: trim U+0000..U+0020, then classify.
 PARSED_LINES_SQL = r"""
 WITH l AS (
@@ -176,3 +210,18 @@ SELECT dataset, count(DISTINCT file_name) AS n_files, count(*) AS n_lines,
          AND count(DISTINCT CASE WHEN x = 0 THEN 0.0 ELSE x END) FILTER (WHERE status = 'ok') >= 4 AS fit_ready
 FROM p GROUP BY dataset
 """
+
+SCORE_TEXT_FOLDERS_SQL = PARSED_LINES_SQL + """,
+bad AS (SELECT DISTINCT dataset FROM p WHERE status <> 'ok'),
+lt AS (
+  SELECT p.file_name, p.line_no, p.dataset, q.model_id, p.x, m.component,
+         ln(m.weight) - ln(m.std) - 0.5 * ln(2 * pi()) - 0.5 * pow((p.x - m.mean) / m.std, 2) AS l
+  FROM p JOIN folder_requests q USING (dataset) JOIN folder_models m USING (model_id)
+  WHERE p.dataset NOT IN (SELECT dataset FROM bad)
+),
+t AS (SELECT file_name, line_no, max(l) AS top FROM lt GROUP BY ALL)
+SELECT file_name, line_no, any_value(dataset) AS dataset, any_value(model_id) AS model_id, any_value(x) AS x,
+       CAST(min(component) FILTER (WHERE l = top) AS INTEGER) AS label,
+       any_value(top) + ln(sum(exp(l - top))) AS log_density
+FROM lt JOIN t USING (file_name, line_no) GROUP BY file_name, line_no
+"""

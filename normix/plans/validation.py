@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from normix.functions.mixture import is_finite
 from normix.operators.paramsets import STATUS_OK, check_sets
 from normix.session import broadcast_if_small, output_dir, write_table
-from normix.sources.tables import load
+from normix.sources.tables import load, non_null_values
 
+# What a series without settings of its own is fitted with.
+DEFAULT_K = 4
+DEFAULT_TOL = 0.1
 REASON_DUPLICATE = "duplicate"
 REASON_UNKNOWN_SERIES = "unknown_series"
 REASON_NULL = "null_value"
@@ -75,13 +78,41 @@ def validate_param_sets(start_params: DataFrame, published_models: DataFrame) ->
     return starts.unionByName(published).select("source", "series_id", "set_id", "k", "weight_sum", "status")
 
 
+def validate_fit_settings(series: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Whether each series' ``k``, ``tol`` and values allow a fit, and the first reason why not."""
+    x = F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value"))
+    finite = is_finite(F.col("value"))
+    profile = non_null_values(measurements, columns=("series_id", "value")).groupBy("series_id").agg(
+        F.count(F.when(finite, True)).alias("n_values"), F.count(F.when(~finite, True)).alias("_bad"), F.count_distinct(F.when(finite, x)).alias("n_distinct")
+    )
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)
+    settings = series.select("series_id", F.coalesce("k", F.lit(DEFAULT_K)).alias("k"), F.coalesce("tol", F.lit(DEFAULT_TOL)).alias("tol"))
+    rows = settings.join(profile, "series_id", "left").select("series_id", "k", "tol", count("n_values"), count("n_distinct"), count("_bad"))
+    status = (
+        F.when(F.col("k") < 1, "bad_k")
+        .when((F.col("tol") < 0) | F.isnan("tol"), "bad_tol")
+        .when(F.col("_bad") > 0, REASON_NOT_FINITE)
+        .when(F.col("n_distinct") < F.col("k"), "too_few_values")
+        .when(F.col("n_distinct") == 1, "constant")
+        .otherwise(STATUS_OK)
+    )
+    return rows.withColumn("status", status).drop("_bad")
+
+
 def run_validate_measurements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the feed: write clean rows and quarantined rows (with reasons) as two tables."""
+    """Split the feed: the table ``checked`` keeps rows whose ``outcome`` is clean apart from those in quarantine."""
     m, s = load(spark, tables_dir, "measurements", "series")
-    folder = output_dir(spark, "validate_measurements", out_dir)
-    checked = write_table(validate_measurements(m, s), f"{folder}/checked")
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{folder}/clean")
-    write_table(checked.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    path = f"{output_dir(spark, 'validate_measurements', out_dir)}/checked"
+    checked = validate_measurements(m, s).withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    checked.write.partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).drop("outcome")
+
+
+def run_validate_fit_settings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every series' settings and write those that can't be fitted to a rejects table."""
+    folder = output_dir(spark, "validate_fit_settings", out_dir)
+    checked = write_table(validate_fit_settings(*load(spark, tables_dir, "series", "measurements")), f"{folder}/checked")
+    write_table(checked.where(F.col("status") != STATUS_OK), f"{folder}/rejects")
     return checked
 
 
@@ -135,3 +166,21 @@ SELECT source, series_id, set_id, CAST(k AS INTEGER) AS k, weight_sum,
             ELSE 'ok' END AS status
 FROM agg
 """
+
+VALIDATE_FIT_SETTINGS_SQL = """
+WITH m AS (SELECT DISTINCT measurement_id, series_id, value FROM measurements WHERE value IS NOT NULL),
+p AS (
+  SELECT series_id, count(*) FILTER (WHERE isfinite(value)) AS n_values, count(*) FILTER (WHERE NOT isfinite(value)) AS n_bad,
+         count(DISTINCT CASE WHEN value = 0 THEN 0.0 ELSE value END) FILTER (WHERE isfinite(value)) AS n_distinct
+  FROM m GROUP BY series_id
+),
+s AS (
+  SELECT series_id, coalesce(k, 4) AS k, coalesce(tol, 0.1) AS tol, coalesce(n_values, 0) AS n_values,
+         coalesce(n_distinct, 0) AS n_distinct, coalesce(n_bad, 0) AS n_bad
+  FROM series LEFT JOIN p USING (series_id)
+)
+SELECT series_id, k, tol, n_values, n_distinct,
+       CASE WHEN k < 1 THEN 'bad_k' WHEN tol < 0 OR isnan(tol) THEN 'bad_tol' WHEN n_bad > 0 THEN 'not_finite'
+            WHEN n_distinct < k THEN 'too_few_values' WHEN n_distinct = 1 THEN 'constant' ELSE 'ok' END AS status
+FROM s
+"""

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("measurements", "series", "start_params", "published_models", "value_lines", "density_rows", "gamma_rows")
+TABLES = ("measurements", "series", "start_params", "published_models", "value_lines", "folder_requests", "folder_models", "density_rows", "gamma_rows")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

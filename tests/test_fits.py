@@ -20,6 +20,8 @@ from normix.plans import fitting as FT
 from normix.plans.columns import fit_column
 from normix.plans.scoring import classify_measurements, component_densities, responsibilities
 
+from small_tables import measurement_rows, series_row
+
 PATHS = {"in_task": 1_000_000, "distributed": 0}
 
 # Six points in two tight clusters; the start and every iterate below were
@@ -67,7 +69,7 @@ def test_iteration_cap_reports_unconverged(spark, path):
 
 def test_far_outlier_scores_stay_finite(spark):
     m, models = _scoring_fixture(spark)
-    far = _measurements(spark, [1000.0])
+    far = measurement_rows(spark, [1000.0])
     resp = responsibilities(far, models).collect()[0].responsibilities
     assert sum(resp) == pytest.approx(1.0) and all(0.0 <= g <= 1.0 for g in resp)
     from normix.plans.scoring import log_likelihood_under_model
@@ -87,34 +89,19 @@ def test_collapse_onto_one_value_is_rejected(spark):
         assert [r.reason for r in out.rejects.collect()] == ["collapsed_component"]
 
 
-def _measurements(spark, values, series_id=7):
-    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    rows = [
-        (i + 1, series_id, v, t0 + dt.timedelta(minutes=i), t0 + dt.timedelta(minutes=i + 1), "gw")
-        for i, v in enumerate(values)
-    ]
-    return spark.createDataFrame(
-        rows, "measurement_id BIGINT, series_id BIGINT, value DOUBLE, measured_at TIMESTAMP, received_at TIMESTAMP, source STRING"
-    )
-
-
-def _series(spark, k, tol=0.1, series_id=7):
-    return spark.createDataFrame([(series_id, k, tol)], "series_id BIGINT, k INT, tol DOUBLE")
-
-
 def test_seeded_start_skips_repeated_values(spark):
-    start = FT.init_params(_measurements(spark, [1.0, 1.0, 1.0, 1.0, 2.0]), _series(spark, 2)).collect()
+    start = FT.init_params(measurement_rows(spark, [1.0, 1.0, 1.0, 1.0, 2.0]), series_row(spark, 2)).collect()
     assert sorted(r.mean for r in start) == [1.0, 2.0]
 
 
 def test_non_finite_null_and_constant_series(spark):
-    m = _measurements(spark, SIX + [float("nan")])
-    out = FT.fit_series(m, _series(spark, 2))
+    m = measurement_rows(spark, SIX + [float("nan")])
+    out = FT.fit_series(m, series_row(spark, 2))
     assert out.components.count() == 0
     assert [r.reason for r in out.rejects.collect()] == ["non_finite_value"]
-    with_null = FT.fit_series(_measurements(spark, SIX + [None]), _series(spark, 2)).components.collect()
+    with_null = FT.fit_series(measurement_rows(spark, SIX + [None]), series_row(spark, 2)).components.collect()
     assert {r.n_rows for r in with_null} == {6}
-    const = FT.fit_series(_measurements(spark, [5.0, 5.0, 5.0]), _series(spark, 1))
+    const = FT.fit_series(measurement_rows(spark, [5.0, 5.0, 5.0]), series_row(spark, 1))
     assert const.components.count() == 0
 
 
@@ -273,7 +260,7 @@ def _scoring_fixture(spark):
         ],
         "model_id BIGINT, series_id BIGINT, version INT, valid_from TIMESTAMP, component INT, mean DOUBLE, std DOUBLE, weight DOUBLE",
     )
-    return _measurements(spark, [4.0, 5.0, 6.0, 7.0]), models
+    return measurement_rows(spark, [4.0, 5.0, 6.0, 7.0]), models
 
 
 def test_three_component_scores(spark):
@@ -285,7 +272,7 @@ def test_three_component_scores(spark):
     resp = {r.measurement_id: r.responsibilities for r in responsibilities(m, models).collect()}
     np.testing.assert_allclose(resp[2], [0.122181991530, 0.125123950579, 0.752694057891], atol=1e-9)
     np.testing.assert_allclose(resp[4], [0.449823202642, 0.412211552703, 0.137965244655], atol=1e-9)
-    labels = {r.measurement_id: r.label for r in classify_measurements(m, models).collect()}
+    labels = {r.measurement_id: r.label for r in classifymeasurement_rows(m, models).collect()}
     assert labels == {1: 2, 2: 2, 3: 2, 4: 0}
 
 
@@ -337,7 +324,7 @@ def test_fit_column_rejects_bad_settings(spark, bad):
 
 
 def test_sample_thins_every_series_alike(spark):
-    m = _measurements(spark, [float(v) for v in range(4000)])
+    m = measurement_rows(spark, [float(v) for v in range(4000)])
     kept = FT.sample_fraction(m.unionByName(m), 0.25)
     assert 850 < kept.count() < 1150 and kept.select("measurement_id").distinct().count() == kept.count()
 
@@ -354,7 +341,7 @@ def _assert_fit(rows, values, ids, k):
 def test_all_values_are_one_fit_and_the_rest_is_quarantined(spark, scratch):
     rng = np.random.default_rng(3)
     values = [float(v) for v in np.concatenate([rng.normal(m, 2.0, 80) for m in (10, 30, 60, 90)])]
-    m = _measurements(spark, [*values, float("nan"), float("inf"), None])
+    m = measurement_rows(spark, [*values, float("nan"), float("inf"), None])
     m.unionByName(m.limit(5)).write.parquet(f"{scratch}/all/measurements.parquet")
     report = FT.run_fit_all_values(spark, f"{scratch}/all", f"{scratch}/all-out").collect()
     _assert_fit(report, values, range(1, len(values) + 1), 4)
@@ -366,8 +353,8 @@ def test_monthly_fits_use_the_rows_of_their_month(spark):
     rng = np.random.default_rng(4)
     values = [float(v) for v in np.concatenate([rng.normal(m, 1.0, 50) for m in (5, 20, 105, 120)])]
     later = F.when(F.col("measurement_id") > 100, F.expr("measured_at + INTERVAL 40 DAYS")).otherwise(F.col("measured_at"))
-    m = _measurements(spark, values).withColumn("measured_at", later)
-    rows = FT.fit_series_monthly(m, _series(spark, 2)).components.collect()
+    m = measurement_rows(spark, values).withColumn("measured_at", later)
+    rows = FT.fit_series_monthly(m, series_row(spark, 2)).components.collect()
     first, second = sorted({r.month for r in rows})
     _assert_fit([r for r in rows if r.month == first], values[:100], range(1, 101), 2)
     _assert_fit([r for r in rows if r.month == second], values[100:], range(101, 201), 2)
