@@ -41,6 +41,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,9 +56,6 @@ MAX_ITER = 1000
 GROUPS_PER_BATCH = 100_000
 # A group with more rows than this is spread over tasks; see fit_groups.
 LOCAL_MAX_ROWS = 1_000_000
-# Up to this many model values a pass carries the model as constants in the
-# plan; beyond it, as a broadcast parameter table joined on the data key.
-INLINE_MAX_VALUES = 200_000
 # Cached rows per task for the passes (16 bytes each).
 ROWS_PER_PARTITION = 2_000_000
 # A one-pass variance that keeps less than this fraction of the squared mean
@@ -90,15 +88,6 @@ class FitOutput:
     rejects: DataFrame  # group keys, reason, iteration
 
 
-def _lit_array(values: np.ndarray) -> str:
-    items = [repr(float(v)) + "D" if np.isfinite(v) else "CAST(NULL AS DOUBLE)" for v in values]
-    return "array(" + ", ".join(items) + ")"
-
-
-def _long_array(values: np.ndarray) -> str:
-    return "array(" + ", ".join(f"{int(v)}L" for v in values) + ")"
-
-
 def pass_sql(source: str, slots: int) -> str:
     """SQL of one pass over ``source``, which yields ``gid``, ``x``, ``pm{j}, pr{j}, pc{j}, pq{j}``.
 
@@ -129,13 +118,11 @@ def pass_sql(source: str, slots: int) -> str:
 class PassRunner:
     """Runs passes over one cached, keyed data set.
 
-    Groups ``lo[gkey] .. hi[gkey]`` read the rows of data key ``gkey``: one
-    group per key, or several when several starts share the data.
+    Group ``i`` reads the rows of data key ``gkey[i]``; several starts may share a key.
     """
 
-    def __init__(self, spark: SparkSession, view: str, lo: np.ndarray, hi: np.ndarray, n_groups: int):
-        self.spark, self.view, self.lo, self.hi, self.n_groups = spark, view, lo, hi, n_groups
-        self.one_to_one = bool(np.all(lo == hi))
+    def __init__(self, spark: SparkSession, view: str, gkey: np.ndarray):
+        self.spark, self.view, self.gkey = spark, view, gkey
 
     def run(self, gid: np.ndarray, means: np.ndarray, stds: np.ndarray, weights: np.ndarray, centres=None) -> PassSums:
         G, slots = means.shape
@@ -145,11 +132,7 @@ class PassRunner:
             c = np.log(weights) - np.log(stds) - HALF_LN_2PI
         bad = ~(np.isfinite(means) & np.isfinite(r) & np.isfinite(c) & np.isfinite(q))
         means, r, c, q = (np.where(bad, np.nan, v) for v in (means, r, c, q))
-        if self.n_groups * slots * 4 <= INLINE_MAX_VALUES:
-            source = self._inline_source(gid, means, r, c, q)
-        else:
-            source = self._table_source(gid, means, r, c, q)
-        out = self.spark.sql(pass_sql(source, slots)).collect()
+        out = self.spark.sql(pass_sql(self._source(gid, means, r, c, q), slots)).collect()
         pos = {int(g): i for i, g in enumerate(gid)}
         n = np.zeros(G, dtype=np.int64)
         L = np.full(G, np.nan)
@@ -164,42 +147,20 @@ class PassRunner:
                     arr[i, j] = np.nan if v is None else v
         return PassSums(n, L, A, B, C)
 
-    def _inline_source(self, gid, means, r, c, q) -> str:
-        slots = means.shape[1]
-        full = {p: np.full((self.n_groups, slots), np.nan) for p in PARAM_PREFIXES}
-        full["pm"][gid], full["pr"][gid], full["pc"][gid], full["pq"][gid] = means, r, c, q
-        params = ", ".join(
-            f"element_at({_lit_array(full[p][:, j])}, CAST(gid AS INT) + 1) AS {p}{j}" for j in range(slots) for p in PARAM_PREFIXES
-        )
-        if self.one_to_one:
-            fan = f"SELECT gkey AS gid, x FROM {self.view}"
-        else:
-            fan = (
-                f"SELECT explode(sequence(element_at({_long_array(self.lo)}, CAST(gkey AS INT) + 1), "
-                f"element_at({_long_array(self.hi)}, CAST(gkey AS INT) + 1))) AS gid, x FROM {self.view}"
-            )
-        active = ", ".join(f"{int(g)}L" for g in gid)
-        return f"SELECT gid, x, {params} FROM ({fan}) f WHERE gid IN ({active})"
-
-    def _table_source(self, gid, means, r, c, q) -> str:
-        slots = means.shape[1]
-        gkey = np.repeat(np.arange(len(self.lo)), self.hi - self.lo + 1)
-        rows = []
-        for i, g in enumerate(gid):
-            row = [int(gkey[g]), int(g)]
-            for j in range(slots):
-                row += [None if not np.isfinite(v[i, j]) else float(v[i, j]) for v in (means, r, c, q)]
-            rows.append(tuple(row))
-        fields = [T.StructField("pkey", T.LongType(), False), T.StructField("gid", T.LongType(), False)]
-        for j in range(slots):
-            fields += [T.StructField(f"{p}{j}", T.DoubleType(), True) for p in PARAM_PREFIXES]
-        pview = f"{self.view}_params"
-        params = self.spark.createDataFrame(rows, T.StructType(fields))
-        if len(rows) <= BROADCAST_MAX_ROWS:
-            params = F.broadcast(params)
-        params.createOrReplaceTempView(pview)
-        cols = ", ".join(f"p.{p}{j}" for j in range(slots) for p in PARAM_PREFIXES)
-        return f"SELECT p.gid, t.x, {cols} FROM {self.view} t JOIN {pview} p ON t.gkey = p.pkey"
+    def _source(self, gid, *params: np.ndarray) -> str:
+        """The rows of the groups ``gid`` with their parameters, from a small table.
+
+        Parameters in the text of the query would have Spark compile every pass anew.
+        """
+        slots = params[0].shape[1]
+        columns = {"pkey": self.gkey[gid], "gid": gid}
+        columns |= {f"{p}{j}": pa.array(v[:, j], from_pandas=True) for j in range(slots) for p, v in zip(PARAM_PREFIXES, params)}
+        table = self.spark.createDataFrame(pa.table(columns))
+        if len(gid) <= BROADCAST_MAX_ROWS:
+            table = F.broadcast(table)
+        table.createOrReplaceTempView(f"{self.view}_params")
+        names = ", ".join(f"p.{p}{j}" for j in range(slots) for p in PARAM_PREFIXES)
+        return f"SELECT p.gid, t.x, {names} FROM {self.view} t JOIN {self.view}_params p ON t.gkey = p.pkey"
 
 
 def m_step(means: np.ndarray, sums: PassSums) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -417,9 +378,10 @@ def _fit_in_passes(data, starts, n_groups, group_cols, data_cols, slots, max_ite
         cached.createOrReplaceTempView(view)
         writer = TraceWriter(spark, trace, st, T.StructType(key_fields)) if trace else None
         try:
-            fits, rejects = _distributed_loop(PassRunner(spark, view, st.lo, st.hi, len(st.k)), st, slots, max_iter, writer)
+            fits, rejects = _distributed_loop(PassRunner(spark, view, st.gkey), st, slots, max_iter, writer)
         finally:
             spark.catalog.dropTempView(view)
+            spark.catalog.dropTempView(f"{view}_params")
             cached.unpersist()
         yield (
             stored(spark.createDataFrame(fits, T.StructType(key_fields + FIT_FIELDS))),

@@ -175,17 +175,6 @@ def test_best_of_starts_matches_brute_force(spark, sf001, path):
     _assert_matches(got.drop(columns="seed"), chosen)
 
 
-def test_distributed_passes_with_parameter_table_match_brute_force(spark, sf001, monkeypatch):
-    # Models too large for literals travel as a broadcast parameter table.
-    from normix.operators import em
-
-    monkeypatch.setattr(em, "INLINE_MAX_VALUES", 0)
-    m = spark.read.parquet(os.path.join(sf001, "measurements.parquet"))
-    s = spark.read.parquet(os.path.join(sf001, "series.parquet"))
-    out = FT.fit_series(m, s, local_max_rows=0)
-    _assert_matches(out.components.toPandas(), _brute_force_series(sf001))
-
-
 def test_batches_of_large_groups_match_brute_force(spark, sf001, monkeypatch):
     from normix.operators import em
 
