@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normix.session import write_table
+from normix.session import broadcast_if_small, write_table
 
 MIN_COSINE = 0.5
 
@@ -64,12 +64,12 @@ def own_notices(files: DataFrame, folder: str, min_cosine: float = MIN_COSINE) -
     notices = _terms(spark.createDataFrame(NOTICES, "licence string, unit string").withColumn("nth", F.xxhash64("unit")), ["licence", "nth"])
     n = terms.select("path", "nth").distinct().count() + len(NOTICES)
     # A term that many lines use says little; terms of the notices alone are kept, with what all others add to a line's length.
-    used = terms.groupBy("term").agg(F.count("*").alias("lines"))
+    used = write_table(terms.groupBy("term").agg(F.count("*").alias("lines")), f"{folder}/used")
     rarity = lambda lines: F.log((1 + n) / (1 + F.coalesce(lines, F.lit(0)))) + 1
     known = notices.join(used, "term", "left").select("licence", F.col("nth").alias("notice"), "term", (F.col("tf") * rarity(F.col("lines"))).alias("notice_weight"))
     known = write_table(known, f"{folder}/notices")
     sizes = known.groupBy("notice").agg(F.sqrt(F.sum(F.col("notice_weight") ** 2)).alias("notice_length"))
-    weighed = terms.join(used, "term").select("path", "nth", "term", (F.col("tf") * rarity(F.col("lines"))).alias("weight"))
+    weighed = terms.join(broadcast_if_small(used), "term").select("path", "nth", "term", (F.col("tf") * rarity(F.col("lines"))).alias("weight"))
     lengths = weighed.groupBy("path", "nth").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     shared = weighed.join(F.broadcast(known), "term").groupBy("path", "nth", "licence", "notice").agg(F.sum(F.col("weight") * F.col("notice_weight")).alias("dot"))
     cosine = F.col("dot") / (F.col("length") * F.col("notice_length"))
