@@ -3,13 +3,14 @@
 Documents are counted in cells of source, language and topic. Iterative
 proportional fitting rakes the cells' token weights to one set of target shares
 after another until all hold. The weight that a cell should have, over what it
-has, gives the probability by which its documents are drawn.
+has, says how often its documents are written: the whole part of it, and once
+more with the rest as probability.
 
 Targets flatten the shares found: a group's target is its share to the power
 ``flatness``, scaled to sum to 1. Null sources, languages and topics are groups
 of their own. Null and empty texts have no tokens and take the weight of their
 cell; in a corpus without tokens everything is kept. Rows with equal columns
-are drawn together.
+are written equally often.
 """
 
 from __future__ import annotations
@@ -76,31 +77,32 @@ def rake(cells: DataFrame, flatness: dict[str, float], folder: str, sweeps: int
 
 
 def mix(docs: DataFrame, folder: str, flatness: dict[str, float] = FLATNESS, seed: int = SEED) -> DataFrame:
-    """``document`` (the row as it was), ``topic``, ``tokens``, ``probability``, ``weight`` and ``sampled``.
+    """``document`` (the row as it was), ``topic``, ``tokens``, ``weight`` and ``copies``.
 
-    A cell that has more tokens than it should is drawn with a probability that
-    brings it down; one that has fewer is drawn whole. ``weight`` is what is
-    left to do: how often a trainer should read each drawn document for the
-    targets to hold exactly.
+    ``weight`` is how often the targets want the document read: below 1 in a
+    cell that has more tokens than it should, above 1 in one that has fewer.
+    ``copies`` is the whole number drawn for it, with ``weight`` as its mean.
     """
     document = F.struct(*docs.columns).alias("document")
     rows = docs.select(document, F.col("source").alias("in_source"), F.col("lang").alias("in_lang"), topic(F.col("text")).alias("topic"), token_estimate(F.col("text")).alias("tokens"))
     names = {"source": "in_source", "lang": "in_lang", "topic": "topic"}
     cells = rows.groupBy(*(F.col(c).alias(k) for k, c in names.items())).agg(F.sum("tokens").alias("tokens"))
-    ratio = rake(cells, flatness, folder).select(*(F.col(k).alias(f"cell_{k}") for k in names), (F.col("weight") / F.col("tokens")).alias("ratio"))
+    ratio = rake(cells, flatness, folder).select(*(F.col(k).alias(f"cell_{k}") for k in names), (F.col("weight") / F.col("tokens")).alias("weight"))
     same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"cell_{k}")) for k, c in names.items()))
-    rows = rows.join(broadcast_if_small(ratio), same, "left").withColumn("ratio", F.coalesce("ratio", F.lit(1.0)))
+    rows = rows.join(broadcast_if_small(ratio), same, "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
     draw = F.pmod(F.xxhash64(F.lit(seed), "document.doc_id", "document.text"), F.lit(1 << 40)) / (1 << 40)
-    rows = rows.withColumn("probability", F.least("ratio", F.lit(1.0)))
-    return rows.withColumn("weight", F.col("ratio") / F.col("probability")).withColumn("sampled", draw < F.col("probability"))
+    whole = F.floor("weight")
+    copies = (whole + (draw < F.col("weight") - whole).cast("int")).cast("int")
+    return rows.select("document", "topic", "tokens", "weight", copies.alias("copies"))
 
 
-def sample_mixture(docs: DataFrame, folder: str) -> DataFrame:
-    """The documents drawn for the mixture, all columns unchanged."""
-    return mix(docs, folder).where("sampled").select("document.*")
+def sample_mixture(docs: DataFrame, folder: str, flatness: dict[str, float] = FLATNESS) -> DataFrame:
+    """The mixture itself: each document as often as it was drawn, all columns unchanged."""
+    drawn = mix(docs, folder, flatness).where("copies > 0")
+    return drawn.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Draw a mixture from the whole ``documents`` table; every document is listed with its probability."""
+    """Draw a mixture from the whole ``documents`` table; every document is listed with its copies."""
     mixed = mix(read_table(spark, tables_dir, "documents"), output_dir(spark, "mix_sources", out_dir))
-    return mixed.select("document.doc_id", "document.source", "document.lang", "topic", "tokens", "probability", "weight", "sampled")
+    return mixed.select("document.doc_id", "document.source", "document.lang", "topic", "tokens", "weight", "copies")

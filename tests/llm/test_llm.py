@@ -158,9 +158,12 @@ def test_rules_and_quality_reject_junk_alone(labelled, odd_docs, folder):
 def test_mixture_meets_its_targets(labelled, odd_docs, folder):
     docs = labelled[0].withColumn("source", F.when(F.col("doc_id") < 300, "large").otherwise(F.col("source")))
     mixed = mixing.mix(docs, folder(), {"source": 0.5, "lang": 1.0, "topic": 1.0}).withColumn("of", F.col("document.source")).toPandas()
-    reads = (mixed.tokens * mixed.probability * mixed.weight).groupby(mixed["of"]).sum()
+    reads = (mixed.tokens * mixed.weight).groupby(mixed["of"]).sum()
     target = mixed.tokens.groupby(mixed["of"]).sum() ** 0.5
     assert np.allclose(reads / reads.sum(), target / target.sum(), rtol=5e-3)
+    drawn = mixing.sample_mixture(docs, folder(), {"source": 0.5, "lang": 1.0, "topic": 1.0})
+    drawn = drawn.groupBy("source").agg(F.sum(mixing.token_estimate(F.col("text"))).alias("tokens")).toPandas().set_index("source").tokens
+    assert np.allclose(drawn / drawn.sum(), (target / target.sum())[drawn.index], atol=0.04)
     assert mixing.sample_mixture(odd_docs, folder()).columns == odd_docs.columns
     assert mixing.mix(odd_docs, folder()).count() == odd_docs.count() and _all(mixing.mix(odd_docs.limit(0), folder())) == []
 
