@@ -1,6 +1,7 @@
 """Fingerprints of whole texts whose likeness estimates how much of their wording is shared.
 
 A text is a set of words, each weighing its letters times its occurrences.
+Words end at white space of any kind, so a text wrapped anew stays the same.
 Consistent weighted sampling draws one word and a level of its weight for each
 place of the fingerprint, from gamma variates that depend on the word and the
 place alone. Two texts draw the same with a probability equal to their
@@ -22,6 +23,7 @@ from normix.session import output_dir, read_table, write_table
 PLACES = 32
 ROWS_PER_BLOCK = 2_000
 MAX_BLOCKS = 10_000
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def blocks_in_order(docs: DataFrame) -> list[int]:
@@ -108,7 +110,7 @@ def draw_both(rows: DataFrame, keys: list[str], texts: tuple[str, str]) -> DataF
     words has a null fingerprint, or no row if neither has any.
     """
     versions = F.explode(F.array(*(F.struct(F.lit(v).alias("version"), F.col(c).alias("text")) for v, c in enumerate(texts))))
-    words = rows.select(*keys, versions.alias("v")).select(*keys, "v.version", F.explode(F.split(F.lower("v.text"), " ")).alias("word"))
+    words = rows.select(*keys, versions.alias("v")).select(*keys, "v.version", F.explode(F.split(F.lower("v.text"), WHITE_SPACE)).alias("word"))
     words = words.where("word != ''").select(*keys, "version", F.xxhash64("word").alias("term"), F.length("word").alias("letters"))
     weights = [F.sum(F.when(F.col("version") == v, F.col("letters")).otherwise(0)).alias(f"w{v}") for v in (0, 1)]
     use = lambda weight, in_: F.struct(F.col(weight).alias("weight"), F.lit(in_).alias("in"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import textwrap
 import uuid
 import zlib
 from collections import Counter
@@ -231,6 +232,14 @@ def test_fingerprints_estimate_likeness(spark, odd_docs, folder, monkeypatch):
     assert _all(fingerprints.compare_with_edited(odd_docs.limit(0), folder())) == []
 
 
+def test_wrapping_a_text_keeps_its_fingerprint(spark, folder):
+    text = _prose(1, 200)
+    wrapped = [text, textwrap.fill(text, 72), text.replace(" ", "\n"), text.replace(" ", " \t\r\n")]
+    docs = spark.createDataFrame(list(enumerate(wrapped)), "doc_id BIGINT, text STRING")
+    got = _all(fingerprints.compare_with_edited(docs, folder()))
+    assert len({r.fingerprint for r in got}) == 1 and all(r.near_next == 1 for r in got)
+
+
 def test_licences_come_from_notices_and_directories(spark, folder):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/own.py", "code\nLicensed under the Apache License, Version 2.0."),
