@@ -2,7 +2,9 @@
 
 Terms are words that toxic documents use far more often than others, in more
 than one context. A Levenshtein automaton is run over the lexicon's trie to find
-words one edit away from a long term. The words around each hit tell quotation
+words one edit away from a term, unless other documents use them as words of
+their own. Words are looked up whole, so that a digit or symbol can stand for a
+letter, and in the parts between these. The words around each hit tell quotation
 and report from abuse. A logistic model weighs the hits of a text.
 
 Null and empty texts have no hits and take the score of any text without one.
@@ -29,7 +31,6 @@ MAX_TERMS = 1_000
 MIN_DOCUMENTS = 4
 MIN_CONTEXTS = 4
 MIN_RATIO = 20
-LETTERS_FOR_AN_EDIT = 5
 WINDOW = 3
 WORDS_KEPT = 500_000
 FEATURES = ["exact", "misspelled", "reported"]
@@ -41,21 +42,28 @@ REPORTING = {
 }
 QUOTED = re.compile(r"[\"“„«‘][^\"”“»’]*$")
 LETTERS = re.compile(r"[^\W\d_]+")
+CORE = re.compile(r"[^\W_](?:.*[^\W_])?")
+
+
+def spellings(word: str) -> set[str]:
+    """``word`` without its outer punctuation, and each run of letters in it."""
+    return {*CORE.findall(word), *LETTERS.findall(word)}
 
 
 class FuzzyLexicon(dict):
-    """Looks up words: 2 for a term, 1 for a word one edit away from a long term, else 0.
+    """Looks up words: 2 for a term, 1 for a word one edit away from a term and not in ``ordinary``, else 0.
 
     A state holds the trie nodes that can still be reached, with the edits
     spent; states and their transitions are made when first needed.
     """
 
-    def __init__(self, terms: Iterable[str]):
+    def __init__(self, terms: Iterable[str], ordinary: Iterable[str] = ()):
         super().__init__()
         self.terms = set(terms)
+        self.ordinary = set(ordinary)
         self.children: list[dict[str, int]] = [{}]
         self.ends: set[int] = set()
-        for term in sorted(t for t in self.terms if len(t) >= LETTERS_FOR_AN_EDIT):
+        for term in sorted(self.terms):
             node = 0
             for letter in term:
                 if letter not in self.children[node]:
@@ -84,7 +92,7 @@ class FuzzyLexicon(dict):
         return self._with_skips(nodes)
 
     def near(self, word: str) -> bool:
-        """Whether ``word`` is at most one edit away from a long term."""
+        """Whether ``word`` is at most one edit away from a term."""
         state = self.start
         for letter in word:
             following = self.steps.get((state, letter))
@@ -95,9 +103,14 @@ class FuzzyLexicon(dict):
                 return False
         return any(node in self.ends for node, _ in state)
 
+    def misspelled(self, word: str) -> list[str]:
+        """The spellings of ``word`` that stand for a term."""
+        return [s for s in spellings(word) if s not in self.ordinary and self.near(s)]
+
     def __missing__(self, word: str) -> int:
-        parts = LETTERS.findall(word)
-        found = 2 if any(p in self.terms for p in parts) else int(any(map(self.near, parts)))
+        found = 1 if self.misspelled(word) else 0
+        if not self.terms.isdisjoint(spellings(word)):
+            found = 2
         if len(self) >= WORDS_KEPT:
             self.clear()
         self[word] = found
@@ -105,9 +118,9 @@ class FuzzyLexicon(dict):
 
 
 @lru_cache(maxsize=1)
-def _lexicon(terms: tuple[str, ...]) -> FuzzyLexicon:
+def _lexicon(terms: tuple[str, ...], ordinary: tuple[str, ...]) -> FuzzyLexicon:
     """One lexicon per Python worker, so that its words serve all its tasks."""
-    return FuzzyLexicon(terms)
+    return FuzzyLexicon(terms, ordinary)
 
 
 def count_hits(text: str | None, lexicon: FuzzyLexicon) -> tuple[int, int, int]:
@@ -144,13 +157,26 @@ def learn_terms(known: DataFrame) -> list[str]:
     return sorted(r.word for r in varied.orderBy(F.desc("toxic"), "word").limit(MAX_TERMS).collect())
 
 
-def hits(terms: list[str]) -> Column:
-    """A struct of ``FEATURES`` for the column ``text``."""
+def ordinary_words(known: DataFrame, terms: list[str]) -> list[str]:
+    """Words one edit away from a term that more other documents in ``known`` use than toxic ones."""
     key = tuple(terms)
 
+    @F.pandas_udf("array<string>")
+    def near_terms(texts: pd.Series) -> pd.Series:
+        lexicon = _lexicon(key, ())
+        return pd.Series([sorted({s for w in set(text.lower().split()) if lexicon[w] == 1 for s in lexicon.misspelled(w)}) for text in texts])
+
+    used = known.select("label", F.explode(near_terms("text")).alias("word")).groupBy("word").agg(F.avg("label").alias("toxic"))
+    return sorted(r.word for r in used.where("toxic < 0.5").collect())
+
+
+def hits(terms: list[str], ordinary: list[str]) -> Column:
+    """A struct of ``FEATURES`` for the column ``text``."""
+    key = tuple(terms), tuple(ordinary)
+
     @F.pandas_udf(", ".join(f"{name} long" for name in FEATURES))
     def counted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([count_hits(text, _lexicon(key)) for text in texts], columns=FEATURES, dtype="int64")
+        return pd.DataFrame([count_hits(text, _lexicon(*key)) for text in texts], columns=FEATURES, dtype="int64")
 
     return counted("text")
 
@@ -176,8 +202,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, max_l
     labelled = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & learn_from).groupBy("doc_id").agg(F.max("toxic").alias("label"))
     known = docs.select("doc_id", "text").join(F.broadcast(bounded(labelled, max_labelled)), "doc_id").where("text IS NOT NULL")
     terms = learn_terms(known)
-    seen = known.select("label", hits(terms).alias("hits")).select("label", "hits.*").toPandas()
-    scored = docs.select("doc_id", hits(terms).alias("hits")).select("doc_id", "hits.*")
+    found = hits(terms, ordinary_words(known, terms))
+    seen = known.select("label", found.alias("hits")).select("label", "hits.*").toPandas()
+    scored = docs.select("doc_id", found.alias("hits")).select("doc_id", "hits.*")
     if seen["label"].nunique() < 2:
         return scored.withColumn("score", F.lit(0.0)).withColumn("predicted", F.lit(0))
     *weights, constant = fit_logistic(np.log1p(seen[FEATURES].to_numpy(float)), seen["label"].to_numpy(float)).tolist()

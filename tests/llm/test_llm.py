@@ -213,6 +213,13 @@ def test_toxicity_of_held_out_texts(spark, labelled, odd_docs):
     assert toxicity.count_hits('you zorgface, zorgfac! she said: "zorgface"', lexicon) == (1, 1, 1)
 
 
+def test_digits_and_symbols_stand_for_letters():
+    lexicon = toxicity.FuzzyLexicon(["zorgface", "blum"], ["plum"])
+    made_up = ["z0rgface", "zorg*ace!", "(zo-rgface)", "bl*m", "blumm", "b1um,"]  # misspelled on purpose, for this test
+    assert [lexicon[w] for w in made_up] == [1] * 6
+    assert [lexicon[w] for w in ("zorgface's", "blum.", "plum", "z0rgf4ce", "2024", "***")] == [2, 2, 0, 0, 0, 0]
+
+
 def test_fingerprints_estimate_likeness(spark, odd_docs, folder, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_PER_BLOCK", 7)
     docs = spark.createDataFrame([(10 * i, _prose(i // 2, 200)) for i in range(60)], "doc_id BIGINT, text STRING")
