@@ -138,9 +138,11 @@ def count_hits(text: str | None, lexicon: FuzzyLexicon) -> tuple[int, int, int]:
 def learn_terms(known: DataFrame) -> list[str]:
     """The terms of toxic documents in ``known`` (``text``, ``label``), at most ``MAX_TERMS``.
 
-    Copies of one document repeat its words with their neighbours, so a term must also stand between different words.
+    Documents with the same words in the same order count once. Near copies repeat
+    words with their neighbours, so a term must also stand between different words.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
+    known = known.select("label", "text", F.xxhash64(words).alias("wording")).dropDuplicates(["label", "wording"])
     sizes = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return []

@@ -213,6 +213,12 @@ def test_toxicity_of_held_out_texts(spark, labelled, odd_docs):
     assert toxicity.count_hits('you zorgface, zorgfac! she said: "zorgface"', lexicon) == (1, 1, 1)
 
 
+def test_copies_of_a_text_remove_no_terms(labelled):
+    known = labelled[0].join(labelled[1], "doc_id").select("doc_id", "text", F.col("toxic").alias("label"))
+    copies = known.where("doc_id = 7").withColumn("doc_id", F.explode(F.sequence(F.lit(1000), F.lit(1400))))
+    assert toxicity.learn_terms(known.unionByName(copies)) == toxicity.learn_terms(known) == ["blumphead", "zorgface"]
+
+
 def test_digits_and_symbols_stand_for_letters():
     lexicon = toxicity.FuzzyLexicon(["zorgface", "blum"], ["plum"])
     made_up = ["z0rgface", "zorg*ace!", "(zo-rgface)", "bl*m", "blumm", "b1um,"]  # misspelled on purpose, for this test
