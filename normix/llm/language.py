@@ -21,11 +21,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normix.llm.training import bounded, fold
+from normix.llm.training import fold
 from normix.session import read_table
 
 UNKNOWN = "und"
-MAX_LABELLED = 10_000
+TEXTS_PER_LANGUAGE = 2_000
 WORDS_PER_LANGUAGE = 4_000
 WORDS_KEPT = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -101,10 +101,12 @@ def _counter(texts: tuple[str, ...]) -> PhraseCounter:
     return PhraseCounter(texts)
 
 
-def learn_languages(docs: DataFrame, max_labelled: int = MAX_LABELLED, words: int = WORDS_PER_LANGUAGE) -> dict[str, str]:
-    """The most frequent words of each ``lang``, one a line, from about ``max_labelled`` documents with one."""
+def learn_languages(docs: DataFrame, max_texts: int = TEXTS_PER_LANGUAGE, words: int = WORDS_PER_LANGUAGE) -> dict[str, str]:
+    """The most frequent words of each ``lang``, one a line, from about ``max_texts`` of its documents, or all of a rare one."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = bounded(known.select("doc_id", "lang", "text"), max_labelled)
+    parts = known.groupBy("lang").agg((F.lit(float(max_texts)) / F.count("*")).alias("part"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    chosen = known.select("doc_id", "lang", "text").join(F.broadcast(parts), "lang").where(draw < F.col("part"))
     counted = chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''").groupBy("lang", "word").count()
     best = counted.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct(-F.col("count"), "word"))), 1, words).word.alias("words"))
     return {r.lang: "\n".join(r.words) for r in best.orderBy("lang").collect()}

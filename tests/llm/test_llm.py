@@ -179,6 +179,12 @@ def test_language_of_held_out_texts(spark, odd_docs):
     assert {r.p.lang_pred for r in _all(odd_docs.select(language.predict_language({}).alias("p")))} == {"und"}
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rows = [(i, _prose(i), "en") for i in range(600)] + [(600 + i, f"rara{'abc'[i]} lingua", "la") for i in range(3)]
+    learned = language.learn_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), 20)
+    assert set(learned) == {"en", "la"} and learned["la"].split() == ["lingua", "raraa", "rarab", "rarac"]
+
+
 def test_phrases_are_longest_matches():
     text = "banana\nabba"
     automaton = language.suffix_automaton(text)
