@@ -34,33 +34,36 @@ def blocks_in_order(docs: DataFrame) -> list[int]:
     return sorted({row.least, *row.firsts}) if row.firsts else []
 
 
-def _block(doc_id: Column, firsts: list[int]) -> Column:
-    """How many blocks begin at or before ``doc_id``, by binary search; 0 without an id."""
-    starts = F.array(*map(F.lit, firsts))
-    steps = F.array(*(F.lit(1 << b) for b in reversed(range(len(firsts).bit_length()))))
+def _with_block(rows: DataFrame, firsts: list[int]) -> DataFrame:
+    """Add how many blocks begin at or before ``doc_id``, by binary search; 0 without an id.
 
-    def forward(at: Column, step: Column) -> Column:
-        return F.when((at + step <= len(firsts)) & (F.try_element_at(starts, at + step) <= doc_id), at + step).otherwise(at)
-
-    return F.aggregate(steps, F.lit(0), forward)
+    Each step is a column of its own and none has a lambda: so Spark works out
+    the former step once, and sees that two uses of the rows can share a shuffle.
+    """
+    starts = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
+    rows = rows.withColumn("block", F.lit(0))
+    for bit in reversed(range(len(firsts).bit_length())):
+        ahead = F.col("block") + (1 << bit)
+        rows = rows.withColumn("block", F.when(F.try_element_at(starts, ahead) <= F.col("doc_id"), ahead).otherwise(F.col("block")))
+    return rows.withColumn("begins", F.try_element_at(starts, F.greatest("block", F.lit(1))) == F.col("doc_id"))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
     """``block``, ``nth``, ``doc_id`` and ``text`` of each row, with ``next_id`` and ``next_text`` of the one that follows.
 
-    The last document is followed by the first. ``block`` and ``nth`` number the
-    rows. The first row of a block is also dealt to the block before, to follow its last.
+    The last document is followed by the first that has an id. ``block`` and
+    ``nth`` number the rows. The first row of a block is also dealt to the block
+    before, to follow its last.
     """
     firsts = blocks_in_order(docs)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     if not firsts:
         rows = rows.select(F.lit(0).alias("block"), F.lit(0).alias("late"), "doc_id", "text")
     else:
-        block = _block(F.col("doc_id"), firsts)
-        before = F.when(F.col("block") == 1, len(firsts)).otherwise(F.col("block") - 1)
-        begins = F.array_contains(F.array(*map(F.lit, firsts)), F.col("doc_id"))
-        own, copy = F.struct("block", F.lit(0).alias("late")), F.struct(before.alias("block"), F.lit(1).alias("late"))
-        rows = rows.withColumn("block", block).withColumn("at", F.explode(F.when(begins, F.array(own, copy)).otherwise(F.array(own))))
+        place = lambda block, late: F.struct(block.cast("int").alias("block"), F.lit(late).alias("late"))
+        own, before = place(F.col("block"), 0), place(F.col("block") - 1, 1)
+        places = F.when(~F.col("begins") | F.col("doc_id").isNull(), F.array(own)).when(F.col("block") > 1, F.array(own, before))
+        rows = _with_block(rows, firsts).withColumn("at", F.explode(places.otherwise(F.array(own, before, place(F.lit(len(firsts)), 1)))))
         rows = rows.select("at.block", "at.late", "doc_id", "text")
     order = Window.partitionBy("block").orderBy("late", "doc_id", "text")
     following = rows.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import textwrap
 import uuid
@@ -244,10 +245,14 @@ def test_fingerprints_estimate_likeness(spark, odd_docs, folder, monkeypatch):
 
     after = [*texts[1:], texts[0]]
     edited = [t[: len(t) - len(t) // 4] + n[: len(t) // 4] for t, n in zip(texts, after)]
+    assert got.edited_sha256.tolist() == [hashlib.sha256(t.encode()).hexdigest() for t in edited]
+    assert got.n_chars.tolist() == [len(t) for t in texts]
     assert abs(got.near_edited.mean() - np.mean([likeness(*p) for p in zip(texts, edited)])) < 0.06
     assert abs(got.near_next.mean() - np.mean([likeness(*p) for p in zip(texts, after)])) < 0.06
     assert (got.fingerprint[::2].to_numpy() == got.fingerprint[1::2].to_numpy()).all() and (got.near_next[::2] == 1).all()
     assert fingerprints.compare_with_edited(odd_docs, folder()).count() == odd_docs.count()
+    following = {r.doc_id: r.next_text for r in _all(fingerprints.with_next(spark.createDataFrame([(None, "n"), (1, "a"), (2, "b")], "doc_id INT, text STRING")))}
+    assert following == {None: "a", 1: "b", 2: "a"}
     assert _all(fingerprints.compare_with_edited(odd_docs.limit(0), folder())) == []
 
 
