@@ -54,10 +54,12 @@ def find_runs(docs: list[np.ndarray]) -> list[np.ndarray]:
     x = np.concatenate([apart[:1], *(part for d, end in zip(docs, apart[1:]) for part in (d, [end]))])
     starts = 1 + np.concatenate([[0], np.cumsum(lengths + 1)])
     i, p = _repeating_pairs(x, int(lengths.max()))
+    of = np.searchsorted(starts, i, "right") - 1
+    within = i + p < starts[of + 1]  # two texts may share a passage
+    i, p, of = i[within], p[within], of[within]
     if not len(i):
         return none
     # Only texts with such places are sorted.
-    of = np.searchsorted(starts, i, "right") - 1
     chosen = np.unique(of)
     x = np.concatenate([x[:1], *(x[starts[d] : starts[d + 1]] for d in chosen)])
     moved = 1 + np.concatenate([[0], np.cumsum(lengths[chosen] + 1)])

@@ -49,6 +49,7 @@ def test_common_lengths_equal_plain_comparison():
 def test_runs_equal_plain_search(spark, monkeypatch, at_once):
     monkeypatch.setattr(repeats, "WORDS_AT_ONCE", at_once)
     texts = [*_texts(), None, "", " \n ", "x " * 30_000, "é\tb\n" * 9, " ".join(map(str, range(50))), "one two " * 6, "one two " * 6]
+    texts += [f"{i} " + " ".join(map(str, range(100, 120))) for i in range(20)]  # a passage in many texts
     rows = [(i if i % 50 else None, t, "c") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id INT, text STRING, runs STRING")
     want = {}
