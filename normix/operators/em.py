@@ -48,7 +48,7 @@ from pyspark.sql import types as T
 
 from normix.functions.mixture import HALF_LN_2PI, mean_col, std_col, weight_col
 from normix.operators.em_local import KIND_FIT, KIND_REJECT, RESULT_FIELDS, make_group_fitter
-from normix.session import BROADCAST_MAX_ROWS, broadcast_if_small, stored
+from normix.session import BROADCAST_MAX_ROWS, broadcast_if_small, read_if_written, stored
 
 MAX_ITER = 1000
 # About as many large groups advance together; the driver holds k x 3 doubles of
@@ -263,31 +263,41 @@ def spread_and_cache(tagged: DataFrame, n_rows: int) -> DataFrame:
     return cached
 
 
-TRACE_FIELDS = [
-    T.StructField("iteration", T.IntegerType()),
-    T.StructField("component", T.IntegerType()),
-    T.StructField("mean", T.DoubleType()),
-    T.StructField("std", T.DoubleType()),
-    T.StructField("weight", T.DoubleType()),
-    T.StructField("log_likelihood", T.DoubleType()),
-]
+PASS_STATES, TASK_STATES = "by_pass", "by_task"
+# Folders whose open files others can read; tasks write their own states only there.
+READABLE_WHILE_OPEN = ("/", "file:", "hdfs:")
+STATE_SCHEMA = "iteration INT, log_likelihood DOUBLE, mean ARRAY<DOUBLE>, std ARRAY<DOUBLE>, weight ARRAY<DOUBLE>"
 
 
 class TraceWriter:
-    """Appends each pass's state ``(P_t, L(P_t))`` to a Parquet table before the next pass."""
+    """Appends each pass's states ``(P_t, L(P_t))`` to a Parquet table before the next pass."""
 
     def __init__(self, spark: SparkSession, path: str, st: Starts, group_schema: T.StructType):
-        self.spark, self.path, self.st = spark, path, st
-        self.schema = T.StructType(list(group_schema.fields) + TRACE_FIELDS)
+        self.spark, self.path, self.st = spark, f"{path}/{PASS_STATES}", st
+        self.schema = T.StructType([*group_schema.fields, *T.StructType.fromDDL(STATE_SCHEMA).fields])
 
     def write(self, idx: np.ndarray, t: np.ndarray, means, stds, weights, L: np.ndarray) -> None:
-        rows = []
-        for i in idx:
-            key = _key_tuple(self.st, int(i))
-            for j in range(int(self.st.k[i])):
-                rows.append(key + (int(t[i]), j, float(means[i, j]), float(stds[i, j]), float(weights[i, j]), float(L[i])))
-        if rows:
-            self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append").parquet(self.path)
+        present = [slice(0, k) for k in self.st.k[idx]]
+        rows = self.st.keys.iloc[idx].assign(iteration=t[idx], log_likelihood=L[idx])
+        for name, values in (("mean", means), ("std", stds), ("weight", weights)):
+            rows[name] = [v[k].tolist() for v, k in zip(values[idx], present)]
+        self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append").parquet(self.path)
+
+
+def read_states(spark: SparkSession, trace: str, group_cols: dict[str, str]) -> DataFrame | None:
+    """All states recorded below ``trace``, one row per component, or None; ``group_cols`` names the types of the keys."""
+    keys = ", ".join(f"{name} {kind}" for name, kind in group_cols.items())
+    schema = f"{keys}, {STATE_SCHEMA}"
+    found = [read_if_written(spark, f"{trace}/{PASS_STATES}"), read_if_written(spark, f"{trace}/{TASK_STATES}", "json", schema)]
+    found = [states.select(*group_cols, *T.StructType.fromDDL(STATE_SCHEMA).names) for states in found if states is not None]
+    if not found:
+        return None
+    states = reduce(DataFrame.unionByName, found).where("weight IS NOT NULL")  # null in a broken line
+    states = states.dropDuplicates([*group_cols, "iteration"])
+    components = F.posexplode(F.arrays_zip("mean", "std", "weight")).alias("component", "c")
+    return states.select(*group_cols, "iteration", "log_likelihood", components).select(
+        *group_cols, "iteration", "component", "c.mean", "c.std", "c.weight", "log_likelihood"
+    )
 
 
 FIT_FIELDS = [
@@ -327,7 +337,8 @@ def fit_groups(
     Data keys with at most ``local_max_rows`` rows are fitted inside one task
     each, larger ones by distributed passes, in batches of
     ``GROUPS_PER_BATCH``. With ``trace`` set, every state ``(P_t, L(P_t))`` is
-    appended there before the next pass starts, so all groups take the passes.
+    written there before the next step starts, by the task that fits the group
+    or after each pass; :func:`read_states` reads them.
     """
     # Aliased keys stay distinct from those of starts taken from the same rows.
     data = data.select(*[F.col(c).alias(c) for c in data_cols], F.col(value).cast("double").alias("x"))
@@ -338,12 +349,13 @@ def fit_groups(
         starts.select(*group_cols, F.col("k").alias("_k"), F.col("t0").alias("_t0"), F.col("tol").alias("_tol"), prev.cast("double").alias("_prev"), *params)
         .join(sizes, list(data_cols), "left")
     )
-    is_local = F.col("_rows") <= (0 if trace else local_max_rows)
+    log_folder = f"{trace}/{TASK_STATES}" if trace and trace.startswith(READABLE_WHILE_OPEN) else None
+    is_local = F.col("_rows") <= (0 if trace and not log_folder else local_max_rows)
     n_large = sized.where(~is_local).count()
 
     fits, rejects = [], [sized.where("_rows IS NULL").select(*group_cols, F.lit(REASON_NO_ROWS).alias("reason"), F.col("_t0").alias("iteration"))]
     for fit, rejected in (
-        _fit_in_tasks(data, sized.where(is_local), group_cols, data_cols, slots, max_iter),
+        _fit_in_tasks(data, sized.where(is_local), group_cols, data_cols, slots, max_iter, log_folder),
         *_fit_in_passes(data, sized.where(~is_local), n_large, group_cols, data_cols, slots, max_iter, trace),
     ):
         fits.append(fit)
@@ -351,12 +363,12 @@ def fit_groups(
     return FitOutput(reduce(DataFrame.unionByName, fits), reduce(DataFrame.unionByName, rejects))
 
 
-def _fit_in_tasks(data, starts, group_cols, data_cols, slots, max_iter) -> tuple[DataFrame, DataFrame]:
+def _fit_in_tasks(data, starts, group_cols, data_cols, slots, max_iter, log_folder) -> tuple[DataFrame, DataFrame]:
     """Fits and rejects of groups that are small enough for one task each."""
     keys = starts.select(*data_cols).distinct()
     rows = data.join(broadcast_if_small(keys), list(data_cols), "left_semi")
     schema = T.StructType([starts.schema[c] for c in group_cols] + RESULT_FIELDS)
-    fitter = make_group_fitter(group_cols, slots, max_iter)
+    fitter = make_group_fitter(group_cols, slots, max_iter, log_folder)
     result = stored(rows.groupBy(*data_cols).cogroup(starts.groupBy(*data_cols)).applyInPandas(fitter, schema))
     fits = result.where(F.col("kind") == KIND_FIT).withColumnRenamed("iteration", "n_iter")
     rejects = result.where(F.col("kind") == KIND_REJECT)

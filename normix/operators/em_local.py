@@ -11,9 +11,12 @@ order of floating-point sums).
 
 from __future__ import annotations
 
+import json
 import math
 import sys
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -63,8 +66,11 @@ def e_step(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray):
     return float(np.sum(top) + np.sum(np.log(tot))), g
 
 
-def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int):
-    """EM for one group; yields result tuples without the group columns and ``tol``."""
+def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int, note: Callable | None = None):
+    """EM for one group; yields result tuples without the group columns and ``tol``.
+
+    ``note(t, m, s, w, L)`` is called with every state before the next step starts.
+    """
     m, s, w = (np.asarray(v, float).copy() for v in (m, s, w))
     n = len(x)
     t = int(t0)
@@ -72,6 +78,8 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
     while True:
         L, g = e_step(x, m, s, w)
         A = g.sum(axis=1)
+        if note:
+            note(t, m, s, w, L)
         conv = not math.isnan(prev) and abs(L - prev) <= tol
         if conv or t >= max_iter:
             for j in range(k):
@@ -93,16 +101,41 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
         m, s, w, prev, t = new_m, new_s, new_w, L, t + 1
 
 
-def make_group_fitter(group_cols: Sequence[str], slots: int, max_iter: int):
+class StateLog:
+    """A file in a shared folder to which one task appends the states of its fits, a line each.
+
+    Every line is handed to the file system before ``write`` returns, so a task
+    that is lost leaves all its states behind, and at most one broken line.
+    """
+
+    def __init__(self, folder: str):
+        from pyarrow import fs
+
+        local = folder.removeprefix("file:") if folder.startswith("file:") else folder
+        store, path = fs.FileSystem.from_uri("/" + local.lstrip("/") if local.startswith("/") else local)
+        store.create_dir(path)
+        self.file = store.open_output_stream(f"{path}/{uuid.uuid4().hex}.json")
+
+    def write(self, key: dict, t: int, m, s, w, L: float) -> None:
+        state = {"iteration": t, "log_likelihood": L, "mean": m.tolist(), "std": s.tolist(), "weight": w.tolist()}
+        self.file.write((json.dumps(key | state, default=str) + "\n").encode())
+        self.file.flush()
+
+
+def make_group_fitter(group_cols: Sequence[str], slots: int, max_iter: int, log_folder: str | None = None):
     """A co-grouped map function: one data key's rows and the starts that read them.
 
     Each task receives only the starts of the keys it fits, so the start table
     never travels whole to a worker or to the driver. Results carry the group
-    columns, then ``RESULT_FIELDS``.
+    columns, then ``RESULT_FIELDS``. With a ``log_folder`` each task logs its states there.
     """
     cols = [*group_cols, *(f.name for f in RESULT_FIELDS)]
+    log = None
 
     def fit_key(pdf: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+        nonlocal log
+        if log_folder and log is None:
+            log = StateLog(log_folder)
         out = []
         x = pdf["x"].to_numpy(dtype=float)
         grids = {p: starts[[f"_{p}{j}" for j in range(slots)]].to_numpy(dtype=float) for p in ("m", "s", "w")}
@@ -113,7 +146,8 @@ def make_group_fitter(group_cols: Sequence[str], slots: int, max_iter: int):
                 break
             m, s, w = (grids[p][i, : int(k)] for p in ("m", "s", "w"))
             prev = math.nan if pd.isna(prev) else float(prev)
-            out += [(*key, *rec, float(tol)) for rec in fit_one(x, m, s, w, int(t0), float(tol), prev, max_iter)]
+            note = partial(log.write, dict(zip(group_cols, key))) if log else None
+            out += [(*key, *rec, float(tol)) for rec in fit_one(x, m, s, w, int(t0), float(tol), prev, max_iter, note)]
         return pd.DataFrame(out, columns=cols)
 
     return fit_key

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normix.functions.mixture import is_finite, with_log_scores
-from normix.operators.em import LOCAL_MAX_ROWS, MAX_ITER, FitOutput, fit_groups
+from normix.operators.em import LOCAL_MAX_ROWS, MAX_ITER, FitOutput, fit_groups, read_states
 from normix.operators.models import component_slots, widen
 from normix.operators.paramsets import valid_sets
 from normix.operators.sampling import REASON_FEW_DISTINCT, REASON_NOT_FINITE
@@ -214,13 +214,14 @@ def em_step(measurements: DataFrame, start_params: DataFrame) -> DataFrame:
 def fit_trace(measurements, series, start_params, trace_path: str, **kw) -> DataFrame:
     """Fit from the explicit starts, recording ``(P_t, L(P_t))`` for every iteration.
 
-    The states are appended to ``trace_path`` as the fit runs. If that table
+    The states are written below ``trace_path`` as the fit runs. If that folder
     already holds states (a run that stopped), each series resumes from its
     latest recorded state instead of starting over.
     """
     spark = measurements.sparkSession
     sets = initial_sets(start_params)
-    done = read_if_written(spark, trace_path)
+    keys = {"series_id": "BIGINT"}
+    done = read_states(spark, trace_path, keys)
     if done is not None and not done.isEmpty():
         last = done.groupBy("series_id").agg(F.max("iteration").alias("t0"))
         latest = done.join(last.withColumnRenamed("t0", "iteration"), ["series_id", "iteration"])
@@ -234,10 +235,10 @@ def fit_trace(measurements, series, start_params, trace_path: str, **kw) -> Data
         sets = resumed.unionByName(fresh)
     out = fit_from_sets(measurements, series, sets, trace=trace_path, **kw)
     fitted = out.components.select("series_id").distinct()
-    trace = spark.read.parquet(trace_path).dropDuplicates(["series_id", "iteration", "component"])
-    return trace.join(fitted, "series_id", "left_semi").select(
-        "series_id", "iteration", "component", "mean", "std", "weight", "log_likelihood"
-    )
+    trace = read_states(spark, trace_path, keys)
+    if trace is None:  # no series could be fitted
+        return out.components.select("series_id", F.lit(0).alias("iteration"), "component", "mean", "std", "weight", "log_likelihood")
+    return trace.join(fitted, "series_id", "left_semi")
 
 
 MODEL_OUTPUT = ["series_id", "component", "mean", "std", "weight", "n_iter", "n_rows", "tol", "log_likelihood", "converged"]

@@ -79,10 +79,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet."""
+def read_if_written(spark: SparkSession, path: str, kind: str = "parquet", schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.load(path, format=kind, schema=schema)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

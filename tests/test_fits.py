@@ -214,14 +214,18 @@ def test_resume_equals_uninterrupted_run(spark, sf01):
     np.testing.assert_allclose(merged["log_likelihood"], merged["log_likelihood_r"], rtol=1e-12)
 
 
-def test_trace_resumes_after_a_stop(spark, sf001):
+@pytest.mark.parametrize("rows_in_a_task", [0, 1_000_000])
+def test_trace_resumes_after_a_stop(spark, sf001, rows_in_a_task):
     m = spark.read.parquet(os.path.join(sf001, "measurements.parquet"))
     s = spark.read.parquet(os.path.join(sf001, "series.parquet"))
     p = spark.read.parquet(os.path.join(sf001, "start_params.parquet"))
     whole = FP.fit_trace(m, s, p, os.path.join(_scratch(), "trace-whole")).toPandas()
-    path = os.path.join(_scratch(), "trace-stopped")
-    FP.fit_trace(m, s, p, path, max_iter=2, local_max_rows=0)
-    resumed = FP.fit_trace(m, s, p, path, local_max_rows=0).toPandas()
+    path = os.path.join(_scratch(), f"trace-stopped-{rows_in_a_task}")
+    FP.fit_trace(m, s, p, path, max_iter=2, local_max_rows=rows_in_a_task)
+    if rows_in_a_task:
+        with open(f"{path}/by_task/lost.json", "w") as lost:  # made up: the last line of a task that was killed
+            lost.write('{"series_id":1,"iteration":900,"log_likelihood":-1.0,"mean":[1.0')
+    resumed = FP.fit_trace(m, s, p, path, local_max_rows=rows_in_a_task).toPandas()
     key = ["series_id", "iteration", "component"]
     merged = whole.merge(resumed, on=key, suffixes=("", "_r"))
     assert len(merged) == len(whole) == len(resumed)
