@@ -20,7 +20,7 @@ from normix.operators.scoring import score_rows
 from normix.plans.fitting import fit_seeded, label_under_fit
 from normix.session import broadcast_if_small, output_dir, stored, write_table
 from normix.sources.tables import load
-from normix.sources.text import parse_lines
+from normix.sources.text import parse_lines, read_value_files
 
 FOLDER_K = 4
 FOLDER_TOL = 0.1
@@ -107,6 +107,29 @@ def floored_report(components: DataFrame) -> DataFrame:
     )
 
 
+def load_text_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Write every line of the text files at or below ``path`` to ``table``, with its file and line number."""
+    return write_table(read_value_files(spark, path).select("file_name", "line_no", "line"), table)
+
+
+def fit_text(spark: SparkSession, path: str, report: str, k: int = FOLDER_K, tol: float = FOLDER_TOL) -> DataFrame:
+    """Fit one mixture of ``k`` components to the numbers in all text files at or below ``path``; write the floored report.
+
+    Raises an error that names the first line that isn't a finite number, and
+    one if there are fewer than ``k`` distinct values or a component collapses.
+    """
+    lines = read_value_files(spark, path).withColumn("dataset", F.lit(path))
+    parsed = parse_lines(lines)
+    for bad in failed_folders(parsed).collect():
+        raise ValueError(f"{bad.n_bad} lines are not finite numbers, the first in {bad.file_name}, line {bad.line_no}")
+    values = parsed.select("dataset", "file_name", "line_no", F.col("x").alias("value"), F.lit(k).alias("k_req"), F.lit(float(tol)).alias("tol"))
+    out = fit_seeded(values, ["dataset"], k_max=k, id_cols=("file_name", "line_no"))
+    fitted = write_table(floored_report(out.components).drop("dataset"), report)
+    if fitted.isEmpty():
+        raise ValueError(f"no fit of {k} components: {[r.reason for r in out.rejects.collect()] or 'no values'}")
+    return fitted
+
+
 def score_text_folders(value_lines: DataFrame, folder_requests: DataFrame, folder_models: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Label every value of the requested folders under the published fit that each request names.
 
