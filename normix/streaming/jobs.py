@@ -79,7 +79,7 @@ def measurement_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(watched_path(path))
 
 
-def _start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     with rocksdb_state(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
@@ -103,7 +103,7 @@ def score_stream(feed: DataFrame, published_models: DataFrame) -> DataFrame:
 def score_measurements_stream(spark, feed_path, published_models, sink, checkpoint, trigger=None):
     """Start the append-only scoring stream; returns the running query."""
     scored = score_stream(measurement_stream(spark, feed_path), published_models)
-    return _start(scored.writeStream.format("parquet").option("path", sink), spark, checkpoint, trigger)
+    return start(scored.writeStream.format("parquet").option("path", sink), spark, checkpoint, trigger)
 
 
 def profile_stream(feed: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def stream_series_profile(spark, feed_path, sink, checkpoint, trigger=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    return _start(prof.writeStream.outputMode("complete").foreachBatch(write), spark, checkpoint, trigger)
+    return start(prof.writeStream.outputMode("complete").foreachBatch(write), spark, checkpoint, trigger)
 
 
 def _in_force_scored(rows: DataFrame, published_models: DataFrame):
@@ -168,7 +168,7 @@ def stream_drift_hourly(spark, feed_path, published_models, out, checkpoint, tri
         )
         windows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _start(rows.writeStream.foreachBatch(write), spark, checkpoint, trigger)
+    return start(rows.writeStream.foreachBatch(write), spark, checkpoint, trigger)
 
 
 def read_drift_hourly(spark: SparkSession, out: str, order_slack_seconds: int = ORDER_SLACK_SECONDS) -> DataFrame:
@@ -227,7 +227,7 @@ def score_current_model_stream(spark, feed_path, models_path, sink, checkpoint,
         )
         scored.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    return _start(rows.writeStream.foreachBatch(write), spark, checkpoint, trigger)
+    return start(rows.writeStream.foreachBatch(write), spark, checkpoint, trigger)
 
 
 def _tables(tables_dir: str):
