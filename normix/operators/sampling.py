@@ -10,12 +10,14 @@ most ``k`` rows per group, so a hot group never ships its rows to one task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from normix.functions.mixture import is_finite, start_order_key
+from normix.functions.mixture import is_finite, mean_col, row_max, start_order_key
 from normix.operators.models import widen
+from normix.session import broadcast_if_small, stored
 
 REASON_NOT_FINITE = "non_finite_value"
 REASON_FEW_DISTINCT = "too_few_distinct_values"
@@ -112,6 +114,31 @@ def seeded_starts(
     return widen(comps, start_cols, k_max), rejects
 
 
+def spread_starts(values: DataFrame, k_col: str, k_max: int, profile: DataFrame) -> DataFrame:
+    """Starting mixtures whose means lie far apart, one row per ``series_id`` and component.
+
+    Means are drawn one after the other from the rows of each series, a row's
+    chance being its squared distance from the nearest mean drawn before. The
+    draw is a race: a hash of component and row id gives each row an
+    exponential time, and the first one wins. So a mean costs one aggregate for
+    all series, and doesn't depend on how the rows lie. ``profile`` has the
+    series to start and their ``std``.
+    """
+    drawn = stored(profile.select("series_id", "std", k_col))
+    steps = []
+    for j in range(k_max):
+        means = [F.abs(F.col("value") - F.col(mean_col(i))) for i in range(j)]
+        apart = row_max([-m for m in means]) if j else F.lit(1.0)
+        number = F.conv(F.substring(F.md5(F.concat(F.lit(f"{j}:"), F.col("measurement_id").cast("string"))), 1, 13), 16, 10).cast("double")
+        race = -F.log((number + 0.5) / float(1 << 52)) / (apart * apart)
+        rows = values.select("series_id", "measurement_id", "value").join(broadcast_if_small(drawn.where(F.col(k_col) > j)), "series_id")
+        first = F.min(F.struct(race.alias("race"), "measurement_id", "value")).alias("first")
+        step = stored(rows.where(apart != 0).groupBy("series_id").agg(first).select("series_id", F.col("first.measurement_id"), F.col("first.value").alias(mean_col(j))))
+        drawn = stored(drawn.join(step.drop("measurement_id"), "series_id", "left"))
+        steps.append(step.select("series_id", F.lit(j).alias("component"), "measurement_id", F.col(mean_col(j)).alias("mean")))
+    return reduce(DataFrame.unionByName, steps).join(profile.select("series_id", "std", (1 / F.col(k_col)).alias("weight")), "series_id")
+
+
 def series_k(series: DataFrame, default_k: int = 4, default_tol: float = 0.1) -> DataFrame:
     """Each series' requested ``k`` and ``tol``, with the defaults for NULLs."""
     return series.select(

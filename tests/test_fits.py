@@ -232,6 +232,29 @@ def test_trace_resumes_after_a_stop(spark, sf001, rows_in_a_task):
     np.testing.assert_allclose(merged["mean"], merged["mean_r"], rtol=1e-9, atol=1e-9)
 
 
+def test_spread_starts_equal_a_plain_draw_and_fit_better(spark, sf01):
+    m, s = (spark.read.parquet(os.path.join(sf01, f"{t}.parquet")) for t in ("measurements", "series"))
+    starts = FT.spread_start_params(m, s)
+    got = starts.toPandas().sort_values(["series_id", "component"])
+    k = s.toPandas().set_index("series_id").k.fillna(4).astype(int)
+    rows = m.select("measurement_id", "series_id", "value").distinct().where("value IS NOT NULL").toPandas()
+    want = {}
+    for series_id, own in rows.groupby("series_id"):
+        x, ids, d = own.value.to_numpy(), own.measurement_id.to_numpy(), np.ones(len(own))
+        if not np.isfinite(x).all() or len(set(x)) < k[series_id] or x.std() == 0:
+            continue
+        for j in range(k[series_id]):
+            u = np.array([(int(bf.md5_key(j, i)[:13], 16) + 0.5) / 2**52 for i in ids])
+            with np.errstate(divide="ignore"):
+                drawn = np.lexsort((ids, -np.log(u) / d**2))[0]
+            want[series_id, j] = ids[drawn]
+            d = np.minimum(d, np.abs(x - x[drawn])) if j else np.abs(x - x[drawn])
+    assert {(r.series_id, r.component): r.measurement_id for r in got.itertuples()} == want
+    mean = lambda fit: fit.components.where("component = 0").agg(F.avg(F.col("log_likelihood") / F.col("n_rows"))).first()[0]
+    sets = starts.withColumn("iteration", F.lit(0))
+    assert mean(FP.fit_series_from_start(m, s, sets)) > mean(FT.fit_series(m, s))
+
+
 _SCRATCH = []
 
 
