@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import re
 import textwrap
 import uuid
 import zlib
@@ -276,3 +277,40 @@ def test_licences_come_from_notices_and_directories(spark, folder):
         ("c/x.py", None, None), (None, None, None), ("a/b/c/y", "MIT", "a/"),
     }
     assert _all(licenses.scan_licences(files.limit(0), folder())) == []
+
+
+def test_licence_texts_and_headers_are_named(spark, folder):
+    gpl2 = """                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n
+ Copyright (C) 1989, 1991 Free Software Foundation, Inc.\n Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.\n\n                            Preamble\n
+  The licenses for most software are designed to take away your\nfreedom to share and change it.  By contrast, the GNU General Public
+License is intended to guarantee your freedom to share and change free\nsoftware--to make sure the software is free for all its users."""
+    gpl3 = """#!/usr/bin/env python\n#\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of\n# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.\n\nimport os"""
+    bsd3 = """Copyright (c) 2020, A. Writer\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:
+\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.
+\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission."""
+    apache = """/*\n * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at\n *\n *     http://www.apache.org/licenses/LICENSE-2.0\n */\nclass A {}"""
+    mit = """MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."""
+    texts = {"GPL-2.0": gpl2, "GPL-3.0": gpl3, "BSD-3-Clause": bsd3, "BSD-2-Clause": bsd3[: bsd3.index("3. Neither")], "Apache-2.0": apache, "MIT": mit}
+    files = spark.createDataFrame([(f"{k}/LICENSE", v) for k, v in texts.items()], "path STRING, text STRING")
+    got = {r.path: r for r in _all(licenses.own_notices(files, folder()))}
+    assert {p: r.licence for p, r in got.items()} == {f"{k}/LICENSE": k for k in texts}
+    assert all(re.search(licenses.RARE_STEMS, text) for _, text in licenses.TEMPLATES)
+
+    terms = lambda text: Counter(re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", text.lower()))
+    units = []
+    for path, text in zip(got, (texts[p.split("/")[0]] for p in got)):
+        plain = re.sub(licenses.COMMENT_MARKS, "", text)
+        units += [(path, terms(u)) for u in {*re.split(licenses.BLANK_LINES, plain), *plain.split("\n")} if re.search(licenses.RARE_STEMS, u)]
+    used = Counter(t for _, u in units for t in u)
+    n = len(units) + len(licenses.TEMPLATES)
+    weigh = lambda counts: {t: c * (np.log((1 + n) / (1 + used[t])) + 1) for t, c in counts.items()}
+    length = lambda v: np.sqrt(sum(x * x for x in v.values()))
+    cosine = lambda a, b: sum(a[t] * b.get(t, 0) for t in a) / length(a) / length(b)
+    for path, r in got.items():
+        own = [weigh(terms(text)) for licence, text in licenses.TEMPLATES if licence == r.licence]
+        assert np.isclose(r.cosine, max(cosine(weigh(u), t) for p, u in units if p == path for t in own))
