@@ -7,6 +7,8 @@ one id of each at a time, by looking up the next ``LONGEST_CODE`` bits in a tabl
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 
 LONGEST_CODE = 16
@@ -15,14 +17,15 @@ LONGEST_CODE = 16
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
     """Bits of each id's code, 0 for ids that never occur: the shortest total no code of which exceeds ``longest``.
 
+    With more different ids than such codes exist, the limit is the next that is enough for them.
+
     Package-merge: at every level the ids' counts are merged with pairs from
     the level below; the cheapest ``2 n - 2`` items of the last level say how
     often each id takes one more bit.
     """
     used = np.flatnonzero(counts)
     lengths = np.zeros(len(counts), np.uint8)
-    if len(used) > 1 << longest:
-        raise ValueError(f"{len(used)} ids don't fit codes of {longest} bits")
+    longest = max(longest, len(used).bit_length())
     if len(used) < 2:
         lengths[used] = 1
         return lengths
@@ -91,8 +94,8 @@ def decode(data: bytes, n_ids: int, lengths: np.ndarray, starts: np.ndarray, blo
         alive = len(at) - (i >= 1 + (n_ids - 1) % block)  # only the last block may be shorter
         p = at[:alive]
         byte = p >> 3
-        window = (raw[byte].astype(np.int64) << 16) | (raw[byte + 1].astype(np.int64) << 8) | raw[byte + 2]
-        found = table[(window >> (24 - longest - (p & 7))) & ((1 << longest) - 1)]
+        window = reduce(lambda bits, i: bits << 8 | raw[byte + i], range(1, 4), raw[byte].astype(np.int64))
+        found = table[(window >> (32 - longest - (p & 7))) & ((1 << longest) - 1)]
         ids[:alive, i] = found
         p += step[found]
     return ids.reshape(-1)[:n_ids]

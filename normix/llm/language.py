@@ -1,14 +1,13 @@
 """The language of a text, by how few known phrases it takes to write it down.
 
-Each language has a suffix automaton over its most frequent words. A text is
-read from left to right, always taking the longest phrase that the automaton
-knows; the language that needs the fewest phrases, each counted by the bits
-that point to it, is predicted. Phrases don't cross word limits, so a word costs
-the same in every text and is read once.
+Each language has a suffix automaton of labelled running text. A text is read
+from left to right, always taking the longest phrase that the automaton knows; the language that needs the fewest phrases, each counted by the bits
+that point to it, is predicted. Phrases take in the space on either side of a
+word but don't cross it, so a word costs the same in every text and is read once.
 
 A null text, or one without letters, has the language ``und`` and the score 0.
 Equal costs go to the first language in the alphabet. Without labelled texts
-every language is ``und``.
+every language is ``und``. Rows are judged one by one, repeated ones too.
 """
 
 from __future__ import annotations
@@ -25,8 +24,7 @@ from normix.llm.training import fold
 from normix.session import read_table
 
 UNKNOWN = "und"
-TEXTS_PER_LANGUAGE = 2_000
-WORDS_PER_LANGUAGE = 4_000
+LETTERS_PER_LANGUAGE = 60_000
 WORDS_KEPT = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -82,7 +80,7 @@ class PhraseCounter(dict):
         parts = LETTERS.findall(word)
         found = sum(map(len, parts))
         for i, automaton in enumerate(self.automata, 1):
-            found |= sum(count_phrases(part, automaton) for part in parts) << 40 * i
+            found |= sum(count_phrases(f" {part} ", automaton) for part in parts) << 40 * i
         if len(self) >= WORDS_KEPT:
             self.clear()
         self[word] = found
@@ -101,15 +99,24 @@ def _counter(texts: tuple[str, ...]) -> PhraseCounter:
     return PhraseCounter(texts)
 
 
-def learn_languages(docs: DataFrame, max_texts: int = TEXTS_PER_LANGUAGE, words: int = WORDS_PER_LANGUAGE) -> dict[str, str]:
-    """The most frequent words of each ``lang``, one a line, from about ``max_texts`` of its documents, or all of a rare one."""
+def learn_languages(docs: DataFrame, letters: int = LETTERS_PER_LANGUAGE) -> dict[str, str]:
+    """Sentences of each ``lang``, about ``letters`` long together, or all if there are fewer.
+
+    They are chosen by a hash among all labelled documents, so a rare language
+    is learned as well as a frequent one. A repeated sentence counts once.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    parts = known.groupBy("lang").agg((F.lit(float(max_texts)) / F.count("*")).alias("part"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-    chosen = known.select("doc_id", "lang", "text").join(F.broadcast(parts), "lang").where(draw < F.col("part"))
-    counted = chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''").groupBy("lang", "word").count()
-    best = counted.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct(-F.col("count"), "word"))), 1, words).word.alias("words"))
-    return {r.lang: "\n".join(r.words) for r in best.orderBy("lang").collect()}
+    size = F.length("text").cast("double")
+    parts = known.groupBy("lang").agg((2 * F.lit(letters) / F.sum(size)).alias("part"))
+    sentences = known.select("lang", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
+    draw = F.pmod(F.xxhash64("sentence"), F.lit(1 << 40)) / (1 << 40)
+    chosen = sentences.join(F.broadcast(parts), "lang").where((draw < F.col("part")) & F.col("sentence").rlike(r"\p{L}"))
+    learned: dict[str, str] = {}
+    for row in chosen.select("lang", "sentence").distinct().orderBy("lang", F.xxhash64("sentence"), "sentence").toLocalIterator():
+        text = learned.setdefault(row.lang, "")
+        if len(text) < letters:
+            learned[row.lang] = text + " " + " ".join(LETTERS.findall(row.sentence[:letters])) + " "
+    return learned
 
 
 def predict_language(learned: dict[str, str]) -> Column:

@@ -88,8 +88,10 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> np.ndarray:
 
     Sequences are filled one after another; the same choice is made again as
     long as its lengths last, so it is made once for all of them. A row says:
-    pieces of ``length`` from rank ``rank`` on go ``each`` to a sequence, from
-    ``sequence`` on, at ``offset`` and following.
+    pieces of ``length`` from rank ``rank`` on are dealt out to ``times``
+    sequences, from ``sequence`` on, round after round, at ``offset`` and
+    following. So copies of a document, which have ranks in a row, go to
+    different sequences.
     """
     counts, places, sequence = counts.copy(), [], 0
     rank = np.zeros(capacity + 1, np.int64)
@@ -99,7 +101,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> np.ndarray:
         times = int((counts[lengths] // each).min())
         offset = 0
         for length, n in zip(lengths.tolist(), each.tolist()):
-            places.append((length, rank[length], n, sequence, offset))
+            places.append((length, rank[length], times, sequence, offset))
             rank[length] += n * times
             counts[length] -= n * times
             offset += n * length
@@ -124,10 +126,10 @@ def pack_documents(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
-            _, first, each, sequence, offset = places[np.searchsorted(keys, length << 48 | rank, "right") - 1].T
+            _, first, times, sequence, offset = places[np.searchsorted(keys, length << 48 | rank, "right") - 1].T
             batch = batch.drop_columns(["rank"])
-            batch = batch.append_column("sequence_id", pa.array(sequence + (rank - first) // each))
-            yield batch.append_column("offset", pa.array(offset + (rank - first) % each * length))
+            batch = batch.append_column("sequence_id", pa.array(sequence + (rank - first) % times))
+            yield batch.append_column("offset", pa.array(offset + (rank - first) // times * length))
 
     ranked = pieces.join(made.select("length", "part", "before"), ["length", "part"])
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]

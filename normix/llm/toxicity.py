@@ -27,7 +27,6 @@ from normix.llm.training import bounded, fold
 from normix.session import read_table
 
 MAX_LABELLED = 40_000
-MAX_TERMS = 1_000
 MIN_DOCUMENTS = 4
 MIN_CONTEXTS = 4
 MIN_RATIO = 20
@@ -136,7 +135,7 @@ def count_hits(text: str | None, lexicon: FuzzyLexicon) -> tuple[int, int, int]:
 
 
 def learn_terms(known: DataFrame) -> list[str]:
-    """The terms of toxic documents in ``known`` (``text``, ``label``), at most ``MAX_TERMS``.
+    """The terms of toxic documents in ``known`` (``text``, ``label``).
 
     Documents with the same words in the same order count once. Near copies repeat
     words with their neighbours, so a term must also stand between different words.
@@ -149,14 +148,14 @@ def learn_terms(known: DataFrame) -> list[str]:
     used = known.select("label", F.explode(F.array_distinct(words)).alias("word")).where("length(word) > 2").groupBy("word")
     used = used.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
     ratio = F.col("toxic") / sizes[1] / ((F.col("other") + 0.5) / sizes[0])
-    often = used.where((F.col("toxic") >= MIN_DOCUMENTS) & (ratio >= MIN_RATIO)).orderBy(F.desc("toxic"), "word").limit(20 * MAX_TERMS)
+    often = used.where((F.col("toxic") >= MIN_DOCUMENTS) & (ratio >= MIN_RATIO))
     around = known.where("label = 1").select(F.concat(F.array(F.lit("")), words).alias("w"))
     around = around.select(F.explode(F.arrays_zip(F.expr("slice(w, 2, size(w))").alias("word"), F.col("w").alias("before"), F.expr("slice(w, 3, size(w))").alias("after"))).alias("p"))
     contexts = around.select("p.word", F.struct("p.before", "p.after").alias("context")).join(F.broadcast(often), "word")
     contexts = contexts.groupBy("word", "toxic").agg(F.countDistinct("context").alias("contexts"))
     # A real term appears in about as many contexts as documents, up to a number that settles it.
     varied = contexts.where((F.col("contexts") >= MIN_CONTEXTS) & (2 * F.col("contexts") >= F.least("toxic", F.lit(50))))
-    return sorted(r.word for r in varied.orderBy(F.desc("toxic"), "word").limit(MAX_TERMS).collect())
+    return sorted(r.word for r in varied.collect())
 
 
 def ordinary_words(known: DataFrame, terms: list[str]) -> list[str]:

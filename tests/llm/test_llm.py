@@ -74,13 +74,15 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("n, ids", [(0, 4), (1, 4), (256, 1), (257, 2), (5000, 3000)])
+@pytest.mark.parametrize("n, ids", [(0, 4), (1, 4), (256, 1), (257, 2), (5000, 3000), (80_000, 70_000)])
 def test_huffman_round_trip(n, ids):
     values = np.minimum(np.random.default_rng(n).zipf(1.3, n) - 1, ids - 1)
+    values = np.concatenate([values, np.arange(ids)]) if ids > n // 2 else values
+    n = len(values)
     lengths = huffman.code_lengths(np.bincount(values, minlength=ids))
     data, starts = huffman.encode(values, lengths, 64)
     assert huffman.decode(data, n, lengths, starts, 64).tolist() == values.tolist()
-    assert lengths.max() <= huffman.LONGEST_CODE
+    assert lengths.max() <= max(huffman.LONGEST_CODE, np.unique(values).size.bit_length())
 
 
 def test_token_files_round_trip(spark, odd_docs, folder):
@@ -108,6 +110,13 @@ def test_packing_is_gapless_whole_and_tight(odd_docs, folder):
     assert _all(packing.pack_documents(odd_docs.limit(0), folder(), default_vocabulary())) == []
 
 
+def test_copies_go_to_different_sequences(spark, folder):
+    text = _prose(1, 60)
+    docs = spark.createDataFrame([(i // 5, text) for i in range(60)], "doc_id BIGINT, text STRING")
+    got = packing.pack_documents(docs, folder(), default_vocabulary()).toPandas()
+    assert got.sequence_id.nunique() < 12 and got.groupby("doc_id").sequence_id.nunique().min() >= 4
+
+
 def test_two_smaller_pieces_replace_one_that_leaves_a_gap():
     counts = np.bincount([6, 3, 2, 2], minlength=11)
     assert sorted(packing._fill(counts, 10)) == [2, 2, 6]
@@ -171,6 +180,26 @@ def test_mixture_meets_its_targets(labelled, odd_docs, folder):
     assert mixing.mix(odd_docs, folder()).count() == odd_docs.count() and _all(mixing.mix(odd_docs.limit(0), folder())) == []
 
 
+def test_three_sets_of_shares_hold_at_once(spark, folder):
+    tokens = np.random.default_rng(4).integers(1, 900, (3, 2, 2)).astype(float)
+    rows = [(*(f"{'slt'[d]}{v}" for d, v in enumerate(at)), int(n)) for at, n in np.ndenumerate(tokens)]
+    cells = spark.createDataFrame(rows, "source STRING, lang STRING, topic STRING, tokens BIGINT")
+    targets = {"source": {"s0": 0.5, "s2": 0.1}, "lang": {"l0": 0.3, "l1": 0.7}, "topic": 0.5}
+    root = tokens.sum((0, 1)) ** 0.5
+    want, shares = tokens / tokens.sum(), [np.array([0.5, 0.4, 0.1]), np.array([0.3, 0.7]), root / root.sum()]
+    for _ in range(200):
+        for d, share in enumerate(shares):
+            others = tuple(i for i in range(3) if i != d)
+            want *= np.expand_dims(share / want.sum(others), others)
+    got = {(r.source, r.lang, r.topic): r.weight / tokens.sum() for r in _all(mixing.rake(cells, targets, folder(), tolerance=1e-7))}
+    assert np.allclose([got[r[:3]] for r in rows], want.ravel(), rtol=1e-5)
+    none = mixing.rake(cells, {"source": {"s0": 1.0}}, folder())
+    assert {r.source for r in _all(none.where("weight > 0"))} == {"s0"}
+    diagonal = spark.createDataFrame([("a", "x", 1), ("b", "y", 1)], "source STRING, lang STRING, tokens BIGINT")
+    with pytest.warns(UserWarning, match="off its target"):
+        mixing.rake(diagonal, {"source": {"a": 0.9, "b": 0.1}, "lang": {"x": 0.1, "y": 0.9}}, folder(), sweeps=3)
+
+
 def test_language_of_held_out_texts(spark, odd_docs):
     other = lambda text: text[::-1]
     rows = [(i, _prose(i) if i % 2 else other(_prose(i)), "en" if i % 2 else "ne") for i in range(60)]
@@ -183,8 +212,9 @@ def test_language_of_held_out_texts(spark, odd_docs):
 
 def test_rare_languages_are_learned_from_all_their_texts(spark):
     rows = [(i, _prose(i), "en") for i in range(600)] + [(600 + i, f"rara{'abc'[i]} lingua", "la") for i in range(3)]
-    learned = language.learn_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), 20)
-    assert set(learned) == {"en", "la"} and learned["la"].split() == ["lingua", "raraa", "rarab", "rarac"]
+    learned = language.learn_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), 2000)
+    assert set(learned) == {"en", "la"} and set(learned["la"].split()) == {"lingua", "raraa", "rarab", "rarac"}
+    assert 1500 < len(learned["en"]) < 4000
 
 
 def test_phrases_are_longest_matches():
