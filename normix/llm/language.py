@@ -26,7 +26,12 @@ from normix.session import read_table
 UNKNOWN = "und"
 LETTERS_PER_LANGUAGE = 60_000
 WORDS_KEPT = 500_000
-LETTERS = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+")
+
+
+def letters_of(text: str) -> list[str]:
+    """The runs of letters in a text; fractions and numerals like "½" and "Ⅷ" are none."""
+    return [part for found in WORD.findall(text) for part in ([found] if found.isalpha() else re.findall(r"\w+", "".join(c if c.isalpha() else " " for c in found)))]
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -77,7 +82,7 @@ class PhraseCounter(dict):
         self.automata = [suffix_automaton(text) for text in texts]
 
     def __missing__(self, word: str) -> int:
-        parts = LETTERS.findall(word)
+        parts = letters_of(word)
         found = sum(map(len, parts))
         for i, automaton in enumerate(self.automata, 1):
             found |= sum(count_phrases(f" {part} ", automaton) for part in parts) << 40 * i
@@ -115,7 +120,7 @@ def learn_languages(docs: DataFrame, letters: int = LETTERS_PER_LANGUAGE) -> dic
     for row in chosen.select("lang", "sentence").distinct().orderBy("lang", F.xxhash64("sentence"), "sentence").toLocalIterator():
         text = learned.setdefault(row.lang, "")
         if len(text) < letters:
-            learned[row.lang] = text + " " + " ".join(LETTERS.findall(row.sentence[:letters])) + " "
+            learned[row.lang] = text + " " + " ".join(letters_of(row.sentence[:letters])) + " "
     return learned
 
 

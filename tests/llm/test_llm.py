@@ -203,10 +203,10 @@ def test_three_sets_of_shares_hold_at_once(spark, folder):
 def test_language_of_held_out_texts(spark, odd_docs):
     other = lambda text: text[::-1]
     rows = [(i, _prose(i) if i % 2 else other(_prose(i)), "en" if i % 2 else "ne") for i in range(60)]
-    docs = spark.createDataFrame([*rows, (60, "123 !", "en"), (61, None, None)], "doc_id BIGINT, text STRING, lang STRING")
+    docs = spark.createDataFrame([*rows, (60, "123 !", "en"), (61, None, None), (62, "½ ² ① Ⅷ", None)], "doc_id BIGINT, text STRING, lang STRING")
     found = docs.select("doc_id", language.predict_language(language.learn_languages(docs.where("doc_id < 40"))).alias("p"))
     got = {r.doc_id: r.p.lang_pred for r in _all(found)}
-    assert all(got[i] == lang for i, _, lang in rows) and got[60] == got[61] == "und"
+    assert all(got[i] == lang for i, _, lang in rows) and got[60] == got[61] == got[62] == "und"
     assert {r.p.lang_pred for r in _all(odd_docs.select(language.predict_language({}).alias("p")))} == {"und"}
 
 
