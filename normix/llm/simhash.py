@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normix.llm.components import connected_components
-from normix.session import output_dir, read_table, write_table
+from normix.session import broadcast_if_small, output_dir, read_table, stored, write_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
+# A longer list is compared block by block, each pair of blocks on its own.
+LONGEST_LIST = 20_000
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -85,7 +87,25 @@ def _links(key: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordB
     return pa.record_batch({"a": prints[linked].view(np.int64), "b": prints[root[linked]].view(np.int64)})
 
 
-def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def split_long_lists(lists: DataFrame, longest: int) -> DataFrame:
+    """The ``lists`` (``key``, ``fingerprint``) with those over ``longest`` replaced by lists of two of their blocks each.
+
+    Any two fingerprints of a list are still together in one, so that no link is lost.
+    """
+    long = stored(lists.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > longest))
+    if long.isEmpty():
+        return lists
+    blocks = F.ceil(2 * F.col("n") / F.lit(longest)).cast("int")
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    blocked = lists.join(broadcast_if_small(long.select("key", blocks.alias("blocks"))), "key", "left").withColumn("own", own)
+    others = F.when(F.col("blocks").isNull(), F.array(F.lit(None).cast("int"))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    paired = blocked.select("key", "fingerprint", "own", F.explode(others).alias("other"))
+    # A long list has two blocks or more, so that a block's own fingerprints meet in each of its pairs.
+    pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    return paired.where("other IS NULL OR own != other").select(F.when(F.col("other").isNull(), F.col("key")).otherwise(pair).alias("key"), "fingerprint")
+
+
+def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, longest: int = LONGEST_LIST) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints (column ``fingerprint``) with few differing bits."""
     if not 0 <= max_distance <= 4:
         raise ValueError("fingerprints are found by shared bytes up to 4 differing bits")
@@ -104,8 +124,8 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
                 key, own = key[whole:], own[whole:]
         yield _links(key, own, max_distance)
 
-    lists = prints.select(F.explode(keys).alias("key"), "fingerprint").repartition("key").sortWithinPartitions("key", "fingerprint")
-    return lists.mapInArrow(link, "a long, b long")
+    lists = split_long_lists(prints.select(F.explode(keys).alias("key"), "fingerprint"), longest)
+    return lists.repartition("key").sortWithinPartitions("key", "fingerprint").mapInArrow(link, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, folder: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

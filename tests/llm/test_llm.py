@@ -150,6 +150,15 @@ def test_links_reach_along_chains(spark, folder):
     assert all(any(set(g) <= set(four) for g in simhash.byte_groups()) for four in itertools.combinations(range(8), 4))
 
 
+def test_long_lists_lose_no_link(spark, folder):
+    rng = np.random.default_rng(7)
+    center = 0x0123456789ABCDEF
+    family = {center ^ sum(1 << int(b) for b in rng.choice(40, rng.integers(0, 7), replace=False)) for _ in range(400)}
+    prints = spark.createDataFrame([(p,) for p in family], "fingerprint BIGINT")
+    groups = [{(r.node, r.component) for r in _all(simhash.connected_components(simhash.near_fingerprints(prints, longest=n), folder()))} for n in (1000, 30, 1)]
+    assert groups[0] == groups[1] == groups[2] and len(groups[0]) > 100
+
+
 def test_text_counts():
     assert count_text("a b c\na b c\n\n#x A") == (8, 9, 1, 1, 6, 1)
     assert count_text(None) == count_text("") == (0, 0, 0, 0, 0, 0)
