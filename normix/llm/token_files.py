@@ -30,6 +30,8 @@ from normix.session import output_dir, read_table, write_table
 MAGIC = b"NXTOKEN1"
 BLOCK_IDS = 256
 FILE_IDS = 1 << 22
+# Tasks that read files back; each reads several where there are more files.
+MAX_READERS = 10_000
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -152,7 +154,7 @@ def read_token_files(files: DataFrame, doc_id_type: str = "bigint") -> DataFrame
                 sums = [zlib.crc32(data[4 * (b - n) : 4 * b]) for b, n in zip(ends.tolist(), sizes.tolist())]
                 yield pa.record_batch({"doc_id": docs["doc_id"].combine_chunks(), "start": start + ends - sizes, "n_tokens": sizes, "ids_crc32": pa.array(sums, pa.int64())})
 
-    spread = files.select("file", "start").repartition(max(1, files.count()))
+    spread = files.select("file", "start").repartition(max(1, min(files.count(), MAX_READERS)))
     return spread.mapInArrow(read, f"doc_id {doc_id_type}, start long, n_tokens long, ids_crc32 long")
 
 
