@@ -10,7 +10,9 @@ Each micro-batch stores its rows, the hourly sums of their log densities, and
 the refits that it leads to, all below its own ``batch_id``. A batch that is
 replayed after a stop overwrites what it had written, so no refit is lost or
 made twice. Sums are kept per model: a refit scores only its own series' later
-rows anew. Refits of one batch run in rounds, all series together.
+rows anew. The refits that a batch leads to follow one another within a series,
+so each series is taken through all of its refits in one task. Only series with
+more rows than a task should hold are refitted in rounds, all together.
 """
 
 from __future__ import annotations
@@ -22,10 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from normix.functions.mixture import is_finite
+from normix.operators.em import LOCAL_MAX_ROWS, MAX_ITER
 from normix.operators.models import attach_model_in_force, component_slots, published_versions
+from normix.operators.paramsets import STATUS_OK, check_sets
 from normix.operators.scoring import score_rows
-from normix.plans.fit_from_params import fit_from_sets
+from normix.plans.fit_from_params import DEFAULT_TOL, fit_from_sets
 from normix.session import broadcast_if_small, output_dir, read_if_written, read_table, stored
+from normix.streaming.drift_local import make_follower
 from normix.streaming.jobs import LATE_SECONDS, ORDER_SLACK_SECONDS, measurement_stream, start
 
 HOURS_OF_DRIFT = 24
@@ -50,8 +55,8 @@ def _hours_later(time: str, hours: int) -> Column:
 class DriftWatch:
     """The stored state of one watch: rows, hourly sums and refits below ``out``."""
 
-    def __init__(self, spark: SparkSession, published_models: DataFrame, series: DataFrame, out: str):
-        self.spark, self.series, self.out = spark, series, out
+    def __init__(self, spark: SparkSession, published_models: DataFrame, series: DataFrame, out: str, local_max_rows: int = LOCAL_MAX_ROWS):
+        self.spark, self.series, self.out, self.local_max_rows = spark, series, out, local_max_rows
         self.published = published_models.select("model_id", "series_id", "version", "valid_from", "component", "mean", "std", "weight")
         self.slots = component_slots(published_models)
 
@@ -91,7 +96,7 @@ class DriftWatch:
             judged = judged.where(_hours_later("hour", 1) <= until)
         in_order = Window.partitionBy("series_id").orderBy("hour")
         drifts = F.col("total") / F.col("n") < F.col("level")
-        judged = judged.withColumn("drifts", drifts).withColumn("breaks", (~drifts | (F.lag("model_id").over(in_order) != F.col("model_id"))).cast("int"))
+        judged = judged.withColumn("drifts", drifts).withColumn("breaks", (~drifts | (F.lag("model_id", 1, 0).over(in_order) != F.col("model_id"))).cast("int"))
         judged = judged.withColumn("stretch", F.sum("breaks").over(in_order)).where("drifts")
         since = F.min("hour").over(Window.partitionBy("series_id", "stretch"))
         long_enough = judged.withColumn("since", since).where(F.col("hour") >= _hours_later("since", HOURS_OF_DRIFT - 1))
@@ -105,6 +110,25 @@ class DriftWatch:
         fit = fit_from_sets(known, self.series, stored(sets), reject_non_finite=False, require_k_distinct=True)
         return due.drop("model_id").join(fit.components, "series_id", "left").select(*REFIT_COLUMNS)
 
+    def _refit_in_tasks(self, due: DataFrame, rows: DataFrame, models: DataFrame, refits: DataFrame, until: Column | None) -> DataFrame:
+        """As :meth:`_refit`, with all refits that follow the first one of each series."""
+        usable = check_sets(models, ["model_id"]).select("model_id", (F.col("status") == STATUS_OK).alias("usable"))
+        done = refits.groupBy("series_id").agg(F.unix_micros(F.max("valid_from")).alias("done"))
+        tol = self.series.select("series_id", F.col("tol").cast("double").alias("tol"))
+        versions = published_versions(models, self.slots).join(usable, "model_id").join(due.select("series_id"), "series_id", "left_semi")
+        versions = versions.join(done, "series_id", "left").join(tol, "series_id", "left").select(
+            *(c for c in versions.columns if c not in ("model_id", "valid_from", "valid_to")),
+            F.unix_micros("valid_from").alias("begin"),
+            F.coalesce("tol", F.lit(DEFAULT_TOL)).alias("tol"),
+            F.coalesce("done", F.lit(0)).alias("since"),
+            F.lit(float("inf")).alias("until") if until is None else F.unix_micros(until).cast("double").alias("until"),
+        )
+        known = rows.join(broadcast_if_small(due.select("series_id")), "series_id").select("series_id", F.unix_micros("measured_at").alias("at"), "value")
+        schema = SCHEMAS["refits"].replace("valid_from TIMESTAMP", "end BIGINT")
+        follow = make_follower(self.slots, MAX_ITER, HOURS_OF_DRIFT, TOLERANCE)
+        made = known.groupBy("series_id").cogroup(versions.groupBy("series_id")).applyInPandas(follow, schema)
+        return made.withColumn("valid_from", F.timestamp_micros("end")).select(*REFIT_COLUMNS)
+
     def settle(self, batch_id: int, step: int, until: Column | None) -> None:
         """Make the refits that the hours ending by ``until`` call for, or all hours without it."""
         for step in count(step):
@@ -113,10 +137,18 @@ class DriftWatch:
             due = self._due(self.read("hours", batch_id, step), refits, models, until)
             if due.isEmpty():
                 return
-            self._write(self._refit(due, rows, models), "refits", batch_id, step)
+            sizes = rows.join(broadcast_if_small(due), "series_id").groupBy("series_id").agg(F.count("*").alias("n"))
+            large = stored(due.join(sizes.where(F.col("n") > self.local_max_rows), "series_id").select(*due.columns))
+            small = due.join(large, "series_id", "left_anti")
+            found = self._refit_in_tasks(stored(small), rows, models, refits, until)
+            if not large.isEmpty():
+                found = found.unionByName(self._refit(large, rows, models))
+            self._write(found, "refits", batch_id, step)
             made = self.read("refits", batch_id, step + 1)
             new = made.where((F.col("batch_id") == batch_id) & (F.col("step") == step) & (F.col("component") == 0)).select("series_id", F.col("valid_from").alias("since"))
-            later = rows.join(broadcast_if_small(new), "series_id").where("measured_at >= since")
+            new = stored(new)
+            first = new.groupBy("series_id").agg(F.min("since").alias("since"))
+            later = rows.join(broadcast_if_small(first), "series_id").where("measured_at >= since")
             models = self._models(made)
             own = models.join(new, (models.series_id == new.series_id) & (models.valid_from == new.since), "left_semi").where(F.col("version") == REFIT_VERSION)
             sums = self._sums(later.drop("since"), models).join(broadcast_if_small(stored(own.select("model_id").distinct())), "model_id", "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -9,7 +10,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 
 import bruteforce as bf
-from normix.streaming.refit import DriftWatch, watch_for_drift
+from normix.streaming.refit import SCHEMAS, DriftWatch, watch_for_drift
+from small_tables import series_row
 
 HOUR = pd.Timedelta(hours=1)
 
@@ -88,3 +90,24 @@ def test_refits_equal_a_simulation_and_survive_stops(spark, scratch, sf01):
     assert len(got) == watch.refits().count() and got.keys() == {(s, pd.Timestamp(t).tz_localize(None), j) for s, t, j in want}
     for (s, t, j), value in want.items():
         np.testing.assert_allclose(got[s, pd.Timestamp(t).tz_localize(None), j], value, rtol=1e-6)
+
+
+def test_refits_of_one_series_follow_one_another_in_one_step(spark, scratch):
+    # Made up for the test: a level that jumps every second day, measured four times an hour.
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rng = np.random.default_rng(5)
+    times = [start + dt.timedelta(minutes=15 * i) for i in range(4 * 24 * 6)]
+    rows = [(i, 7, float(1000 * 3 ** (i // 192) + rng.normal()), t, t) for i, t in enumerate(times)]
+    rows = spark.createDataFrame(rows, SCHEMAS["rows"])
+    columns = "model_id BIGINT, series_id BIGINT, version INT, valid_from TIMESTAMP, component INT, mean DOUBLE, std DOUBLE, weight DOUBLE"
+    published = spark.createDataFrame([(1, 7, 1, start, 0, 0.0, 1.0, 1.0)], columns)
+    found = []
+    for name, local_max_rows in (("in-tasks", 1_000_000), ("in-rounds", 0)):
+        watch = DriftWatch(spark, published, series_row(spark, 1), f"{scratch}/{name}", local_max_rows)
+        watch.take(rows, 0)
+        watch.finish()
+        found.append(watch.refits().orderBy("valid_from").toPandas())
+        if name == "in-tasks":
+            assert watch.read("refits").select("batch_id", "step").distinct().count() < len(found[0])
+    assert len(found[0]) > 2
+    pd.testing.assert_frame_equal(*found, rtol=1e-9)
