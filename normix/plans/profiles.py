@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normix.functions.mixture import is_finite
 from normix.sources.tables import load
 
+# A task holds an entry for each of its ids or distinct values, so their number is bounded.
+ROWS_PER_TASK = 500_000
+
 
 def column_profile(measurements: DataFrame) -> DataFrame:
     """Per series: delivered rows, NULL / non-finite / finite counts, and over
@@ -15,9 +20,11 @@ def column_profile(measurements: DataFrame) -> DataFrame:
     range and number of distinct values (``-0.0`` equals ``0.0``).
 
     The deduplication and the delivered-row count share one aggregate keyed
-    by ``measurement_id``; the profile is a second, partially aggregated one.
+    by ``measurement_id``; the profile is a second one, spread by series and value.
+    The number of tasks grows with the rows, so that the memory of one does not.
     """
-    per_id = measurements.groupBy("measurement_id").agg(
+    n_tasks = max(measurements.sparkSession.sparkContext.defaultParallelism, math.ceil(measurements.count() / ROWS_PER_TASK))
+    per_id = measurements.select("measurement_id", "series_id", "value").repartition(n_tasks, "measurement_id").groupBy("measurement_id").agg(
         F.first("series_id").alias("series_id"),
         F.first("value").alias("value"),
         F.count(F.lit(1)).alias("copies"),
@@ -26,7 +33,8 @@ def column_profile(measurements: DataFrame) -> DataFrame:
     fin = x.isNotNull() & is_finite(x)
     fx = F.when(fin, x)
     n_values = F.count(fx)
-    prof = per_id.groupBy("series_id").agg(
+    distinct = F.when(fin, F.when(x == 0, F.lit(0.0)).otherwise(x))
+    prof = per_id.withColumn("distinct", distinct).repartition(n_tasks, "series_id", "distinct").groupBy("series_id").agg(
         F.sum("copies").alias("n_delivered"),
         F.count(F.when(x.isNull(), True)).alias("n_null"),
         F.count(F.when(x.isNotNull() & ~is_finite(x), True)).alias("n_not_finite"),
@@ -35,7 +43,7 @@ def column_profile(measurements: DataFrame) -> DataFrame:
         F.stddev_pop(fx).alias("std_pop"),
         F.min(fx).alias("min"),
         F.max(fx).alias("max"),
-        F.count_distinct(F.when(fin, F.when(x == 0, F.lit(0.0)).otherwise(x))).alias("_nd"),
+        F.count_distinct("distinct").alias("_nd"),
     )
     return prof.select(
         "series_id",
