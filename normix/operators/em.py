@@ -18,7 +18,10 @@ Centring on the current mean keeps the one-pass variance accurate even for
 levels near 1e7 with a small spread, and log space keeps far outliers finite.
 
 Groups of few rows are fitted whole in one task each, from their rows to their
-result (:mod:`normix.operators.em_local`). The driver holds only the model of a
+result (:mod:`normix.operators.em_local`). Rows of larger groups are first summed
+up in narrow bins, by one aggregate, and every step is taken from these sums,
+which give what the rows give up to rounding. Where a component becomes too
+narrow for the bins, the fit goes on from that state with passes over the rows. The driver holds only the model of a
 batch of large groups; their data stays in the executors, cached once and
 spread evenly over tasks. The aggregate is partial then final, so a group
 holding a third of all rows costs one partial row per task, not a hot shuffle
@@ -47,7 +50,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from normix.functions.mixture import HALF_LN_2PI, mean_col, std_col, weight_col
-from normix.operators.em_local import KIND_FIT, KIND_REJECT, RESULT_FIELDS, make_group_fitter
+from normix.operators.em_local import KIND_COARSE, KIND_FIT, KIND_REJECT, POINTS, RESULT_FIELDS, make_binned_fitter, make_group_fitter
 from normix.session import BROADCAST_MAX_ROWS, broadcast_if_small, read_if_written, stored
 
 MAX_ITER = 1000
@@ -56,6 +59,9 @@ MAX_ITER = 1000
 GROUPS_PER_BATCH = 100_000
 # A group with more rows than this is spread over tasks; see fit_groups.
 LOCAL_MAX_ROWS = 1_000_000
+# Bins per standard deviation, and the number of rows above which a group is fitted from
+# them; groups that need narrower bins go on with the next, then with their rows.
+BINS = ((64, 20_000), (512, 100_000), (8192, 1_000_000))
 # Cached rows per task for the passes (16 bytes each).
 ROWS_PER_PARTITION = 2_000_000
 # A one-pass variance that keeps less than this fraction of the squared mean
@@ -344,16 +350,23 @@ def fit_groups(
     data = data.select(*[F.col(c).alias(c) for c in data_cols], F.col(value).cast("double").alias("x"))
     prev = F.col("prev_log_likelihood") if "prev_log_likelihood" in starts.columns else F.lit(None)
     params = [F.col(name(j)).cast("double").alias(f"_{p}{j}") for j in range(slots) for p, name in (("m", mean_col), ("s", std_col), ("w", weight_col))]
-    sizes = data.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = data.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_rows"), F.avg("x").alias("_mid"), F.stddev_pop("x").alias("_std"))
     sized = stored(
         starts.select(*group_cols, F.col("k").alias("_k"), F.col("t0").alias("_t0"), F.col("tol").alias("_tol"), prev.cast("double").alias("_prev"), *params)
         .join(sizes, list(data_cols), "left")
     )
     log_folder = f"{trace}/{TASK_STATES}" if trace and trace.startswith(READABLE_WHILE_OPEN) else None
+    fits, rejects = [], [sized.where("_rows IS NULL").select(*group_cols, F.lit(REASON_NO_ROWS).alias("reason"), F.col("_t0").alias("iteration"))]
+    for per_std, above in BINS if log_folder or not trace else ():
+        large = sized.where(F.col("_rows") > above)
+        if not large.isEmpty():
+            fit, rejected, coarse = _fit_in_bins(data, large, per_std, group_cols, data_cols, slots, max_iter, log_folder)
+            fits.append(fit)
+            rejects.append(rejected)
+            sized = stored(sized.where(F.col("_rows") <= above).unionByName(coarse))
     is_local = F.col("_rows") <= (0 if trace and not log_folder else local_max_rows)
     n_large = sized.where(~is_local).count()
 
-    fits, rejects = [], [sized.where("_rows IS NULL").select(*group_cols, F.lit(REASON_NO_ROWS).alias("reason"), F.col("_t0").alias("iteration"))]
     for fit, rejected in (
         _fit_in_tasks(data, sized.where(is_local), group_cols, data_cols, slots, max_iter, log_folder),
         *_fit_in_passes(data, sized.where(~is_local), n_large, group_cols, data_cols, slots, max_iter, trace),
@@ -369,12 +382,36 @@ def _fit_in_tasks(data, starts, group_cols, data_cols, slots, max_iter, log_fold
     rows = data.join(broadcast_if_small(keys), list(data_cols), "left_semi")
     schema = T.StructType([starts.schema[c] for c in group_cols] + RESULT_FIELDS)
     fitter = make_group_fitter(group_cols, slots, max_iter, log_folder)
-    result = stored(rows.groupBy(*data_cols).cogroup(starts.groupBy(*data_cols)).applyInPandas(fitter, schema))
+    return _split_result(stored(rows.groupBy(*data_cols).cogroup(starts.groupBy(*data_cols)).applyInPandas(fitter, schema)), group_cols)
+
+
+def _split_result(result: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     fits = result.where(F.col("kind") == KIND_FIT).withColumnRenamed("iteration", "n_iter")
     rejects = result.where(F.col("kind") == KIND_REJECT)
     return fits.select(*group_cols, *(f.name for f in FIT_FIELDS)), rejects.select(*group_cols, *(f.name for f in REJECT_FIELDS))
 
 
+def _fit_in_bins(data, starts, per_std, group_cols, data_cols, slots, max_iter, log_folder) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fits and rejects of large groups, and the states from which the others have to go on with narrower bins."""
+    starts = starts.withColumn("_width", F.greatest(F.col("_std"), F.lit(1e-300)) / per_std)
+    keys = stored(starts.select(*data_cols, "_mid", "_width").distinct())
+    rows = data.join(broadcast_if_small(keys), list(data_cols))
+    place = (F.col("x") - F.col("_mid")) / F.col("_width")
+    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), 2 * (place - F.floor(place)) - 1)))
+    rows = rows.select(*data_cols, F.floor(place).alias("_bin"), angle.alias("_angle"))
+    bins = stored(rows.groupBy(*data_cols, "_bin").agg(*(F.sum(F.cos(F.col("_angle") * i)).alias(f"_t{i}") for i in range(POINTS))))
+    of_start = bins.join(broadcast_if_small(starts.select(*group_cols)), list(data_cols)).select(*(F.col(c).alias(c) for c in group_cols), "_bin", *(f"_t{i}" for i in range(POINTS)))
+    schema = T.StructType([starts.schema[c] for c in group_cols] + RESULT_FIELDS)
+    fitter = make_binned_fitter(group_cols, slots, max_iter, log_folder)
+    result = stored(of_start.groupBy(*group_cols).cogroup(starts.groupBy(*group_cols)).applyInPandas(fitter, schema))
+    state = [F.first("iteration").alias("_t0"), F.first("log_likelihood").alias("_prev")]
+    for j in range(slots):
+        state += [F.max(F.when(F.col("component") == j, F.col(c))).alias(f"_{c[0]}{j}") for c in ("mean", "std", "weight")]
+    coarse = result.where(F.col("kind") == KIND_COARSE).groupBy(*group_cols).agg(*state)
+    same = [c for c in starts.columns if c not in coarse.columns and c != "_width"]
+    return *_split_result(result, group_cols), coarse.join(starts.select(*group_cols, *same), list(group_cols))
+
+
 def _fit_in_passes(data, starts, n_groups, group_cols, data_cols, slots, max_iter, trace) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Fits and rejects of large groups, batch by batch."""
     spark = data.sparkSession

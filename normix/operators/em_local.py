@@ -31,6 +31,7 @@ HALF_LN_2PI = 0.5 * math.log(2.0 * math.pi)
 
 KIND_FIT = "fit"
 KIND_REJECT = "reject"
+KIND_COARSE = "coarse"  # the bins are too wide for this state; the fit goes on from it elsewhere
 
 RESULT_FIELDS = [
     T.StructField("kind", T.StringType()),
@@ -47,9 +48,52 @@ RESULT_FIELDS = [
 ]
 
 
-def e_step(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray):
+# Points per bin. Sums over the rows of a bin that is narrow enough (see Bins.resolve)
+# then equal sums over its points up to the rounding of doubles.
+POINTS = 14
+
+
+class Bins:
+    """The rows of one large group as sums per bin, which stand for the rows in every step of a fit.
+
+    A step sums smooth functions of the value. Within a narrow bin such a
+    function is a polynomial, up to rounding, so its sum over the bin's rows
+    follows from its values at ``POINTS`` Chebyshev points. ``sums[:, i]`` is the
+    sum of the i-th Chebyshev polynomial over the rows of each bin.
+    """
+
+    def __init__(self, number: np.ndarray, sums: np.ndarray, mid: float, width: float, n_rows: int):
+        angle = np.pi * (np.arange(POINTS) + 0.5) / POINTS
+        basis = np.cos(np.arange(POINTS)[:, None] * angle[None, :]) * 2 / POINTS
+        basis[0] /= 2
+        self.half, self.n_rows = width / 2, n_rows
+        self.centres = mid + width * (number + 0.5)
+        self.points = (self.centres[:, None] + self.half * np.cos(angle)[None, :]).ravel()
+        self.weights = (sums @ basis).ravel()
+
+    def resolve(self, m: np.ndarray, s: np.ndarray, w: np.ndarray) -> bool:
+        """Whether the bins are narrow enough for this state.
+
+        Responsibilities change fast where one component takes over from
+        another; ``turn`` says by how much their log ratio changes over half a
+        bin. It matters only where both have a share near the bin.
+        """
+        if not self.half <= s.min() / 4:
+            return False
+        d = self.centres[None, :] - m[:, None]
+        terms = (np.log(w) - np.log(s))[:, None] - 0.5 * np.square(d / s[:, None])
+        slope = -d / np.square(s)[:, None]
+        top = terms.argmax(axis=0)[None, :]
+        turn = np.abs(slope - np.take_along_axis(slope, top, 0)) * self.half
+        below = np.take_along_axis(terms, top, 0) - terms
+        return not np.any((turn > 0.25) & (below <= 35 + 7 * turn))
+
+
+def e_step(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray, counts: np.ndarray | None = None):
     """Log-likelihood and responsibilities (shape ``(k, n)``) of one group under ``(m, s, w)``.
 
+    With ``counts`` each value counts so many times, in both.
+
     Components run along the first axis so that every reduction over rows
     reads contiguous memory; the work is done in place in one ``(k, n)`` array.
     """
@@ -63,20 +107,28 @@ def e_step(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray):
     np.exp(g, out=g)
     tot = g.sum(axis=0)
     g /= tot[None, :]
+    if counts is not None:
+        g *= counts[None, :]
+        return float(np.sum(counts * (top + np.log(tot)))), g
     return float(np.sum(top) + np.sum(np.log(tot))), g
 
 
-def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int, note: Callable | None = None):
+def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int, note: Callable | None = None, bins: Bins | None = None):
     """EM for one group; yields result tuples without the group columns and ``tol``.
 
     ``note(t, m, s, w, L)`` is called with every state before the next step starts.
+    With ``bins``, ``x`` are their points, and the fit stops at a state that they are too wide for.
     """
     m, s, w = (np.asarray(v, float).copy() for v in (m, s, w))
-    n = len(x)
+    n = bins.n_rows if bins else len(x)
     t = int(t0)
     k = len(m)
     while True:
-        L, g = e_step(x, m, s, w)
+        if bins and not bins.resolve(m, s, w):
+            for j in range(k):
+                yield (KIND_COARSE, t, j, m[j], s[j], w[j], prev, n, None, None)
+            return
+        L, g = e_step(x, m, s, w, bins.weights if bins else None)
         A = g.sum(axis=1)
         if note:
             note(t, m, s, w, L)
@@ -101,6 +153,30 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
         m, s, w, prev, t = new_m, new_s, new_w, L, t + 1
 
 
+def make_binned_fitter(group_cols: Sequence[str], slots: int, max_iter: int, log_folder: str | None = None):
+    """As :func:`make_group_fitter`, for one start and the bins of its rows."""
+    cols = [*group_cols, *(f.name for f in RESULT_FIELDS)]
+    log = None
+
+    def fit_bins(pdf: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+        nonlocal log
+        if log_folder and log is None:
+            log = StateLog(log_folder)
+        out = []
+        for start in starts.to_dict("records") if len(pdf) else []:
+            key = {c: start[c] for c in group_cols}
+            sums = pdf[[f"_t{i}" for i in range(POINTS)]].to_numpy(dtype=float)
+            bins = Bins(pdf["_bin"].to_numpy(dtype=float), sums, start["_mid"], start["_width"], int(start["_rows"]))
+            m, s, w = (np.array([start[f"_{p}{j}"] for j in range(int(start["_k"]))], dtype=float) for p in "msw")
+            prev = math.nan if pd.isna(start["_prev"]) else float(start["_prev"])
+            note = partial(log.write, key) if log else None
+            fit = fit_one(bins.points, m, s, w, int(start["_t0"]), float(start["_tol"]), prev, max_iter, note, bins)
+            out += [(*key.values(), *rec, float(start["_tol"])) for rec in fit]
+        return pd.DataFrame(out, columns=cols)
+
+    return fit_bins
+
+
 class StateLog:
     """A file in a shared folder to which one task appends the states of its fits, a line each.
 
