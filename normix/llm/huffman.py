@@ -12,6 +12,8 @@ from functools import reduce
 import numpy as np
 
 LONGEST_CODE = 16
+# Ids coded in one step, which bounds the memory beside the ids and the bits.
+IDS_AT_ONCE = 1 << 16
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -64,18 +66,26 @@ def encode(ids: np.ndarray, lengths: np.ndarray, block: int) -> tuple[bytes, np.
     """The coded bits, and the bit at which each block of ``block`` ids begins."""
     if not len(ids):
         return b"", np.empty(0, np.uint64)
-    bits = lengths.astype(np.uint64)[ids]
-    ends = np.cumsum(bits, dtype=np.uint64)
-    starts = ends - bits
-    # Each code lies in the 64 bits from the 32-bit word in which it begins.
-    placed = canonical_codes(lengths)[ids] << (np.uint64(64) - bits - (starts & np.uint64(31)))
-    word = (starts >> np.uint64(5)).astype(np.int64)
-    first = np.flatnonzero(np.diff(word, prepend=-1))
-    joined = np.bitwise_or.reduceat(placed, first)
-    out = np.zeros(int(word[-1]) + 2, np.uint32)
-    out[word[first]] = (joined >> np.uint64(32)).astype(np.uint32)
-    out[word[first] + 1] |= joined.astype(np.uint32)
-    return out.astype(">u4").tobytes()[: int(ends[-1] + np.uint64(7)) // 8], starts[::block].copy()
+    codes, sizes = canonical_codes(lengths), lengths.astype(np.uint64)
+    n_bits = int(lengths[ids].sum(dtype=np.uint64))
+    out = np.zeros(n_bits // 32 + 2, np.uint32)
+    block_starts, at = [], np.uint64(0)
+    step = block * max(1, IDS_AT_ONCE // block)
+    for i in range(0, len(ids), step):
+        part = ids[i : i + step]
+        bits = sizes[part]
+        ends = np.cumsum(bits, dtype=np.uint64) + at
+        starts = ends - bits
+        # Each code lies in the 64 bits from the 32-bit word in which it begins.
+        placed = codes[part] << (np.uint64(64) - bits - (starts & np.uint64(31)))
+        word = (starts >> np.uint64(5)).astype(np.int64)
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        joined = np.bitwise_or.reduceat(placed, first)
+        out[word[first]] |= (joined >> np.uint64(32)).astype(np.uint32)
+        out[word[first] + 1] |= joined.astype(np.uint32)
+        block_starts.append(starts[::block].copy())
+        at = ends[-1]
+    return out.astype(">u4").tobytes()[: (n_bits + 7) // 8], np.concatenate(block_starts)
 
 
 def decode(data: bytes, n_ids: int, lengths: np.ndarray, starts: np.ndarray, block: int) -> np.ndarray:
@@ -88,14 +98,14 @@ def decode(data: bytes, n_ids: int, lengths: np.ndarray, starts: np.ndarray, blo
     table = np.concatenate([table, np.zeros((1 << longest) - len(table), np.uint32)])
     step = lengths.astype(np.int64)
     raw = np.frombuffer(data + bytes(8), np.uint8)
+    # The 32 bits from each byte on.
+    windows = reduce(lambda bits, i: bits << np.uint32(8) | raw[i : len(raw) - 3 + i], range(1, 4), raw[:-3].astype(np.uint32))
     at = starts.astype(np.int64)
     ids = np.zeros((len(at), block), np.uint32)
     for i in range(min(block, n_ids)):
         alive = len(at) - (i >= 1 + (n_ids - 1) % block)  # only the last block may be shorter
         p = at[:alive]
-        byte = p >> 3
-        window = reduce(lambda bits, i: bits << 8 | raw[byte + i], range(1, 4), raw[byte].astype(np.int64))
-        found = table[(window >> (32 - longest - (p & 7))) & ((1 << longest) - 1)]
+        found = table[(windows[p >> 3] >> (32 - longest - (p & 7))) & ((1 << longest) - 1)]
         ids[:alive, i] = found
         p += step[found]
     return ids.reshape(-1)[:n_ids]

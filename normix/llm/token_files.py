@@ -29,7 +29,7 @@ from normix.session import output_dir, read_table, write_table
 
 MAGIC = b"NXTOKEN1"
 BLOCK_IDS = 256
-FILE_IDS = 1 << 22
+FILE_IDS = 1 << 21
 # Tasks that read files back; each reads several where there are more files.
 MAX_READERS = 10_000
 
@@ -126,7 +126,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         store, root = _file_system(target)
         store.create_dir(root, recursive=True)
         for batch in batches:
-            for r in batch.to_pylist():
+            for r in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):  # a row may be large
                 table = pa.ipc.open_stream(r["docs"]).read_all()
                 name = f"{r['part']:06d}-{r['run']:04d}-{uuid.uuid4().hex}.tokens"
                 with store.open_output_stream(f"{root}/{name}") as out:

@@ -7,11 +7,13 @@ import re
 import struct
 from functools import lru_cache
 
-# Words whose ids a task remembers at once; the memory starts anew beyond it.
-WORDS_KEPT = 600_000
+# Words whose ids a task remembers at once. The first ones are mostly the frequent ones, so
+# the memory starts anew only after NEW_WORDS further parts that it lacks, as where the language changes.
+WORDS_KEPT = 300_000
+NEW_WORDS = 3_000_000
 LONGEST_KEPT = 64
 
-_SPACE_INSIDE_A_RUN = re.compile(r"\s (?:\s|\Z)")
+_SPACE_INSIDE_A_RUN = re.compile(r" (?:(?=\s)|\Z)(?<=\s )")
 _BEFORE_A_WORD = re.compile(r"(?= \S)")
 # Latin letters, perhaps punctuation, perhaps a line break and more of the same.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#$%&*]*)(?:\n([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#$%&*]*))?")
@@ -30,31 +32,53 @@ def default_vocabulary() -> str:
 
 
 class _KnownWords(dict):
-    """Little-endian 32-bit ids of text parts, encoded on first use."""
+    """Little-endian 32-bit ids of text parts, encoded on first use.
 
-    def __init__(self, tokenizer, prefix: str):
+    A word with punctuation, or with another word on the next line, takes the
+    ids of its pieces, which are met far more often than such a part as a whole.
+    """
+
+    def __init__(self, tokenizer, prefix: str, line_starts: _KnownWords | None = None):
         super().__init__()
-        self.tokenizer, self.prefix = tokenizer, prefix
+        self.tokenizer, self.prefix, self.line_starts = tokenizer, prefix, self if line_starts is None else line_starts
         self.model, self.letters = tokenizer.model, _byte_letters()
+        self.first_letter = prefix.translate(self.letters)
+        self.lacked = 0
+        self.marks = {mark: self._merged(mark) for mark in ("", "\n")}
 
-    def _merged(self, word: str) -> list[int]:
+    def _merged(self, word: str, first_letter: str = "") -> bytes:
         """Ids of a text that the pre-tokenizer leaves in one piece."""
-        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        if not word.isascii() or word == "\n":
+            word = word.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.model.tokenize(first_letter + word)] if word else []
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _of_marks(self, marks: str) -> bytes:
+        if marks in self.marks:
+            return self.marks[marks]
+        ids = self._merged(marks)
+        if len(marks) <= 3:
+            self.marks[marks] = ids
+        return ids
 
     def __missing__(self, part: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(part):
+        if part.isalpha() and part.isascii():
+            ids = self._merged(part, self.first_letter)
+        elif plain := _PLAIN_WORD.fullmatch(part):
             word, marks, next_word, next_marks = plain.groups()
-            ids = self._merged(self.prefix + word)
-            if marks:
-                ids += self._merged(marks)
             if next_word:
-                ids += self._merged("\n") + self._merged(next_word) + (self._merged(next_marks) if next_marks else [])
+                return self[word] + self._of_marks(marks) + self.marks["\n"] + self.line_starts[next_word] + self._of_marks(next_marks)
+            ids = self[word] + self._of_marks(marks) if marks else self._merged(word, self.first_letter)
         else:
             ids = self.tokenizer.encode(self.prefix + part, add_special_tokens=False).ids
-        ids = struct.pack(f"<{len(ids)}I", *ids)
+            ids = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) >= WORDS_KEPT:
+            self.lacked += 1
+            if self.lacked < NEW_WORDS:
+                return ids
+            self.clear()
+            self.lacked = 0
         if len(part) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
             self[part] = ids
         return ids
 
@@ -73,7 +97,8 @@ class TextEncoder:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.parts, self.words = _KnownWords(tokenizer, ""), _KnownWords(tokenizer, " ")
+        self.parts = _KnownWords(tokenizer, "")
+        self.words = _KnownWords(tokenizer, " ", self.parts)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for a null or empty text."""

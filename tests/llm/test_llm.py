@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import re
 import textwrap
+import tracemalloc
 import uuid
 import zlib
 from collections import Counter
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from normix.llm import fingerprints, huffman, language, licenses, mixing, packing, quality, rules, simhash, token_files, toxicity
+from normix.llm import fingerprints, huffman, language, licenses, mixing, packing, quality, rules, simhash, token_files, tokens, toxicity
 from normix.llm.text_stats import count_text
 from normix.llm.tokens import TextEncoder, default_vocabulary
 
@@ -74,6 +75,28 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_keeps_frequent_words_while_new_ones_come(monkeypatch):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 3)
+    monkeypatch.setattr(tokens, "NEW_WORDS", 20)
+    tokenizer, encoder = Tokenizer.from_file(default_vocabulary()), TextEncoder(default_vocabulary())
+    text = " river stone.\nCloud river, " + " river ".join(WORDS[:12])
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert "river" in encoder.words and "stone.\nCloud" not in encoder.words
+    encoder.encode(" " + " ".join(WORDS * 3))
+    assert len(encoder.words) <= 3
+
+
+def test_coding_many_ids_takes_little_memory_beside_them():
+    ids = np.random.default_rng(1).integers(0, 4000, 2_000_000).astype("<u2")
+    lengths = huffman.code_lengths(np.bincount(ids))
+    tracemalloc.start()
+    try:
+        huffman.encode(ids, lengths, 256)
+        assert tracemalloc.get_traced_memory()[1] < 10 * len(ids)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("n, ids", [(0, 4), (1, 4), (256, 1), (257, 2), (5000, 3000), (80_000, 70_000)])
 def test_huffman_round_trip(n, ids):
     values = np.minimum(np.random.default_rng(n).zipf(1.3, n) - 1, ids - 1)
