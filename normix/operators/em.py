@@ -382,7 +382,8 @@ def _fit_in_tasks(data, starts, group_cols, data_cols, slots, max_iter, log_fold
     rows = data.join(broadcast_if_small(keys), list(data_cols), "left_semi")
     schema = T.StructType([starts.schema[c] for c in group_cols] + RESULT_FIELDS)
     fitter = make_group_fitter(group_cols, slots, max_iter, log_folder)
-    return _split_result(stored(rows.groupBy(*data_cols).cogroup(starts.groupBy(*data_cols)).applyInPandas(fitter, schema)), group_cols)
+    gathered = rows.groupBy(*data_cols).agg(F.collect_list("x").alias("_x"))
+    return _split_result(stored(starts.join(gathered, list(data_cols)).mapInPandas(fitter, schema)), group_cols)
 
 
 def _split_result(result: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:

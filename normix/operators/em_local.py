@@ -1,8 +1,8 @@
 """In-task EM for groups with a proven small row count.
 
 A group whose row count is at most ``local_max_rows`` (counted by a Spark
-aggregate first) is fitted inside one task of a grouped ``applyInPandas``: its
-rows are shuffled to that task once and every iteration runs there in NumPy,
+aggregate first) is fitted inside one task: its rows are gathered there once
+and every iteration runs there in NumPy, together with those of other groups,
 instead of one Spark job per iteration. Larger groups take the distributed
 passes of :mod:`normix.operators.em`. Both use the same formulas, stop rule and
 collapse test, so a group's result does not depend on the path (up to the
@@ -15,7 +15,7 @@ import json
 import math
 import sys
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -51,6 +51,10 @@ RESULT_FIELDS = [
 # Points per bin. Sums over the rows of a bin that is narrow enough (see Bins.resolve)
 # then equal sums over its points up to the rounding of doubles.
 POINTS = 14
+# Groups take their steps together while their rows times components are at most so many.
+BLOCK_SIZE = 65_536
+# A variance that is a smaller part than this of the squared distance from the group's mean has lost digits.
+KEEPS_DIGITS = 1e-5
 
 
 class Bins:
@@ -153,6 +157,72 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
         m, s, w, prev, t = new_m, new_s, new_w, L, t + 1
 
 
+def fit_many(xs: Sequence[np.ndarray], starts: Sequence[tuple], max_iter: int, notes: Sequence[Callable] | None = None) -> Iterator[tuple[int, tuple]]:
+    """:func:`fit_one` for many groups, with the arguments ``m, s, w, t0, tol, prev`` of each in ``starts``.
+
+    Yields the position of the group with each of its result tuples. Groups of
+    like size take their steps together, so that a step of a small group costs
+    little more than its arithmetic.
+    """
+    block: list[int] = []
+    for i in sorted(range(len(xs)), key=lambda i: (len(starts[i][0]), len(xs[i]))):
+        k, n = len(starts[i][0]), len(xs[i])
+        if block and (k != len(starts[block[0]][0]) or n > 1.2 * len(xs[block[0]]) + 8 or (len(block) + 1) * k * n > BLOCK_SIZE):
+            yield from _fit_block(block, xs, starts, max_iter, notes)
+            block = []
+        block.append(i)
+    if block:
+        yield from _fit_block(block, xs, starts, max_iter, notes)
+
+
+def _fit_block(block: Sequence[int], xs, starts, max_iter: int, notes) -> Iterator[tuple[int, tuple]]:
+    """Fits of groups with equally many components, their rows padded to one length.
+
+    The sums of a step are taken around each group's mean. Where they would lose
+    digits, as with a very narrow component, the group goes on alone in :func:`fit_one`.
+    """
+    own = np.array(block)
+    m, s, w = (np.array([starts[i][p] for i in block], dtype=float) for p in range(3))
+    t, tol, prev = (np.array([starts[i][p] for i in block]) for p in (3, 4, 5))
+    n = np.array([len(xs[i]) for i in block])
+    mid = np.array([np.mean(xs[i]) for i in block])
+    powers = np.zeros((len(block), 3, n.max()))  # 1, d and d^2 of each row's distance d from the mean; 0 in the padding
+    for row, i in enumerate(block):
+        powers[row, 0, : n[row]] = 1
+        powers[row, 1, : n[row]] = xs[i] - mid[row]
+    np.square(powers[:, 1], out=powers[:, 2])
+    with np.errstate(all="ignore"):
+        while len(own):
+            g = powers[:, 1][:, None, :] - (m - mid[:, None])[:, :, None]
+            g *= (math.sqrt(0.5) / s)[:, :, None]
+            np.square(g, out=g)
+            np.subtract((np.log(w) - np.log(s) - HALF_LN_2PI)[:, :, None], g, out=g)
+            top = g.max(axis=1)
+            g -= top[:, None, :]
+            np.exp(g, out=g)
+            tot = g.sum(axis=1)
+            L = np.einsum("gn,gn->g", top + np.log(tot), powers[:, 0])
+            A, B, C = np.moveaxis(g @ (powers / tot[:, None, :]).transpose(0, 2, 1), 2, 0)
+            shift = B / A
+            var = C / A - np.square(shift)
+            conv = np.abs(L - prev) <= tol
+            stop = conv | (t >= max_iter)
+            alone = ~np.isfinite(L) | ~(stop | np.all((A > 0) & (var > KEEPS_DIGITS * np.square(shift)) & np.isfinite(var), axis=1))
+            for r in np.flatnonzero(alone):
+                i = int(own[r])
+                for rec in fit_one(xs[i], m[r], s[r], w[r], t[r], tol[r], prev[r], max_iter, notes[i] if notes else None):
+                    yield i, rec
+            for r in np.flatnonzero(~alone) if notes else ():
+                notes[own[r]](int(t[r]), m[r], s[r], w[r], float(L[r]))
+            for r in np.flatnonzero(stop & ~alone):
+                for j in range(m.shape[1]):
+                    yield int(own[r]), (KIND_FIT, int(t[r]), j, m[r, j], s[r, j], w[r, j], float(L[r]), int(n[r]), bool(conv[r]), None)
+            m, s, w, prev, t = mid[:, None] + shift, np.sqrt(var), A / n[:, None], L, t + 1
+            if np.any(stop | alone):
+                go = ~(stop | alone)
+                own, m, s, w, t, tol, prev, n, mid, powers = (v[go] for v in (own, m, s, w, t, tol, prev, n, mid, powers))
+
+
 def make_binned_fitter(group_cols: Sequence[str], slots: int, max_iter: int, log_folder: str | None = None):
     """As :func:`make_group_fitter`, for one start and the bins of its rows."""
     cols = [*group_cols, *(f.name for f in RESULT_FIELDS)]
@@ -199,31 +269,25 @@ class StateLog:
 
 
 def make_group_fitter(group_cols: Sequence[str], slots: int, max_iter: int, log_folder: str | None = None):
-    """A co-grouped map function: one data key's rows and the starts that read them.
+    """A map function over batches of starts, each with the rows that it reads in the array ``_x``.
 
-    Each task receives only the starts of the keys it fits, so the start table
-    never travels whole to a worker or to the driver. Results carry the group
-    columns, then ``RESULT_FIELDS``. With a ``log_folder`` each task logs its states there.
+    Results carry the group columns, then ``RESULT_FIELDS``. With a
+    ``log_folder`` each task logs its states there.
     """
     cols = [*group_cols, *(f.name for f in RESULT_FIELDS)]
-    log = None
-
-    def fit_key(pdf: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-        nonlocal log
-        if log_folder and log is None:
-            log = StateLog(log_folder)
-        out = []
-        x = pdf["x"].to_numpy(dtype=float)
-        grids = {p: starts[[f"_{p}{j}" for j in range(slots)]].to_numpy(dtype=float) for p in ("m", "s", "w")}
-        settings = starts[["_k", "_t0", "_tol", "_prev"]].itertuples(index=False, name=None)
-        keys = starts[list(group_cols)].itertuples(index=False, name=None)
-        for i, (key, (k, t0, tol, prev)) in enumerate(zip(keys, settings)):
-            if len(x) == 0:
-                break
-            m, s, w = (grids[p][i, : int(k)] for p in ("m", "s", "w"))
-            prev = math.nan if pd.isna(prev) else float(prev)
-            note = partial(log.write, dict(zip(group_cols, key))) if log else None
-            out += [(*key, *rec, float(tol)) for rec in fit_one(x, m, s, w, int(t0), float(tol), prev, max_iter, note)]
-        return pd.DataFrame(out, columns=cols)
 
-    return fit_key
+    def fit_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        log = None
+        for batch in batches:
+            if log_folder and log is None and len(batch):
+                log = StateLog(log_folder)
+            keys = list(batch[list(group_cols)].itertuples(index=False, name=None))
+            notes = [partial(log.write, dict(zip(group_cols, key))) for key in keys] if log else None
+            m, s, w = (batch[[f"_{p}{j}" for j in range(slots)]].to_numpy(dtype=float) for p in "msw")
+            k, t0 = (batch[c].to_numpy(dtype=int) for c in ("_k", "_t0"))
+            tol, prev = (batch[c].to_numpy(dtype=float) for c in ("_tol", "_prev"))
+            starts = [(m[i, : k[i]], s[i, : k[i]], w[i, : k[i]], t0[i], tol[i], prev[i]) for i in range(len(keys))]
+            fits = fit_many(batch["_x"].tolist(), starts, max_iter, notes)
+            yield pd.DataFrame([(*keys[i], *rec, tol[i]) for i, rec in fits], columns=cols)
+
+    return fit_batches
