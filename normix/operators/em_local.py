@@ -117,10 +117,10 @@ def e_step(x: np.ndarray, m: np.ndarray, s: np.ndarray, w: np.ndarray, counts: n
     return float(np.sum(top) + np.sum(np.log(tot))), g
 
 
-def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int, note: Callable | None = None, bins: Bins | None = None):
+def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter: int, note: Callable | None = None, bins: Bins | None = None, noted: Callable | None = None):
     """EM for one group; yields result tuples without the group columns and ``tol``.
 
-    ``note(t, m, s, w, L)`` is called with every state before the next step starts.
+    ``note(t, m, s, w, L)`` is called with every state, then ``noted()``, before the next step starts.
     With ``bins``, ``x`` are their points, and the fit stops at a state that they are too wide for.
     """
     m, s, w = (np.asarray(v, float).copy() for v in (m, s, w))
@@ -136,6 +136,8 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
         A = g.sum(axis=1)
         if note:
             note(t, m, s, w, L)
+        if noted:
+            noted()
         conv = not math.isnan(prev) and abs(L - prev) <= tol
         if conv or t >= max_iter:
             for j in range(k):
@@ -157,25 +159,25 @@ def fit_one(x: np.ndarray, m, s, w, t0: int, tol: float, prev: float, max_iter:
         m, s, w, prev, t = new_m, new_s, new_w, L, t + 1
 
 
-def fit_many(xs: Sequence[np.ndarray], starts: Sequence[tuple], max_iter: int, notes: Sequence[Callable] | None = None) -> Iterator[tuple[int, tuple]]:
+def fit_many(xs: Sequence[np.ndarray], starts: Sequence[tuple], max_iter: int, notes: Sequence[Callable] | None = None, noted: Callable | None = None) -> Iterator[tuple[int, tuple]]:
     """:func:`fit_one` for many groups, with the arguments ``m, s, w, t0, tol, prev`` of each in ``starts``.
 
     Yields the position of the group with each of its result tuples. Groups of
     like size take their steps together, so that a step of a small group costs
-    little more than its arithmetic.
+    little more than its arithmetic; ``noted()`` is called once for the states of all of them.
     """
     block: list[int] = []
     for i in sorted(range(len(xs)), key=lambda i: (len(starts[i][0]), len(xs[i]))):
         k, n = len(starts[i][0]), len(xs[i])
         if block and (k != len(starts[block[0]][0]) or n > 1.2 * len(xs[block[0]]) + 8 or (len(block) + 1) * k * n > BLOCK_SIZE):
-            yield from _fit_block(block, xs, starts, max_iter, notes)
+            yield from _fit_block(block, xs, starts, max_iter, notes, noted)
             block = []
         block.append(i)
     if block:
-        yield from _fit_block(block, xs, starts, max_iter, notes)
+        yield from _fit_block(block, xs, starts, max_iter, notes, noted)
 
 
-def _fit_block(block: Sequence[int], xs, starts, max_iter: int, notes) -> Iterator[tuple[int, tuple]]:
+def _fit_block(block: Sequence[int], xs, starts, max_iter: int, notes, noted) -> Iterator[tuple[int, tuple]]:
     """Fits of groups with equally many components, their rows padded to one length.
 
     The sums of a step are taken around each group's mean. Where they would lose
@@ -208,12 +210,14 @@ def _fit_block(block: Sequence[int], xs, starts, max_iter: int, notes) -> Iterat
             conv = np.abs(L - prev) <= tol
             stop = conv | (t >= max_iter)
             alone = ~np.isfinite(L) | ~(stop | np.all((A > 0) & (var > KEEPS_DIGITS * np.square(shift)) & np.isfinite(var), axis=1))
+            for r in np.flatnonzero(~alone) if notes else ():
+                notes[own[r]](int(t[r]), m[r], s[r], w[r], float(L[r]))
+            if noted:
+                noted()
             for r in np.flatnonzero(alone):
                 i = int(own[r])
-                for rec in fit_one(xs[i], m[r], s[r], w[r], t[r], tol[r], prev[r], max_iter, notes[i] if notes else None):
+                for rec in fit_one(xs[i], m[r], s[r], w[r], t[r], tol[r], prev[r], max_iter, notes[i] if notes else None, None, noted):
                     yield i, rec
-            for r in np.flatnonzero(~alone) if notes else ():
-                notes[own[r]](int(t[r]), m[r], s[r], w[r], float(L[r]))
             for r in np.flatnonzero(stop & ~alone):
                 for j in range(m.shape[1]):
                     yield int(own[r]), (KIND_FIT, int(t[r]), j, m[r, j], s[r, j], w[r, j], float(L[r]), int(n[r]), bool(conv[r]), None)
@@ -240,7 +244,7 @@ def make_binned_fitter(group_cols: Sequence[str], slots: int, max_iter: int, log
             m, s, w = (np.array([start[f"_{p}{j}"] for j in range(int(start["_k"]))], dtype=float) for p in "msw")
             prev = math.nan if pd.isna(start["_prev"]) else float(start["_prev"])
             note = partial(log.write, key) if log else None
-            fit = fit_one(bins.points, m, s, w, int(start["_t0"]), float(start["_tol"]), prev, max_iter, note, bins)
+            fit = fit_one(bins.points, m, s, w, int(start["_t0"]), float(start["_tol"]), prev, max_iter, note, bins, log and log.flush)
             out += [(*key.values(), *rec, float(start["_tol"])) for rec in fit]
         return pd.DataFrame(out, columns=cols)
 
@@ -250,8 +254,9 @@ def make_binned_fitter(group_cols: Sequence[str], slots: int, max_iter: int, log
 class StateLog:
     """A file in a shared folder to which one task appends the states of its fits, a line each.
 
-    Every line is handed to the file system before ``write`` returns, so a task
-    that is lost leaves all its states behind, and at most one broken line.
+    The lines of a step are handed to the file system together by ``flush``, before
+    the next step starts, so a task that is lost leaves all its states behind, and
+    at most one broken line.
     """
 
     def __init__(self, folder: str):
@@ -261,11 +266,17 @@ class StateLog:
         store, path = fs.FileSystem.from_uri("/" + local.lstrip("/") if local.startswith("/") else local)
         store.create_dir(path)
         self.file = store.open_output_stream(f"{path}/{uuid.uuid4().hex}.json")
+        self.lines: list[str] = []
 
     def write(self, key: dict, t: int, m, s, w, L: float) -> None:
         state = {"iteration": t, "log_likelihood": L, "mean": m.tolist(), "std": s.tolist(), "weight": w.tolist()}
-        self.file.write((json.dumps(key | state, default=str) + "\n").encode())
-        self.file.flush()
+        self.lines.append(json.dumps(key | state, default=str) + "\n")
+
+    def flush(self) -> None:
+        if self.lines:
+            self.file.write("".join(self.lines).encode())
+            self.file.flush()
+            self.lines.clear()
 
 
 def make_group_fitter(group_cols: Sequence[str], slots: int, max_iter: int, log_folder: str | None = None):
@@ -287,7 +298,7 @@ def make_group_fitter(group_cols: Sequence[str], slots: int, max_iter: int, log_
             k, t0 = (batch[c].to_numpy(dtype=int) for c in ("_k", "_t0"))
             tol, prev = (batch[c].to_numpy(dtype=float) for c in ("_tol", "_prev"))
             starts = [(m[i, : k[i]], s[i, : k[i]], w[i, : k[i]], t0[i], tol[i], prev[i]) for i in range(len(keys))]
-            fits = fit_many(batch["_x"].tolist(), starts, max_iter, notes)
+            fits = fit_many(batch["_x"].tolist(), starts, max_iter, notes, log and log.flush)
             yield pd.DataFrame([(*keys[i], *rec, tol[i]) for i, rec in fits], columns=cols)
 
     return fit_batches

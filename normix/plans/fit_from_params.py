@@ -59,11 +59,10 @@ def fit_from_sets(
     values = durable(non_null_values(measurements, columns=("series_id", "value")).join(broadcast_if_small(starts.select("series_id", "k")), "series_id"))
     try:
         fin = is_finite(F.col("value"))
-        profile = values.groupBy("series_id").agg(
-            F.first("k").alias("k"),
-            F.count(F.when(~fin, True)).alias("n_bad"),
-            F.count_distinct(F.when(fin, F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value")))).alias("n_distinct"),
-        )
+        aggs = [F.first("k").alias("k"), F.count(F.when(~fin, True)).alias("n_bad")]
+        if require_k_distinct:
+            aggs.append(F.count_distinct(F.when(fin, F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value")))).alias("n_distinct"))
+        profile = values.groupBy("series_id").agg(*aggs)
         reason = F.lit(None).cast("string")
         if reject_non_finite:
             reason = F.when(F.col("n_bad") > 0, F.lit(REASON_NOT_FINITE))

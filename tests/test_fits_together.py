@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -38,3 +40,26 @@ def test_fits_together_equal_fits_one_by_one(monkeypatch):
         assert (i, *rec[:3], *rec[7:]) == (j, *expected[:3], *expected[7:])
         assert rec[3:7] == (pytest.approx(expected[3:7], rel=1e-9) if rec[0] == em_local.KIND_FIT else expected[3:7])
         assert states[i] == list(range(rec[1] + (rec[0] == em_local.KIND_FIT)))
+
+
+def test_states_of_a_step_are_written_together(tmp_path):
+    rng = np.random.default_rng(6)
+    xs = [np.concatenate([rng.normal(0, 1, 20), rng.normal(6, 2, 20)]) for _ in range(30)]
+    log = em_local.StateLog(str(tmp_path))
+    writes, file = [], log.file
+
+    class Counted:
+        def write(self, data):
+            writes.append(data)
+            file.write(data)
+
+        def flush(self):
+            file.flush()
+
+    log.file = Counted()
+    notes = [partial(log.write, {"series_id": i}) for i in range(len(xs))]
+    steps = [rec[1] for _, rec in em_local.fit_many(xs, [_start(x, 2) for x in xs], 1000, notes, log.flush) if rec[2] == 0]
+    lines = [json.loads(line) for path in tmp_path.iterdir() for line in path.read_text().splitlines()]
+    assert len(lines) == sum(steps) + len(xs)
+    assert [line["iteration"] for line in lines] == sorted(line["iteration"] for line in lines)
+    assert len(writes) == max(steps) + 1
