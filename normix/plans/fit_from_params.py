@@ -27,6 +27,21 @@ def _series_tol(series: DataFrame) -> DataFrame:
     return series.select("series_id", F.coalesce(F.col("tol"), F.lit(DEFAULT_TOL)).cast("double").alias("tol"))
 
 
+def few_distinct(values: DataFrame) -> DataFrame:
+    """The series with fewer than ``k`` distinct finite values.
+
+    Each value sets one of 64 bits by its hash, so ``k`` bits prove ``k`` distinct values
+    without sending the values on. Only those of the other series are counted.
+    """
+    value = F.col("value")
+    x = F.when(is_finite(value), F.when(value == 0, F.lit(0.0)).otherwise(value))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(x), F.lit(64)).cast("int"))
+    bits = F.coalesce(F.bit_count(F.bit_or(F.when(x.isNotNull(), bit))), F.lit(0))
+    unproven = stored(values.groupBy("series_id").agg(F.first("k").alias("k"), bits.alias("bits")).where("bits < k").select("series_id"))
+    counted = values.join(broadcast_if_small(unproven), "series_id").groupBy("series_id").agg(F.first("k").alias("k"), F.count_distinct(x).alias("n_distinct"))
+    return counted.where("n_distinct < k").select("series_id")
+
+
 def fit_from_sets(
     measurements: DataFrame,
     series: DataFrame,
@@ -59,15 +74,13 @@ def fit_from_sets(
     values = durable(non_null_values(measurements, columns=("series_id", "value")).join(broadcast_if_small(starts.select("series_id", "k")), "series_id"))
     try:
         fin = is_finite(F.col("value"))
-        aggs = [F.first("k").alias("k"), F.count(F.when(~fin, True)).alias("n_bad")]
-        if require_k_distinct:
-            aggs.append(F.count_distinct(F.when(fin, F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value")))).alias("n_distinct"))
-        profile = values.groupBy("series_id").agg(*aggs)
+        profile = values.groupBy("series_id").agg(F.first("k").alias("k"), F.count(F.when(~fin, True)).alias("n_bad"))
         reason = F.lit(None).cast("string")
         if reject_non_finite:
             reason = F.when(F.col("n_bad") > 0, F.lit(REASON_NOT_FINITE))
         if require_k_distinct:
-            reason = F.coalesce(reason, F.when(F.col("n_distinct") < F.col("k"), F.lit(REASON_FEW_DISTINCT)))
+            profile = profile.join(few_distinct(values).withColumn("few", F.lit(True)), "series_id", "left")
+            reason = F.coalesce(reason, F.when(F.col("few"), F.lit(REASON_FEW_DISTINCT)))
         judged = stored(profile.withColumn("reason", reason))
         pre_rejects = judged.where(F.col("reason").isNotNull()).select("series_id", "reason")
         ok_series = judged.where(F.col("reason").isNull()).select("series_id")

@@ -1,4 +1,4 @@
-"""Seeded starts, which look at few rows of most groups."""
+"""Seeded starts and the check for distinct values, which look at few rows of most groups."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from normix.functions.mixture import start_order_key
 from normix.operators import sampling
+from normix.plans import fit_from_params
 
 
 def _groups(spark):
@@ -35,3 +36,12 @@ def test_start_ranks_few_rows_and_finds_rare_values(spark, monkeypatch, seeds):
     assert got == {(g, s): list(bf.first_distinct(np.array(groups[g]), [bf.md5_key(s, g * 1000 + i) for i in range(len(groups[g]))], 3)) for g in (1, 2, 4) for s in orders}
     assert {(r.series_id, r.reason) for r in rejects.collect()} == {(3, sampling.REASON_FEW_DISTINCT)}
     assert sum(found.get(1, 0) for found in ranked) < 100 * len(orders)
+
+
+def test_only_series_with_few_distinct_values_have_them_counted(spark, monkeypatch):
+    _, values = _groups(spark)
+    counted, broadcast = [], fit_from_params.broadcast_if_small
+    monkeypatch.setattr(fit_from_params, "broadcast_if_small", lambda df: counted.extend(r.series_id for r in df.collect()) or broadcast(df))
+    no_number = spark.createDataFrame([(1, 9, float("nan"), 3)], values.schema)
+    assert sorted(r.series_id for r in fit_from_params.few_distinct(values.unionByName(no_number)).collect()) == [3, 9]
+    assert {3, 9} <= set(counted) and 1 not in counted
